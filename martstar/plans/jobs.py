@@ -9,8 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martstar.plans import reports
+from martstar.operators import checks, profile
+from martstar.operators.clean import coerced_values
+from martstar.operators.dimensions import product_disagreements
+from martstar.plans import pipeline, reports
 from martstar.plans.star import Star
+from martstar.sources import staging
+from martstar.sources.layouts import SALES
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -115,3 +120,217 @@ def partially_cancelled_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_pair_co_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_pair_co_orders(_star(spark, folder))
+
+
+# Staging ----------------------------------------------------------------
+
+
+def stage_sales_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the domestic sales export as the staged text table raw_sales."""
+    return pipeline.build_table(spark, folder, {"raw_sales": staging.stage_sales(spark, folder)}, "raw_sales")
+
+
+def stage_international_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the wholesale export: month label dropped, sku before style."""
+    tables = {"raw_international_sales": staging.stage_international(spark, folder)}
+    return pipeline.build_table(spark, folder, tables, "raw_international_sales")
+
+
+def stage_product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the product master without its colour field; repeated SKUs kept."""
+    tables = {"raw_product_master": staging.stage_products(spark, folder)}
+    return pipeline.build_table(spark, folder, tables, "raw_product_master")
+
+
+def staging_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.staging_preview(staging.stage_sales(spark, folder), staging.stage_international(spark, folder),
+                                   staging.stage_products(spark, folder))
+
+
+def width_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.staged_width_violations(spark, folder)
+
+
+# Phases -----------------------------------------------------------------
+
+
+def extract_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage all three exports as a full refresh; staged row counts."""
+    wh = pipeline.warehouse_for(spark, folder)
+    counts = pipeline.extract(spark, folder, wh)
+    pipeline.staged_preview(wh).collect()
+    return counts
+
+
+def transform_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile and clean the staged sales (staging it first if it was never staged)."""
+    wh = pipeline.warehouse_for(spark, folder)
+    if not all(wh.exists(t) for t in pipeline.STAGING_TABLES):
+        pipeline.extract(spark, folder, wh)
+    return pipeline.transform(wh)
+
+
+def load_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and check the star from stored clean lines (running earlier phases if never run)."""
+    wh = pipeline.warehouse_for(spark, folder)
+    if not all(wh.exists(t) for t in pipeline.STAGING_TABLES):
+        pipeline.extract(spark, folder, wh)
+    if not wh.exists("sales_clean"):
+        pipeline.transform(wh)
+    return pipeline.load(wh)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.full_refresh(spark, folder)
+
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.warehouse_row_counts(pipeline.run(spark, folder))
+
+
+def reconcile_handoffs(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    export = staging.read_export(spark, staging.export_path(folder, SALES), SALES)
+    return checks.reconcile_handoffs(export, star.staged_sales, star.clean, star.fact_lines(()))
+
+
+# Cleaning and profiling -------------------------------------------------
+
+
+def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Type every staged sales line; stores sales_clean and the coerced-value counts."""
+    star = _star(spark, folder)
+    tables = {"sales_clean": star.clean, "coerced_values": coerced_values(star.staged_sales)}
+    return pipeline.build_table(spark, folder, tables, "sales_clean")
+
+
+def coerced_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    return coerced_values(staging.stage_sales(spark, folder))
+
+
+def date_parse_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.date_parse_preview(staging.stage_sales(spark, folder))
+
+
+def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.status_distribution(staging.stage_sales(spark, folder))
+
+
+def duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.duplicate_profile(staging.stage_sales(spark, folder))
+
+
+def missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.missing_values(staging.stage_sales(spark, folder))
+
+
+def distinct_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.distinct_skus(staging.stage_sales(spark, folder))
+
+
+def master_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.master_coverage(staging.stage_sales(spark, folder), staging.stage_products(spark, folder))
+
+
+def unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.unparsed_dates(_star(spark, folder).clean)
+
+
+def cancelled_split(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.cancelled_split(_star(spark, folder).clean)
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.top_categories(_star(spark, folder).clean)
+
+
+def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.exact_duplicate_lines(staging.stage_sales(spark, folder))
+
+
+def location_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.location_spelling_variants(_star(spark, folder).clean)
+
+
+def product_master_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.product_master_conflicts(staging.stage_products(spark, folder))
+
+
+# Star builds and checks -------------------------------------------------
+
+
+def _build_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    star = _star(spark, folder)
+    dim = star.dimension(name)
+    found = checks.dimension_key_violations(dim).limit(20).collect()
+    if found:
+        raise pipeline.ConstraintViolation(f"{dim.spec.name} keys violated, nothing replaced: {found}")
+    tables = {dim.spec.name: dim.df}
+    if name == "product":
+        tables["product_disagreements"] = product_disagreements(star.clean, star.staged_products)
+    return pipeline.build_table(spark, folder, tables, dim.spec.name)
+
+
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _build_dimension(spark, folder, "date")
+
+
+def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return _build_dimension(spark, folder, "product")
+
+
+def build_dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    return _build_dimension(spark, folder, "location")
+
+
+def build_dim_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return _build_dimension(spark, folder, "channel")
+
+
+def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and store the four dimensions and the fact in one commit."""
+    return pipeline.build_table(spark, folder, pipeline.checked_star_tables(spark, folder), "fact_sales")
+
+
+def _all_dims(star: Star) -> dict:
+    return {n: star.dimension(n) for n in ("date", "product", "location", "channel")}
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return checks.unique_violations(list(_all_dims(star).values()), star.fact)
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return checks.foreign_key_violations(star.fact, list(_all_dims(star).values()))
+
+
+def dimension_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return checks.dimension_mismatches(star.clean, _all_dims(star))
+
+
+def rejected_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _star(spark, folder).rejected
+
+
+def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    star = _star(spark, folder)
+    return checks.reconcile_revenue(star.clean, star.fact_lines(()), star.rejected)
+
+
+# International wholesale ------------------------------------------------
+
+
+def clean_international_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the staged wholesale lines; stores them with the count of header lines dropped."""
+    return pipeline.build_table(spark, folder, pipeline.international_tables(spark, folder), "international_clean")
+
+
+def international_revenue_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.international_revenue_by_customer(_star(spark, folder))
+
+
+def combined_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.combined_monthly_revenue(_star(spark, folder))

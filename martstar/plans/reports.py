@@ -132,8 +132,8 @@ def revenue_share_by_state(star: Star) -> DataFrame:
         _lines(star, "location"), _dims(star, "location"), [by("location", "ship_state")],
         [money_sum("line_revenue", "net_revenue"), F.min("fact_id").alias("first_fact")],
     )
-    total = report.agg(F.sum("net_revenue").alias("_total"))
-    shared = report.join(F.broadcast(total), how="cross")
+    # one row per state group, so the unpartitioned window spans groups, not lines
+    shared = report.withColumn("_total", F.sum("net_revenue").over(Window.partitionBy()))
     ranked = dense_rank_desc(shared, "net_revenue", ["first_fact"], "rank")
     return ranked.select(
         "ship_state", "net_revenue",
@@ -200,7 +200,6 @@ def cancellation_lift_by_attribute(star: Star) -> DataFrame:
     """Per attribute value: cancellation rate and its lift over the overall rate."""
     lines = _lines(star, "channel", "product", "location")
     dims = _dims(star, "channel", "product", "location")
-    overall = lines.agg(rate_pct(F.count_if(F.col("is_cancelled") == 1), F.count(F.lit(1))).alias("_overall"))
     parts = []
     for attribute, dim in LIFT_ATTRIBUTES:
         report = grouped_report(lines, dims, [by(dim, attribute)],
@@ -210,8 +209,11 @@ def cancellation_lift_by_attribute(star: Star) -> DataFrame:
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    rated = stacked.withColumn("cancellation_rate_pct", rate_pct("cancelled_lines", "lines"))
-    return rated.join(F.broadcast(overall), how="cross").select(
+    # each attribute's groups partition all fact lines, so its group sums give the overall rate
+    per_attribute = Window.partitionBy("attribute")
+    rated = stacked.withColumn("cancellation_rate_pct", rate_pct("cancelled_lines", "lines")).withColumn(
+        "_overall", rate_pct(F.sum("cancelled_lines").over(per_attribute), F.sum("lines").over(per_attribute)))
+    return rated.select(
         "attribute", "value", "lines", "cancelled_lines", "cancellation_rate_pct",
         F.when(F.col("_overall") != 0, F.col("cancellation_rate_pct") / F.col("_overall")).alias("lift"),
     )
@@ -428,3 +430,47 @@ def category_pair_co_orders(star: Star) -> DataFrame:
         F.when(a_first, F.col("_cb")).otherwise(F.col("_ca")).alias("category_b"),
         "orders",
     )
+
+
+# International wholesale ------------------------------------------------
+
+
+def international_revenue_by_customer(star: Star) -> DataFrame:
+    """Wholesale buyers ranked by gross invoiced amount, with pieces and lines.
+
+    Buyers are compared trimmed, NULL read as empty, by the match rule; a
+    trailing dot still makes a different buyer.
+    """
+    from martstar.functions.text import blank_if_null
+
+    rows = star.international.select("raw_id", F.trim(blank_if_null("customer")).alias("customer"), "pcs",
+                                     "gross_amount")
+    exact = rows.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("pcs").alias("_pieces"), F.sum("gross_amount").alias("_gross"),
+        F.min("raw_id").alias("_first"),
+    )
+    groups = exact.groupBy(match_key("customer").alias("_g")).agg(
+        F.min_by("customer", "_first").alias("customer"), F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_pieces").cast("bigint").alias("pieces"), money_sum("_gross", "gross_amount"),
+        F.min("_first").alias("_first"),
+    )
+    ranked = dense_rank_desc(groups, "gross_amount", ["_first"], "rank")
+    return ranked.select("customer", "lines", "pieces", "gross_amount", "rank")
+
+
+def combined_monthly_revenue(star: Star) -> DataFrame:
+    """Domestic net and international gross revenue per calendar month, side by side."""
+    date = star.dim_date
+    domestic = _lines(star, "date").groupBy("date_key").agg(F.sum("line_revenue").alias("_net")).join(
+        sized_broadcast(date.df.select("date_key", "year_num", "month_num"), date.rows), "date_key"
+    ).groupBy("year_num", "month_num").agg(F.sum("_net").alias("_domestic"))
+    wholesale = star.international.filter(F.col("sale_date").isNotNull()).groupBy(
+        F.year("sale_date").cast("int").alias("year_num"), F.month("sale_date").cast("int").alias("month_num")
+    ).agg(F.sum("gross_amount").alias("_international"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    both = domestic.join(wholesale, ["year_num", "month_num"], "full_outer").select(
+        "year_num", "month_num",
+        F.coalesce(F.col("_domestic"), zero).cast("decimal(22,2)").alias("domestic_net"),
+        F.coalesce(F.col("_international"), zero).cast("decimal(22,2)").alias("international_gross"),
+    )
+    return both.withColumn("total", (F.col("domestic_net") + F.col("international_gross")).cast("decimal(23,2)"))
