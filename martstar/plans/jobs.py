@@ -334,3 +334,69 @@ def international_revenue_by_customer(spark: SparkSession, folder: str) -> DataF
 
 def combined_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.combined_monthly_revenue(_star(spark, folder))
+
+
+# Approximate answers, samples, families ---------------------------------
+
+
+def approx_distinct_orders_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_orders_by_state(_star(spark, folder))
+
+
+def approx_distinct_skus_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_distinct_skus_by_month(_star(spark, folder))
+
+
+def approx_heavy_hitter_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_heavy_hitter_skus(_star(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.approx_order_value_quantiles(_star(spark, folder))
+
+
+def sampled_line_audit(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return reports.sampled_line_audit(_star(spark, folder), seed)
+
+
+def product_reference_components(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.product_reference_components(_star(spark, folder))
+
+
+# Models -----------------------------------------------------------------
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cancellation_risk_model(_star(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_segments(_star(spark, folder))
+
+
+def daily_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.daily_units_forecast(_star(spark, folder))
+
+
+# Incremental loads ------------------------------------------------------
+
+
+def incremental_star_merge(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
+    """Build the star from lines below ``cutoff`` (default: the 80th percentile of raw_id), then merge the rest twice."""
+    from pyspark.sql import functions as F
+
+    from martstar.operators.incremental import merge_block
+    from martstar.session import source_tag, workspace
+    from martstar.sources.warehouse import Warehouse
+
+    star = _star(spark, folder)
+    if cutoff is None:
+        cutoff = int(star.staged_sales.approxQuantile("raw_id", [0.8], 0.001)[0])
+    wh = Warehouse(spark, workspace(spark, "incremental", source_tag(folder), f"cut-{cutoff}"))
+    early = Star(star.staged_sales.filter(F.col("raw_id") < cutoff), star.staged_products)
+    pipeline.require_unique_keys(early)
+    wh.replace(pipeline.star_tables(early))
+    block = star.clean.filter(F.col("sales_id") >= cutoff)
+    merge_block(wh, block, star.staged_products)
+    merge_block(wh, block, star.staged_products)
+    return wh.table("fact_sales")

@@ -474,3 +474,134 @@ def combined_monthly_revenue(star: Star) -> DataFrame:
         F.coalesce(F.col("_international"), zero).cast("decimal(22,2)").alias("international_gross"),
     )
     return both.withColumn("total", (F.col("domestic_net") + F.col("international_gross")).cast("decimal(23,2)"))
+
+
+# Approximate answers and samples ----------------------------------------
+
+
+def approx_distinct_orders_by_state(star: Star) -> DataFrame:
+    """Estimated distinct orders per delivery state group, from mergeable sketches."""
+    from martstar.operators.sketches import approx_distinct
+
+    return grouped_report(_lines(star, "location"), _dims(star, "location"), [by("location", "ship_state")],
+                          [approx_distinct("order_id", "approx_orders")])
+
+
+def approx_distinct_skus_by_month(star: Star) -> DataFrame:
+    """Estimated distinct products sold per calendar month."""
+    from martstar.operators.sketches import approx_distinct
+
+    date = star.dim_date
+    lines = _lines(star, "date", "product").join(
+        sized_broadcast(date.df.select("date_key", "year_num", "month_num"), date.rows), "date_key")
+    return lines.groupBy("year_num", "month_num").agg(approx_distinct("product_key", "approx_products"))
+
+
+def approx_heavy_hitter_skus(star: Star, share: float = 0.01) -> DataFrame:
+    """Products carrying at least ``share`` of all fact lines, with their line counts."""
+    from martstar.operators.sketches import heavy_hitters
+
+    product = star.dim_product
+    hot = heavy_hitters(_lines(star, "product"), "product_key", share)
+    return hot.join(product.df.select("product_key", "sku"), "product_key").select("product_key", "sku", "est_lines")
+
+
+def approx_order_value_quantiles(star: Star, probabilities: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate quantiles of order net value per fulfilment group of each order's first line."""
+    from martstar.operators.grouping import with_group_ids
+    from martstar.operators.sketches import approx_quantiles
+
+    channel = star.dim_channel
+    dims = {"channel": channel}
+    grouping = by("channel", "fulfilment")
+    lines = with_group_ids(_lines(star, "channel"), dims, [grouping])
+    spelled = lines.groupBy(grouping.gid).agg(F.min_by("channel_key", "fact_id").alias("_sk"))
+    orders = lines.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min_by(grouping.gid, "fact_id").alias(grouping.gid), money_sum("line_revenue", "net_revenue"))
+    qs = orders.groupBy(grouping.gid).agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        approx_quantiles("net_revenue", list(probabilities)).alias("_q"))
+    names = dict(zip(probabilities, ("p50", "p90", "p99")))
+    out = qs.join(spelled, grouping.gid).join(
+        sized_broadcast(channel.df.select(F.col("channel_key").alias("_sk"), "fulfilment"), channel.rows), "_sk")
+    return out.select("fulfilment", "orders", *[
+        F.col("_q")[i].cast("decimal(22,2)").alias(names[p]) for i, p in enumerate(probabilities)])
+
+
+def sampled_line_audit(star: Star, seed: int = 42, fraction: float = 0.01) -> DataFrame:
+    """A repeatable ``fraction`` sample of fact lines for manual audit."""
+    from martstar.operators.sketches import hash_sample
+
+    return hash_sample(_lines(star), "fact_id", fraction, seed).select("fact_id", "order_state", "amount",
+                                                                       "line_revenue")
+
+
+def product_reference_components(star: Star) -> DataFrame:
+    """Families of SKU spellings linked through shared listing codes (asin)."""
+    from martstar.functions.text import is_present
+    from martstar.operators.components import min_label_components
+
+    sold = star.staged_sales.filter(is_present("sku")).select("raw_id", "sku", "asin")
+    exact = sold.groupBy("sku").agg(F.min("raw_id").alias("_first"))
+    nodes = exact.groupBy(match_key("sku").alias("_g")).agg(
+        F.min_by("sku", "_first").alias("sku"), F.min("_first").alias("first_raw_id"))
+    node_of = exact.withColumn("_g", match_key("sku")).join(nodes.select("_g", "first_raw_id"), "_g").select(
+        "sku", "first_raw_id")
+    links = sold.join(node_of, "sku").select(
+        F.col("first_raw_id").alias("node"),
+        F.when(is_present("asin"), F.col("asin")).alias("value"))
+    labels = min_label_components(links, "node", "value", "component_id")
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
+    return nodes.join(labels.withColumnRenamed("node", "first_raw_id"), "first_raw_id").join(
+        sizes, "component_id").select("sku", "first_raw_id", "component_id", "component_size")
+
+
+# Models -----------------------------------------------------------------
+
+
+def _attribute_lines(star: Star) -> DataFrame:
+    dims = ("channel", "product", "location")
+    lines = _lines(star, *dims)
+    for name, attrs in (("channel", ["fulfilment", "sales_channel", "b2b"]), ("product", ["category", "size"]),
+                        ("location", ["ship_state"])):
+        dim = star.dimension(name)
+        lines = lines.drop(*attrs).join(sized_broadcast(dim.df.select(dim.key, *attrs), dim.rows), dim.key)
+    return lines
+
+
+def cancellation_risk_model(star: Star) -> DataFrame:
+    """Per fact line: the modelled cancellation probability, trained on a hashed 80% of lines."""
+    from martstar.operators.models import cancellation_risk
+
+    scored, _ = cancellation_risk(_attribute_lines(star))
+    return scored
+
+
+def cancellation_risk_auc(star: Star) -> float:
+    from martstar.operators.models import cancellation_risk
+
+    return cancellation_risk(_attribute_lines(star))[1]
+
+
+def customer_segments(star: Star) -> DataFrame:
+    """K-means segments of wholesale buyers by volume, line value and size mix."""
+    from martstar.operators.models import buyer_segments
+
+    return buyer_segments(star.international)
+
+
+def daily_units_forecast(star: Star, horizon: int = 28) -> DataFrame:
+    """Daily units per product category for ``horizon`` days after the history ends."""
+    from martstar.operators.grouping import group_ids
+    from martstar.operators.models import units_forecast
+
+    product, date = star.dim_product, star.dim_date
+    groups = group_ids(product, ["category"], "group_id")
+    lines = _lines(star, "date", "product").join(sized_broadcast(groups, product.rows), "product_key")
+    daily = lines.groupBy("group_id", "date_key").agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("double").alias("units"))
+    daily = daily.join(sized_broadcast(date.df.select("date_key", "full_date"), date.rows), "date_key")
+    spelled = lines.groupBy("group_id").agg(F.min_by("product_key", "fact_id").alias("_sk"))
+    names = spelled.join(product.df.select(F.col("product_key").alias("_sk"), "category"), "_sk")
+    forecast = units_forecast(daily.select("group_id", "full_date", "units"), horizon)
+    return forecast.join(names.select("group_id", "category"), "group_id").select(
+        "category", "forecast_date", "forecast_units")

@@ -27,6 +27,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
+    T.StructField("mode", T.StringType()),
 ])
 
 
@@ -48,13 +49,24 @@ class Warehouse:
                 return None
             raise
 
-    def current(self) -> dict[str, tuple[str, int]]:
-        """Current version of every table: name -> (path, row count). One row per table."""
+    def current(self) -> dict[str, tuple[list[str], int]]:
+        """Current parts of every table: name -> (paths, row count).
+
+        A table is the part written by its latest replace plus every part
+        appended after it. The log holds one small row per table write.
+        """
         commits = self._commits()
         if commits is None:
             return {}
-        latest = commits.groupBy("table_name").agg(F.max_by(F.struct("path", "row_count"), "commit_id").alias("v"))
-        return {r["table_name"]: (r["v"]["path"], r["v"]["row_count"]) for r in latest.collect()}
+        commits = commits.withColumn("mode", F.coalesce(F.col("mode"), F.lit("replace")))
+        base = commits.filter(F.col("mode") == "replace").groupBy("table_name").agg(
+            F.max("commit_id").alias("_base"))
+        live = commits.join(base, "table_name").filter(F.col("commit_id") >= F.col("_base"))
+        parts = live.groupBy("table_name").agg(
+            F.array_sort(F.collect_list(F.struct("commit_id", "path"))).alias("parts"),
+            F.sum("row_count").alias("rows"),
+        )
+        return {r["table_name"]: ([p["path"] for p in r["parts"]], int(r["rows"])) for r in parts.collect()}
 
     def exists(self, name: str) -> bool:
         return name in self.current()
@@ -63,13 +75,12 @@ class Warehouse:
         versions = self.current()
         if name not in versions:
             raise KeyError(f"table {name} has not been written to {self.root}")
-        return self.spark.read.parquet(versions[name][0])
+        return self.spark.read.parquet(*versions[name][0])
 
     def row_count(self, name: str) -> int:
         return int(self.current()[name][1])
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write new versions of ``tables`` and make them current together; returns rows written."""
+    def _write(self, tables: Mapping[str, DataFrame], mode: str) -> dict[str, int]:
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         written: dict[str, tuple[str, int]] = {}
         for name, df in tables.items():
@@ -78,14 +89,27 @@ class Warehouse:
             df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
             written[name] = (path, int(observed.get["rows"]))
         record = self.spark.createDataFrame(
-            [(commit_id, name, path, rows) for name, (path, rows) in written.items()], COMMIT_SCHEMA
+            [(commit_id, name, path, rows, mode) for name, (path, rows) in written.items()], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self.commit_log)
         return {name: rows for name, (_, rows) in written.items()}
 
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Write new versions of ``tables`` and make them current together; returns rows written."""
+        return self._write(tables, "replace")
+
+    def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Add rows to tables (each created empty first if new), all in one commit."""
+        missing = [name for name in tables if not self.exists(name)]
+        if missing:
+            self._write({name: tables[name].limit(0) for name in missing}, "replace")
+        return self._write(tables, "append")
+
     def register(self) -> None:
         """Create the database if missing and point its tables at the current versions."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        for name, (path, _) in self.current().items():
+        for name, (paths, _) in self.current().items():
+            if len(paths) != 1:
+                continue
             self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-            self.spark.sql(f"CREATE TABLE {self.database}.{name} USING parquet LOCATION '{path}'")
+            self.spark.sql(f"CREATE TABLE {self.database}.{name} USING parquet LOCATION '{paths[0]}'")
