@@ -332,20 +332,23 @@ HAVING {CANCELLED} > 0 AND {CANCELLED} < count(*)"""
 
 CATEGORY_PAIR_CO_ORDERS_SQL = f"""
 WITH oc AS (
-  SELECT DISTINCT f.order_id, {_k('p.category')} AS ck FROM fact f JOIN dim_product p ON f.product_key = p.product_key
-  WHERE f.order_id IS NOT NULL),
+  SELECT DISTINCT f.order_id, coalesce({_k('p.category')}, chr(0) || 'null') AS ck
+  FROM fact f JOIN dim_product p ON f.product_key = p.product_key WHERE f.order_id IS NOT NULL),
 names AS (
-  SELECT {_k('p.category')} AS ck, first(p.category ORDER BY f.fact_id) AS category
+  SELECT coalesce({_k('p.category')}, chr(0) || 'null') AS ck, first(p.category ORDER BY f.fact_id) AS category
   FROM fact f JOIN dim_product p ON f.product_key = p.product_key GROUP BY 1),
 pairs AS (
   SELECT a.ck AS ka, b.ck AS kb, count(DISTINCT a.order_id) AS orders
   FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.ck < b.ck GROUP BY 1, 2),
 named AS (SELECT na.category AS ca, nb.category AS cb, orders FROM pairs
-          JOIN names na ON pairs.ka = na.ck JOIN names nb ON pairs.kb = nb.ck)
-SELECT CASE WHEN lower(ca) < lower(cb) OR (lower(ca) = lower(cb) AND ca <= cb) THEN ca ELSE cb END AS category_a,
-       CASE WHEN lower(ca) < lower(cb) OR (lower(ca) = lower(cb) AND ca <= cb) THEN cb ELSE ca END AS category_b,
+          JOIN names na ON pairs.ka = na.ck JOIN names nb ON pairs.kb = nb.ck),
+ordered AS (
+  SELECT *, cb IS NULL OR (ca IS NOT NULL AND (lower(ca) < lower(cb) OR (lower(ca) = lower(cb) AND ca <= cb)))
+              AS a_first
+  FROM named)
+SELECT CASE WHEN a_first THEN ca ELSE cb END AS category_a, CASE WHEN a_first THEN cb ELSE ca END AS category_b,
        CAST(orders AS BIGINT) AS orders
-FROM named"""
+FROM ordered"""
 
 _STAGED_SALES_COLUMNS = ("raw_id, index_no, order_id, date_text, status, fulfilment, sales_channel, ship_service_level, "
                          "style, sku, category, size, asin, courier_status, qty, currency, amount, ship_city, "
@@ -598,8 +601,8 @@ SELECT coalesce(dom.year_num, wh.year_num) AS year_num, coalesce(dom.month_num,
 FROM dom FULL OUTER JOIN wh ON dom.year_num = wh.year_num AND dom.month_num = wh.month_num"""
 
 LATEST_LINE_STATUS_SQL = """
-SELECT order_id, sku, max(raw_id) AS raw_id, arg_max(status, raw_id) AS status, arg_max(qty, raw_id) AS qty,
-       arg_max(amount, raw_id) AS amount, CAST(count(DISTINCT raw_id) AS BIGINT) AS versions
+SELECT order_id, sku, max(raw_id) AS raw_id, last(status ORDER BY raw_id) AS status, last(qty ORDER BY raw_id) AS qty,
+       last(amount ORDER BY raw_id) AS amount, CAST(count(DISTINCT raw_id) AS BIGINT) AS versions
 FROM s WHERE order_id IS NOT NULL AND sku IS NOT NULL GROUP BY order_id, sku"""
 
 STREAM_DAILY_REVENUE_SQL = f"""

@@ -422,9 +422,10 @@ def category_pair_co_orders(star: Star) -> DataFrame:
     na = names.select(F.col("_cat").alias("_a"), F.col("category").alias("_ca"))
     nb = names.select(F.col("_cat").alias("_b"), F.col("category").alias("_cb"))
     named = per_pair.join(sized_broadcast(na, product.rows), "_a").join(sized_broadcast(nb, product.rows), "_b")
-    a_first = (F.lower(F.col("_ca")) < F.lower(F.col("_cb"))) | (
-        (F.lower(F.col("_ca")) == F.lower(F.col("_cb"))) & (F.col("_ca") <= F.col("_cb"))
-    )
+    # pairs are ordered by lower-cased spelling; a NULL category sorts last
+    ca, cb = F.col("_ca"), F.col("_cb")
+    a_first = cb.isNull() | (ca.isNotNull() & (
+        (F.lower(ca) < F.lower(cb)) | ((F.lower(ca) == F.lower(cb)) & (ca <= cb))))
     return named.select(
         F.when(a_first, F.col("_ca")).otherwise(F.col("_cb")).alias("category_a"),
         F.when(a_first, F.col("_cb")).otherwise(F.col("_ca")).alias("category_b"),
