@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -63,8 +62,8 @@ def cancellation_risk(lines: DataFrame, seed: int = 7) -> tuple[DataFrame, float
               LogisticRegression(maxIter=30, regParam=0.01, labelCol="label", featuresCol="features")]
     model = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
     scored = model.transform(data)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        scored.filter(F.col("held_out")))
+    auc = binned_auc(scored.filter(F.col("held_out")).select(
+        vector_to_array("probability")[1].alias("score"), "label"))
     out = scored.select(
         "fact_id", F.col("label").cast("tinyint").alias("is_cancelled"),
         vector_to_array("probability")[1].alias("cancel_probability"),
@@ -74,6 +73,24 @@ def cancellation_risk(lines: DataFrame, seed: int = 7) -> tuple[DataFrame, float
     return out, auc
 
 
+# score bins for the ROC area; ties within a bin count half
+AUC_BINS = 10_000
+
+
+def binned_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of (score in [0, 1], label) from a fixed-size score histogram."""
+    bins = scored.groupBy(F.least(F.floor(F.col("score") * AUC_BINS), F.lit(AUC_BINS - 1)).alias("b")).agg(
+        F.count(F.when(F.col("label") == 1, 1)).alias("pos"), F.count(F.when(F.col("label") == 0, 1)).alias("neg"))
+    rows = sorted((r.b, r.pos, r.neg) for r in bins.collect())
+    negatives_below, area = 0, 0.0
+    for _, pos, neg in rows:
+        area += pos * (negatives_below + 0.5 * neg)
+        negatives_below += neg
+    total_pos = sum(r[1] for r in rows)
+    total_neg = sum(r[2] for r in rows)
+    return area / (total_pos * total_neg) if total_pos and total_neg else float("nan")
+
+
 def buyer_features(wholesale: DataFrame, sizes: list[str]) -> DataFrame:
     """Per buyer (trimmed, NULL as empty, match rule): volume, value and size mix."""
     from martstar.functions.text import blank_if_null, match_key

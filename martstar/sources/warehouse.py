@@ -18,7 +18,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,9 +85,9 @@ class Warehouse:
         written: dict[str, tuple[str, int]] = {}
         for name, df in tables.items():
             path = f"{self.root}/{name}/v-{commit_id}"
-            observed = Observation(f"rows_{name}_{commit_id[-12:]}")
-            df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-            written[name] = (path, int(observed.get["rows"]))
+            df.write.mode("errorifexists").parquet(path)
+            # the row count of a finished version comes from its Parquet footers
+            written[name] = (path, self.spark.read.parquet(path).count())
         record = self.spark.createDataFrame(
             [(commit_id, name, path, rows, mode) for name, (path, rows) in written.items()], COMMIT_SCHEMA
         )
