@@ -36,14 +36,16 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_sale_date(c: Column | str) -> Column:
-    """The sale date of an export date text, or NULL when it does not follow the rule."""
+    """The sale date of an export date text, or NULL when it does not follow the rule.
+
+    The layout is checked with one pattern, then the text is parsed strictly
+    (impossible dates give NULL). Two-digit years parse into 2000-2099, so
+    years from the pivot on move back a century.
+    """
     text = F.trim(_col(c))
-    month = F.regexp_extract(text, SALE_DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(text, SALE_DATE_PATTERN, 2).try_cast("int")
-    yy = F.regexp_extract(text, SALE_DATE_PATTERN, 3).try_cast("int")
-    year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(text.rlike(SALE_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "M-d-yy")
+    dated = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
+    return F.when(text.rlike(SALE_DATE_PATTERN), dated)
 
 
 def _leading_number(c: Column, pattern: str, target: str, on_bad: str) -> Column:

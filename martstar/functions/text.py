@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 MATCH_COLLATION = "UNICODE_CI_AI"
 
+# Texts of printable ASCII characters only. For them the collation's
+# comparison is plain lower-case comparison (no accents to ignore, no
+# ignorable characters), so the cheaper test gives the same answer.
+PRINTABLE_ASCII = r"^[\x20-\x7E]*$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -47,21 +52,32 @@ def is_present(c: Column | str) -> Column:
     return c.isNotNull() & (c != F.lit(""))
 
 
-def contains_any(c: Column | str, words: Iterable[str]) -> Column:
-    """True when the text contains any of ``words`` by the match rule; NULL stays NULL."""
-    key = match_key(c)
-    terms = [key.contains(F.lit(w)) for w in words]
+def _either(c: Column, fast, slow) -> Column:
+    """``fast`` on lower-cased printable-ASCII text, ``slow`` on the collated text otherwise."""
+    return F.when(c.rlike(PRINTABLE_ASCII), fast(F.lower(c))).otherwise(slow(match_key(c)))
+
+
+def _any(terms: list[Column]) -> Column:
     out = terms[0]
     for t in terms[1:]:
         out = out | t
     return out
 
 
+def contains_any(c: Column | str, words: Iterable[str]) -> Column:
+    """True when the text contains any of ``words`` by the match rule; NULL stays NULL."""
+    words = list(words)
+    return _either(_col(c), lambda low: _any([low.contains(F.lit(w.lower())) for w in words]),
+                   lambda key: _any([key.contains(F.lit(w)) for w in words]))
+
+
 def starts_with(c: Column | str, prefix: str) -> Column:
     """True when the text starts with ``prefix`` by the match rule."""
-    return match_key(c).startswith(F.lit(prefix))
+    return _either(_col(c), lambda low: low.startswith(F.lit(prefix.lower())),
+                   lambda key: key.startswith(F.lit(prefix)))
 
 
 def equals_any(c: Column | str, values: Iterable[str]) -> Column:
     """True when the text equals one of ``values`` by the match rule."""
-    return match_key(c).isin(*list(values))
+    values = list(values)
+    return _either(_col(c), lambda low: low.isin(*[v.lower() for v in values]), lambda key: key.isin(*values))

@@ -51,11 +51,19 @@ SOURCE_COLUMN = {"full_date": "sale_date"}
 
 @dataclass
 class Dimension:
-    """A built dimension: its rows, its member count and its spec."""
+    """A built dimension: its rows, its member count and its spec.
+
+    ``spellings`` optionally maps every exact spelling of the natural key seen
+    while building (columns ``_s0``.., NULL already read as empty where the
+    dimension does so) to its member key. Lines built from the same input can
+    then find their key by exact, binary equality instead of by collation.
+    """
 
     spec: DimensionSpec
     df: DataFrame
     rows: int
+    spellings: DataFrame | None = None
+    spelling_rows: int = 0
 
     @property
     def key(self) -> str:
@@ -82,11 +90,13 @@ def line_match_columns(spec: DimensionSpec, prefix: str = "_m") -> list[Column]:
 
 
 def group_members(rows: DataFrame, id_col: str, parts: Sequence[str], carried: Sequence[str] = (),
-                  collated: bool = True) -> DataFrame:
+                  collated: bool = True, with_spellings: bool = False):
     """One row per member of ``parts``: ``_first`` (lowest id) and the spelling of that row.
 
     ``rows`` must already hold the natural key texts as they should be shown
-    (NULL folded where the dimension reads NULL as empty).
+    (NULL folded where the dimension reads NULL as empty). With
+    ``with_spellings`` also returns every exact spelling (``_s0``..) with the
+    ``_member_first`` of its member.
     """
     parts, carried = list(parts), list(carried)
     exact = rows.groupBy(*parts).agg(
@@ -94,20 +104,36 @@ def group_members(rows: DataFrame, id_col: str, parts: Sequence[str], carried: S
         *([F.min_by(F.struct(*carried), id_col).alias("_carried")] if carried else []),
     )
     if not collated:
-        return exact.select("_first", *parts, *([F.col("_carried." + c) for c in carried]))
+        members = exact.select("_first", *parts, *([F.col("_carried." + c) for c in carried]))
+        return (members, None) if with_spellings else members
+    if with_spellings:
+        exact = exact.checkpoint(eager=True)
+    keys = [f"_g{i}" for i in range(len(parts))]
     spelled = F.struct(*parts, *([F.col("_carried")] if carried else []))
-    members = exact.groupBy(*[match_key(p).alias(f"_g{i}") for i, p in enumerate(parts)]).agg(
+    grouped = exact.groupBy(*[match_key(p).alias(k) for p, k in zip(parts, keys)]).agg(
         F.min("_first").alias("_first"),
         F.min_by(spelled, "_first").alias("_member"),
     )
     cols = [F.col("_first")] + [F.col(f"_member.{p}").alias(p) for p in parts]
     cols += [F.col(f"_member._carried.{c}").alias(c) for c in carried]
-    return members.select(*cols)
+    members = grouped.select(*cols)
+    if not with_spellings:
+        return members
+    spellings = exact.select(*[F.col(p).alias(f"_s{i}") for i, p in enumerate(parts)],
+                             *[match_key(p).alias(k) for p, k in zip(parts, keys)]).join(
+        grouped.select(*keys, F.col("_first").alias("_member_first")), keys).drop(*keys)
+    return members, spellings
 
 
-def _numbered(spec: DimensionSpec, members: DataFrame, columns: Sequence[str]) -> Dimension:
+def _numbered(spec: DimensionSpec, members: DataFrame, columns: Sequence[str],
+              spellings: DataFrame | None = None) -> Dimension:
     keyed, rows = number_rows_counted(members, ["_first"], spec.key)
-    return Dimension(spec, keyed.select(spec.key, *columns), rows)
+    dim = Dimension(spec, keyed.select(spec.key, *columns), rows)
+    if spellings is not None:
+        dim.spellings = spellings.join(keyed.select(F.col("_first").alias("_member_first"), spec.key),
+                                       "_member_first").drop("_member_first")
+        dim.spelling_rows = spellings.count()
+    return dim
 
 
 def build_dim_date(clean: DataFrame) -> Dimension:
@@ -131,8 +157,8 @@ def build_dim_channel(clean: DataFrame) -> Dimension:
 
 def _build_folded(clean: DataFrame, spec: DimensionSpec) -> Dimension:
     rows = clean.select("sales_id", *[blank_if_null(c).alias(c) for c in spec.natural_key])
-    members = group_members(rows, "sales_id", spec.natural_key)
-    return _numbered(spec, members, spec.natural_key)
+    members, spellings = group_members(rows, "sales_id", spec.natural_key, with_spellings=True)
+    return _numbered(spec, members, spec.natural_key, spellings)
 
 
 def master_attributes(master: DataFrame) -> DataFrame:
@@ -157,9 +183,9 @@ def build_dim_product(clean: DataFrame, master: DataFrame) -> Dimension:
     matches, NULL when none does.
     """
     sold = clean.filter(is_present("sku")).select("sales_id", "sku", "style", "category", "size")
-    members = group_members(sold, "sales_id", ["sku"], ["style", "category", "size"])
+    members, spellings = group_members(sold, "sales_id", ["sku"], ["style", "category", "size"], with_spellings=True)
     enriched = members.withColumn("_g0", match_key("sku")).join(master_attributes(master), "_g0", "left").drop("_g0")
-    return _numbered(PRODUCT, enriched, ["sku", "style", "category", "size", "design_no", "stock"])
+    return _numbered(PRODUCT, enriched, ["sku", "style", "category", "size", "design_no", "stock"], spellings)
 
 
 def product_disagreements(clean: DataFrame, master: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions import status as st
-from martstar.functions.text import is_present
+from martstar.functions.text import blank_if_null, is_present
 from martstar.operators.dimensions import Dimension, line_match_columns
 
 # most dimension members sent whole to every task in a join
@@ -43,7 +43,14 @@ def sized_broadcast(df: DataFrame, rows: int, max_rows: int | None = None) -> Da
 
 
 def lookup_key(lines: DataFrame, dim: Dimension) -> DataFrame:
-    """Add ``dim``'s key to each line by an inner equi-join on the match keys."""
+    """Add ``dim``'s key to each line by an inner equi-join on the match keys.
+
+    When the dimension carries its map of exact spellings, lines join it on
+    the exact texts, so the per-line work is a binary hash lookup; otherwise
+    lines join the members on collated match keys.
+    """
+    if dim.spellings is not None:
+        return lookup_by_spelling(lines, dim)
     n = len(dim.spec.natural_key)
     names = [f"_m{i}" for i in range(n)]
     left = lines.select("*", *line_match_columns(dim.spec))
@@ -51,6 +58,17 @@ def lookup_key(lines: DataFrame, dim: Dimension) -> DataFrame:
     return left.join(right, names, "inner").drop(*names)
 
 
+def lookup_by_spelling(lines: DataFrame, dim: Dimension) -> DataFrame:
+    """Add ``dim``'s key by joining the exact spellings the dimension was built from."""
+    names = [f"_s{i}" for i in range(len(dim.spec.natural_key))]
+    exact = [
+        (blank_if_null(F.col(part)) if dim.spec.fold_null else F.col(part)).alias(name)
+        for part, name in zip(dim.spec.natural_key, names)
+    ]
+    right = sized_broadcast(dim.spellings, dim.spelling_rows)
+    return lines.select("*", *exact).join(right, names, "inner").drop(*names)
+
+
 def fact_lines(clean: DataFrame, dims: Iterable[Dimension]) -> DataFrame:
     """Fact-bound clean lines with the keys of ``dims``; other clean columns kept."""
     lines = clean.filter(fact_line_filter())
