@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.session import shared_folder
@@ -40,13 +40,17 @@ def number_rows_counted(
         F.shiftright(F.col("_row_tag"), _POSITION_BITS).alias("_part"),
         F.col("_row_tag").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    keyed = tagged.join(F.broadcast(offsets), "_part").withColumn(
+    # one row per partition: small enough to fold into offsets on the driver
+    counts = sorted((r["_part"], r["_rows"]) for r in tagged.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_rows")).collect())
+    offsets, total = [], 0
+    for part, rows in counts:
+        offsets.append((part, total))
+        total += rows
+    offset_df = df.sparkSession.createDataFrame(offsets, "_part bigint, _offset bigint")
+    keyed = tagged.join(F.broadcast(offset_df), "_part").withColumn(
         key, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint")
     )
-    total = ranged.count()
     return keyed.drop("_row_tag", "_part", "_pos", "_offset"), total
 
 

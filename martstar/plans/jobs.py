@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martstar.operators import checks, profile
 from martstar.operators.clean import coerced_values
 from martstar.operators.dimensions import product_disagreements
+from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.plans import pipeline, reports
 from martstar.plans.star import Star
 from martstar.sources import staging
@@ -252,6 +253,12 @@ def location_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return profile.location_spelling_variants(_star(spark, folder).clean)
 
 
+def product_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """SKU members whose sales lines or master rows disagree on their attributes."""
+    star = _star(spark, folder)
+    return product_disagreements_of(star.clean, star.staged_products)
+
+
 def product_master_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.product_master_conflicts(staging.stage_products(spark, folder))
 

@@ -36,6 +36,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self._known: dict[str, tuple[list[str], int]] | None = None
 
     @property
     def commit_log(self) -> str:
@@ -53,8 +54,15 @@ class Warehouse:
         """Current parts of every table: name -> (paths, row count).
 
         A table is the part written by its latest replace plus every part
-        appended after it. The log holds one small row per table write.
+        appended after it. The log holds one small row per table write. The
+        log is read once per object and then kept up to date by its own
+        writes; use a new object to see commits made elsewhere since.
         """
+        if self._known is None:
+            self._known = self._read_log()
+        return {name: (list(paths), rows) for name, (paths, rows) in self._known.items()}
+
+    def _read_log(self) -> dict[str, tuple[list[str], int]]:
         commits = self._commits()
         if commits is None:
             return {}
@@ -92,6 +100,13 @@ class Warehouse:
             [(commit_id, name, path, rows, mode) for name, (path, rows) in written.items()], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self.commit_log)
+        known = self.current()
+        for name, (path, rows) in written.items():
+            if mode == "replace" or name not in known:
+                known[name] = ([path], rows)
+            else:
+                known[name] = (known[name][0] + [path], known[name][1] + rows)
+        self._known = known
         return {name: rows for name, (_, rows) in written.items()}
 
     def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
