@@ -130,9 +130,10 @@ def _numbered(spec: DimensionSpec, members: DataFrame, columns: Sequence[str],
     keyed, rows = number_rows_counted(members, ["_first"], spec.key)
     dim = Dimension(spec, keyed.select(spec.key, *columns), rows)
     if spellings is not None:
+        # materialised once: every lookup then scans a finished, dimension-sized map
         dim.spellings = spellings.join(keyed.select(F.col("_first").alias("_member_first"), spec.key),
-                                       "_member_first").drop("_member_first")
-        dim.spelling_rows = spellings.count()
+                                       "_member_first").drop("_member_first").checkpoint(eager=True)
+        dim.spelling_rows = dim.spellings.count()
     return dim
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators import checks, profile
 from martstar.operators.clean import coerced_values
-from martstar.operators.dimensions import product_disagreements
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.plans import pipeline, reports
 from martstar.plans.star import Star
@@ -274,7 +273,7 @@ def _build_dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
         raise pipeline.ConstraintViolation(f"{dim.spec.name} keys violated, nothing replaced: {found}")
     tables = {dim.spec.name: dim.df}
     if name == "product":
-        tables["product_disagreements"] = product_disagreements(star.clean, star.staged_products)
+        tables["product_disagreements"] = product_disagreements_of(star.clean, star.staged_products)
     return pipeline.build_table(spark, folder, tables, dim.spec.name)
 
 
