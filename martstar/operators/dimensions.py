@@ -176,13 +176,24 @@ def master_attributes(master: DataFrame) -> DataFrame:
     return grouped.select("_g0", "_attrs.design_no", "_attrs.stock")
 
 
-def build_dim_product(clean: DataFrame, master: DataFrame) -> Dimension:
+class ProductConflict(ValueError):
+    """Sales lines or master rows of one SKU disagree and the caller asked for an error."""
+
+
+def build_dim_product(clean: DataFrame, master: DataFrame, on_conflict: str = "first") -> Dimension:
     """SKUs actually sold (neither NULL nor empty), enriched from the product master.
 
     style, category and size come from the member's lowest sales_id line;
     design_no and stock from the master row with the lowest raw_id whose SKU
-    matches, NULL when none does.
+    matches, NULL when none does. With ``on_conflict="error"`` a SKU whose
+    lines or master rows disagree raises ``ProductConflict`` naming a sample.
     """
+    if on_conflict not in ("first", "error"):
+        raise ValueError(f"on_conflict must be first or error, not {on_conflict!r}")
+    if on_conflict == "error":
+        sample = product_disagreements(clean, master).limit(10).collect()
+        if sample:
+            raise ProductConflict(f"SKUs with disagreeing attributes: {[tuple(r) for r in sample]}")
     sold = clean.filter(is_present("sku")).select("sales_id", "sku", "style", "category", "size")
     members, spellings = group_members(sold, "sales_id", ["sku"], ["style", "category", "size"], with_spellings=True)
     enriched = members.withColumn("_g0", match_key("sku")).join(master_attributes(master), "_g0", "left").drop("_g0")

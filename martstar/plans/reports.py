@@ -46,6 +46,11 @@ def _count_flag(flag: str, name: str):
     return F.count_if(F.col(flag) == 1).cast("bigint").alias(name)
 
 
+# default groupings of the two dashboard boards
+SALES_BOARD = (by("date", "year_num", "month_num"), by("product", "category"))
+DRIVERS_BOARD = (by("channel", "fulfilment"), by("product", "category"))
+
+
 # Totals over the whole fact ------------------------------------------------
 
 
@@ -164,23 +169,63 @@ def cancellation_by_category_size(star: Star) -> DataFrame:
                          rate_pct("returned_lines", "lines").alias("return_rate_pct"))
 
 
-def cancellation_drivers(star: Star) -> DataFrame:
-    """Cancellation drivers board: lines, cancellation and return rates by fulfilment and category."""
-    report = grouped_report(
-        _lines(star, "channel", "product"), _dims(star, "channel", "product"),
-        [by("channel", "fulfilment"), by("product", "category")],
-        [_count("lines"), _count_flag("is_cancelled", "cancelled_lines"), _count_flag("is_returned", "returned_lines")],
-    )
-    return report.select("fulfilment", "category", "lines", "cancelled_lines", "returned_lines",
-                         rate_pct("cancelled_lines", "lines").alias("cancellation_rate_pct"),
-                         rate_pct("returned_lines", "lines").alias("return_rate_pct"))
+def cancellation_drivers(star: Star, groupings=None) -> DataFrame:
+    """Cancellation drivers board: lines, cancellation and return rates by the given attributes
+    (fulfilment type and product category by default)."""
+    groupings = DRIVERS_BOARD if groupings is None else groupings
+    report = cancellation(star, groupings)
+    attrs = [a for g in groupings for a in g.attributes]
+    return report.select(*attrs, "lines", "cancelled_lines", "returned_lines", "cancellation_rate_pct",
+                         "return_rate_pct")
 
 
-def sales_performance(star: Star) -> DataFrame:
-    """Sales performance board: revenue, orders, units and order value by month and category."""
-    report = grouped_report(
-        _lines(star, "date", "product"), _dims(star, "date", "product"),
-        [by("date", "year_num", "month_num"), by("product", "category")],
+def _dimensions_of(groupings) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(g.dimension for g in groupings))
+
+
+def measures_by(star: Star, groupings, measures) -> DataFrame:
+    """Aggregate ``measures`` over fact lines grouped by any dimension attributes.
+
+    ``groupings`` is a list of ``by(dimension, *attributes)``; only the named
+    dimensions are looked up. With no groupings the measures cover all lines.
+    """
+    groupings = list(groupings)
+    if not groupings:
+        return _lines(star).agg(*measures)
+    dims = _dimensions_of(groupings)
+    return grouped_report(_lines(star, *dims), _dims(star, *dims), groupings, measures)
+
+
+def revenue(star: Star, groupings=()) -> DataFrame:
+    """Lines, orders, gross and net revenue, optionally by dimension attributes."""
+    return measures_by(star, groupings, [_count("lines"), distinct_orders(), money_sum("amount", "gross_revenue"),
+                                         money_sum("line_revenue", "net_revenue")])
+
+
+def order_value(star: Star, groupings=()) -> DataFrame:
+    """Gross and net revenue per distinct order, optionally by dimension attributes."""
+    out = measures_by(star, groupings, [distinct_orders(), F.sum("amount").alias("_gross"),
+                                        F.sum("line_revenue").alias("_net")])
+    keep = [c for c in out.columns if c not in ("orders", "_gross", "_net")]
+    return out.select(*keep, "orders",
+                      F.try_divide(F.col("_gross").cast("double"), F.col("orders").cast("double")).alias("gross_aov"),
+                      F.try_divide(F.col("_net").cast("double"), F.col("orders").cast("double")).alias("net_aov"))
+
+
+def cancellation(star: Star, groupings=()) -> DataFrame:
+    """Lines, cancelled and returned lines and their rates, optionally by dimension attributes."""
+    out = measures_by(star, groupings, [_count("lines"), _count_flag("is_cancelled", "cancelled_lines"),
+                                        _count_flag("is_returned", "returned_lines")])
+    return out.withColumn("cancellation_rate_pct", rate_pct("cancelled_lines", "lines")).withColumn(
+        "return_rate_pct", rate_pct("returned_lines", "lines"))
+
+
+def sales_performance(star: Star, groupings=None) -> DataFrame:
+    """Sales performance board: revenue, orders, units and order value by the given attributes
+    (month and product category by default)."""
+    groupings = SALES_BOARD if groupings is None else groupings
+    report = measures_by(
+        star, groupings,
         [_count("lines"), distinct_orders(), F.coalesce(F.sum("qty"), F.lit(0)).cast("bigint").alias("units"),
          money_sum("amount", "gross_revenue"), money_sum("line_revenue", "net_revenue")],
     )

@@ -150,3 +150,27 @@ def test_null_and_empty_locations_are_one_member(star):
     assert members == 1
     lines = star.fact.join(star.dim_location.df.filter(F.col("ship_city") == ""), "location_key").count()
     assert lines == 2
+
+
+def test_metrics_by_any_attributes(star):
+    from martstar.operators.grouping import by
+
+    by_city = {r.ship_city: (r.lines, r.cancelled_lines) for r in
+               reports.cancellation(star, [by("location", "ship_city")]).collect()}
+    assert by_city == {"Pune": (6, 1), "Mahé": (2, 2), "": (2, 2), "Pune ": (1, 0)}
+    total = reports.revenue(star).first()
+    assert total.lines == 11 and total.net_revenue == Decimal("442.51")
+    per_state = reports.order_value(star, [by("channel", "fulfilment")]).collect()
+    assert {r.fulfilment: r.orders for r in per_state} == {"Merchant": 5, "Platform": 5}
+    board = reports.cancellation_drivers(star, [by("date", "year_num")])
+    assert {r.year_num: r.lines for r in board.collect()} == {2022: 9, 2069: 1, 1970: 1}
+
+
+def test_product_conflicts_can_be_an_error(spark):
+    from martstar.operators.dimensions import ProductConflict, build_dim_product
+
+    master = staged_master(spark, EDGE_MASTER + [("K1", "D1", "6")])
+    clean = clean_sales(staged_sales(spark))
+    with pytest.raises(ProductConflict):
+        build_dim_product(clean, master, on_conflict="error")
+    assert build_dim_product(clean, staged_master(spark), on_conflict="error").rows == 3
