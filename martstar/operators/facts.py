@@ -102,7 +102,29 @@ def rejected_lines(clean: DataFrame) -> DataFrame:
 
 
 def orphans(clean: DataFrame, dim: Dimension) -> DataFrame:
-    """Clean lines with no member in ``dim`` by its match rule (a left anti join)."""
+    """Clean lines with no member in ``dim`` by its match rule.
+
+    With a spelling map, a line misses when its exact spelling maps to a key
+    that is not in the dimension, or when its spelling is not in the map and
+    it matches no member by collation either; only those unmapped lines (none
+    after a build from the same lines) need the collated comparison. Without
+    a map, every line is compared by collation.
+    """
+    if dim.spellings is None:
+        return _collated_orphans(clean, dim)
+    names = [f"_s{i}" for i in range(len(dim.spec.natural_key))]
+    exact = [
+        (blank_if_null(F.col(part)) if dim.spec.fold_null else F.col(part)).alias(name)
+        for part, name in zip(dim.spec.natural_key, names)
+    ]
+    mapped = clean.select("*", *exact).join(sized_broadcast(dim.spellings, dim.spelling_rows), names, "left")
+    keys = sized_broadcast(dim.df.select(dim.key), dim.rows)
+    lost = mapped.filter(F.col(dim.key).isNotNull()).join(keys, dim.key, "left_anti")
+    unknown = _collated_orphans(mapped.filter(F.col(dim.key).isNull()).drop(dim.key), dim)
+    return lost.drop(dim.key, *names).unionByName(unknown.drop(*names))
+
+
+def _collated_orphans(clean: DataFrame, dim: Dimension) -> DataFrame:
     n = len(dim.spec.natural_key)
     names = [f"_m{i}" for i in range(n)]
     left = clean.select("*", *line_match_columns(dim.spec))

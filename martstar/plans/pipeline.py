@@ -116,11 +116,17 @@ def require_unique_keys(star: Star) -> None:
 
 
 def star_tables(star: Star) -> dict[str, DataFrame]:
-    return {
+    """The star's tables, with the spelling maps of the text dimensions stored beside them."""
+    tables = {
         "dim_date": star.dim_date.df, "dim_product": star.dim_product.df, "dim_location": star.dim_location.df,
         "dim_channel": star.dim_channel.df, "fact_sales": star.fact, "rejected_lines": star.rejected,
         "product_disagreements": product_disagreements(star.clean, star.staged_products),
     }
+    for name in ("product", "location", "channel"):
+        dim = star.dimension(name)
+        if dim.spellings is not None:
+            tables[f"{dim.spec.name}_spellings"] = dim.spellings
+    return tables
 
 
 def load(wh: Warehouse) -> DataFrame:
@@ -138,7 +144,11 @@ def stored_star(wh: Warehouse) -> Star:
 
     star = Star(wh.table("raw_sales"), wh.table("raw_product_master"), clean=wh.table("sales_clean"))
     for name, spec in (("date", DATE), ("product", PRODUCT), ("location", LOCATION), ("channel", CHANNEL)):
-        star.__dict__[f"dim_{name}"] = Dimension(spec, wh.table(spec.name), wh.row_count(spec.name))
+        dim = Dimension(spec, wh.table(spec.name), wh.row_count(spec.name))
+        if wh.exists(f"{spec.name}_spellings"):
+            dim.spellings = wh.table(f"{spec.name}_spellings")
+            dim.spelling_rows = wh.row_count(f"{spec.name}_spellings")
+        star.__dict__[f"dim_{name}"] = dim
     star.__dict__["fact"] = wh.table("fact_sales")
     star.__dict__["rejected"] = wh.table("rejected_lines")
     return star

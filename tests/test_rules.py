@@ -174,3 +174,20 @@ def test_product_conflicts_can_be_an_error(spark):
     with pytest.raises(ProductConflict):
         build_dim_product(clean, master, on_conflict="error")
     assert build_dim_product(clean, staged_master(spark), on_conflict="error").rows == 3
+
+
+def test_mismatch_check_with_spelling_maps_counts_removed_members(star):
+    from martstar.operators.dimensions import Dimension
+
+    loc = star.dim_location
+    assert loc.spellings is not None
+    damaged = Dimension(loc.spec, loc.df.filter(F.col("location_key") != 1), loc.rows - 1, loc.spellings,
+                        loc.spelling_rows)
+    dims = {n: star.dimension(n) for n in ("date", "product", "channel")} | {"location": damaged}
+    counts = {r.dimension: r.mismatched_lines for r in checks.dimension_mismatches(star.clean, dims).collect()}
+    assert counts["location"] == 9
+    partial_map = Dimension(loc.spec, loc.df, loc.rows, loc.spellings.filter(F.col("_s0") != "PUNE"),
+                            loc.spelling_rows)
+    dims["location"] = partial_map
+    counts = {r.dimension: r.mismatched_lines for r in checks.dimension_mismatches(star.clean, dims).collect()}
+    assert counts["location"] == 0
