@@ -139,17 +139,18 @@ def load(wh: Warehouse) -> DataFrame:
 
 
 def stored_star(wh: Warehouse) -> Star:
-    """The star as stored, with dimensions read back from the warehouse."""
+    """The star as stored: reports over it read the stored fact and dimensions, not the exports."""
     from martstar.operators.dimensions import CHANNEL, DATE, LOCATION, PRODUCT, Dimension
 
-    star = Star(wh.table("raw_sales"), wh.table("raw_product_master"), clean=wh.table("sales_clean"))
+    international = wh.table("raw_international_sales") if wh.exists("raw_international_sales") else None
+    star = Star(wh.table("raw_sales"), wh.table("raw_product_master"), international,
+                clean=wh.table("sales_clean"), stored_fact=wh.table("fact_sales"))
     for name, spec in (("date", DATE), ("product", PRODUCT), ("location", LOCATION), ("channel", CHANNEL)):
         dim = Dimension(spec, wh.table(spec.name), wh.row_count(spec.name))
         if wh.exists(f"{spec.name}_spellings"):
             dim.spellings = wh.table(f"{spec.name}_spellings")
             dim.spelling_rows = wh.row_count(f"{spec.name}_spellings")
         star.__dict__[f"dim_{name}"] = dim
-    star.__dict__["fact"] = wh.table("fact_sales")
     star.__dict__["rejected"] = wh.table("rejected_lines")
     return star
 

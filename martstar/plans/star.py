@@ -23,11 +23,13 @@ ALL_DIMENSIONS = ("date", "product", "location", "channel")
 
 class Star:
     def __init__(self, staged_sales: DataFrame, staged_products: DataFrame | None = None,
-                 staged_international: DataFrame | None = None, clean: DataFrame | None = None):
+                 staged_international: DataFrame | None = None, clean: DataFrame | None = None,
+                 stored_fact: DataFrame | None = None):
         self.staged_sales = staged_sales
         self.staged_products = staged_products
         self.staged_international = staged_international
         self._clean = clean
+        self._stored_fact = stored_fact
 
     @classmethod
     def from_exports(cls, spark: SparkSession, folder: str) -> "Star":
@@ -70,12 +72,21 @@ class Star:
         return getattr(self, f"dim_{name}")
 
     def fact_lines(self, dims: tuple[str, ...] = ALL_DIMENSIONS) -> DataFrame:
-        """Fact-bound lines carrying the keys of ``dims`` and all clean columns, plus order_state."""
+        """Fact-bound lines carrying the keys of ``dims`` and the measures, flags and order_state.
+
+        A star read from the warehouse answers from the stored fact, which
+        already holds every key; otherwise the lines are looked up from the
+        clean lines.
+        """
+        if self._stored_fact is not None:
+            return self._stored_fact
         lines = fx.fact_lines(self.clean, [self.dimension(d) for d in dims])
         return fx.with_order_state(lines).withColumnRenamed("sales_id", "fact_id")
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self._stored_fact is not None:
+            return self._stored_fact
         return fx.build_fact(self.clean, self.dim_date, self.dim_product, self.dim_location, self.dim_channel)
 
     @cached_property

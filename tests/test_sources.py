@@ -90,3 +90,15 @@ def test_warehouse_replace_is_atomic_and_versions_are_kept(spark, scratch):
     assert wh.table("a").count() == 5 and wh.row_count("a") == 5
     wh.replace({"a": spark.range(1)})
     assert wh.table("a").count() == 1
+
+
+def test_reports_over_the_stored_star_equal_reports_over_exports(spark, small):
+    from compare import differences
+    from martstar.plans import pipeline, reports
+    from martstar.plans.star import Star
+
+    wh = pipeline.run(spark, small)
+    stored, fresh = pipeline.stored_star(wh), Star.from_exports(spark, small)
+    for report in (reports.cancellation_by_fulfilment, reports.sales_performance, reports.order_summary,
+                   reports.top_cities_per_state):
+        assert differences(report(stored).collect(), report(fresh).collect()) == []
