@@ -295,7 +295,8 @@ def build_dim_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and store the four dimensions and the fact in one commit."""
-    return pipeline.build_table(spark, folder, pipeline.checked_star_tables(spark, folder), "fact_sales")
+    return pipeline.build_table(spark, folder, pipeline.star_tables_from_exports(spark, folder), "fact_sales",
+                                validate=pipeline.unique_keys_written)
 
 
 def _all_dims(star: Star) -> dict:
@@ -400,8 +401,7 @@ def incremental_star_merge(spark: SparkSession, folder: str, cutoff: int | None
         cutoff = int(star.staged_sales.approxQuantile("raw_id", [0.8], 0.001)[0])
     wh = Warehouse(spark, workspace(spark, "incremental", source_tag(folder), f"cut-{cutoff}"))
     early = Star(star.staged_sales.filter(F.col("raw_id") < cutoff), star.staged_products)
-    pipeline.require_unique_keys(early)
-    wh.replace(pipeline.star_tables(early))
+    wh.replace(pipeline.star_tables(early), validate=pipeline.unique_keys_written)
     block = star.clean.filter(F.col("sales_id") >= cutoff)
     merge_block(wh, block, star.staged_products)
     merge_block(wh, block, star.staged_products)

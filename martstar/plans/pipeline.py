@@ -108,13 +108,23 @@ def built_star(wh: Warehouse) -> Star:
 
 
 def require_unique_keys(star: Star) -> None:
-    """Raise before any write when a dimension or fact key is duplicated or NULL."""
+    """Raise when a dimension or fact key of ``star`` is duplicated or NULL."""
     dims = [star.dim_date, star.dim_product, star.dim_location, star.dim_channel]
     found = checks.unique_violations(dims, star.fact).limit(20).collect()
     if found:
         raise ConstraintViolation(f"key constraints violated, nothing replaced: {found}")
 
 
+def unique_keys_written(written: dict[str, DataFrame]) -> None:
+    """Key check over the written versions of the star tables, run before they become current."""
+    from martstar.operators.dimensions import CHANNEL, DATE, LOCATION, PRODUCT, Dimension
+
+    dims = [Dimension(spec, written[spec.name], 0) for spec in (DATE, PRODUCT, LOCATION, CHANNEL)]
+    found = checks.unique_violations(dims, written["fact_sales"]).limit(20).collect()
+    if found:
+        raise ConstraintViolation(f"key constraints violated, nothing replaced: {found}")
+
+
 def star_tables(star: Star) -> dict[str, DataFrame]:
     """The star's tables, with the spelling maps of the text dimensions stored beside them."""
     tables = {
@@ -132,8 +142,7 @@ def star_tables(star: Star) -> dict[str, DataFrame]:
 def load(wh: Warehouse) -> DataFrame:
     """Build the star from stored clean lines, check keys, write it in one commit, return the eleven checks."""
     star = built_star(wh)
-    require_unique_keys(star)
-    wh.replace(star_tables(star))
+    wh.replace(star_tables(star), validate=unique_keys_written)
     wh.register()
     return load_checks(wh)
 
@@ -205,9 +214,10 @@ def warehouse_row_counts(wh: Warehouse) -> DataFrame:
 # Single-table builds ----------------------------------------------------
 
 
-def build_table(spark: SparkSession, folder: str, tables: dict[str, DataFrame], result: str) -> DataFrame:
+def build_table(spark: SparkSession, folder: str, tables: dict[str, DataFrame], result: str,
+                validate=None) -> DataFrame:
     wh = warehouse_for(spark, folder)
-    wh.replace(tables)
+    wh.replace(tables, validate=validate)
     return wh.table(result)
 
 
@@ -217,10 +227,8 @@ def international_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
     return {"international_clean": clean_international(staged), "international_header_lines": headers}
 
 
-def checked_star_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    star = Star.from_exports(spark, folder)
-    require_unique_keys(star)
-    return star_tables(star)
+def star_tables_from_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return star_tables(Star.from_exports(spark, folder))
 
 
 def staged_width_violations(spark: SparkSession, folder: str) -> DataFrame:

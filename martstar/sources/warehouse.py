@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +88,8 @@ class Warehouse:
     def row_count(self, name: str) -> int:
         return int(self.current()[name][1])
 
-    def _write(self, tables: Mapping[str, DataFrame], mode: str) -> dict[str, int]:
+    def _write(self, tables: Mapping[str, DataFrame], mode: str,
+               validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
         commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
         written: dict[str, tuple[str, int]] = {}
         for name, df in tables.items():
@@ -96,6 +97,9 @@ class Warehouse:
             df.write.mode("errorifexists").parquet(path)
             # the row count of a finished version comes from its Parquet footers
             written[name] = (path, self.spark.read.parquet(path).count())
+        if validate is not None:
+            # checks run on the written, not yet current, versions; raising leaves the tables as they were
+            validate({name: self.spark.read.parquet(path) for name, (path, _) in written.items()})
         record = self.spark.createDataFrame(
             [(commit_id, name, path, rows, mode) for name, (path, rows) in written.items()], COMMIT_SCHEMA
         )
@@ -109,9 +113,14 @@ class Warehouse:
         self._known = known
         return {name: rows for name, (_, rows) in written.items()}
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Write new versions of ``tables`` and make them current together; returns rows written."""
-        return self._write(tables, "replace")
+    def replace(self, tables: Mapping[str, DataFrame],
+                validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
+        """Write new versions of ``tables`` and make them current together; returns rows written.
+
+        ``validate`` receives the written versions before they become current
+        and may raise to abandon them.
+        """
+        return self._write(tables, "replace", validate)
 
     def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Add rows to tables (each created empty first if new), all in one commit."""

@@ -102,3 +102,17 @@ def test_reports_over_the_stored_star_equal_reports_over_exports(spark, small):
     for report in (reports.cancellation_by_fulfilment, reports.sales_performance, reports.order_summary,
                    reports.top_cities_per_state):
         assert differences(report(stored).collect(), report(fresh).collect()) == []
+
+
+def test_failed_validation_leaves_tables_as_they_were(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.replace({"a": spark.range(3)})
+
+    def reject(written):
+        assert written["a"].count() == 7
+        raise ValueError("duplicate keys")
+
+    with pytest.raises(ValueError):
+        wh.replace({"a": spark.range(7)}, validate=reject)
+    assert wh.table("a").count() == 3
+    assert Warehouse(spark, f"{scratch}/wh").table("a").count() == 3
