@@ -60,7 +60,7 @@ def staged_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def extract(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     """Stage all three exports in one commit; row counts of the staged tables."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {wh.database}")
+    wh.create_namespace()
     wh.replace(staged_exports(spark, folder))
     wh.register()
     return staged_counts(wh)

@@ -37,22 +37,27 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marts
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and stored tables.
 
-    Reads the session's checkpoint directory. When none is set and the session
-    is local, a private temporary folder is created and registered; a cluster
-    session without one is a configuration error, because machine-local
-    folders are not visible to other executors.
+    This is the configured ``spark.checkpoint.dir`` itself (Spark checkpoints
+    into a per-session subfolder of it, but stored tables must outlive the
+    session). When nothing is configured and the session is local, a private
+    temporary folder is created and registered; a cluster session without one
+    is a configuration error, because machine-local folders are not visible
+    to other executors.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
+    if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running martstar jobs")
-        configured = tempfile.mkdtemp(prefix="martstar-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running martstar jobs")
+    folder = tempfile.mkdtemp(prefix="martstar-")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:

@@ -129,9 +129,13 @@ class Warehouse:
             self._write({name: tables[name].limit(0) for name in missing}, "replace")
         return self._write(tables, "append")
 
+    def create_namespace(self) -> None:
+        """Create the catalog database if missing, located below the warehouse root."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+
     def register(self) -> None:
         """Create the database if missing and point its tables at the current versions."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        self.create_namespace()
         for name, (paths, _) in self.current().items():
             if len(paths) != 1:
                 continue
