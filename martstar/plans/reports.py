@@ -585,7 +585,7 @@ def sampled_line_audit(star: Star, seed: int = 42, fraction: float = 0.01) -> Da
 def product_reference_components(star: Star) -> DataFrame:
     """Families of SKU spellings linked through shared listing codes (asin)."""
     from martstar.functions.text import is_present
-    from martstar.operators.components import min_label_components
+    from martstar.operators.components import components_by_value
 
     sold = star.staged_sales.filter(is_present("sku")).select("raw_id", "sku", "asin")
     exact = sold.groupBy("sku").agg(F.min("raw_id").alias("_first"))
@@ -593,10 +593,9 @@ def product_reference_components(star: Star) -> DataFrame:
         F.min_by("sku", "_first").alias("sku"), F.min("_first").alias("first_raw_id"))
     node_of = exact.withColumn("_g", match_key("sku")).join(nodes.select("_g", "first_raw_id"), "_g").select(
         "sku", "first_raw_id")
-    links = sold.join(node_of, "sku").select(
-        F.col("first_raw_id").alias("node"),
-        F.when(is_present("asin"), F.col("asin")).alias("value"))
-    labels = min_label_components(links, "node", "value", "component_id")
+    listed = sold.select("sku", F.when(is_present("asin"), F.col("asin")).alias("value")).distinct()
+    links = listed.join(node_of, "sku").select(F.col("first_raw_id").alias("node"), "value")
+    labels = components_by_value(links, "node", "value", "component_id")
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return nodes.join(labels.withColumnRenamed("node", "first_raw_id"), "first_raw_id").join(
         sizes, "component_id").select("sku", "first_raw_id", "component_id", "component_size")

@@ -86,3 +86,12 @@ def test_components_group_skus_sharing_a_listing(spark, small):
         assert r.component_id <= r.first_raw_id
     for r in rows:
         assert r.component_size == sizes[r.component_id]
+
+
+def test_a_long_chain_is_one_component(spark):
+    from martstar.operators.components import components_by_value
+
+    chain = [(i, f"v{j}") for i in range(1000) for j in (i, i + 1)] + [(5000, None), (5001, "alone")]
+    rows = components_by_value(spark.createDataFrame(chain, "node long, value string"), "node", "value", "family")
+    got = {r.node: r.family for r in rows.collect()}
+    assert got == {i: 0 for i in range(1000)} | {5000: 5000, 5001: 5001}
