@@ -25,13 +25,16 @@ from martstar.llm.frames import hash_filter, may_contain, stored
 from martstar.llm.words import mix, word_hashes
 from martstar.operators.components import connected_components
 
-#: 32 bands of 4 slots: a pair with similarity 0.8 shares no band with a probability of 5e-8.
-BANDS, BAND_SLOTS = 32, 4
+#: 64 bands of 8 slots: a pair with similarity 0.8 shares no band with a probability of 8e-6, one with 0.3 shares
+#: any with 4e-3, so texts that only have a common passage rarely meet.
+BANDS, BAND_SLOTS = 64, 8
 SLOTS = BANDS * BAND_SLOTS
 #: Bits of a rank below the number of its round.
-_FRACTION = 24
+_FRACTION = 23
 #: Pairs of different groups that are compared directly, per row of the open buckets.
 PAIRS_PER_ROW = 8
+#: Leaders are tried as long as a turn leaves less than this share of the groups in the open buckets.
+PROGRESS = 0.8
 
 
 def shingle_sets(words: np.ndarray, starts: np.ndarray, size: int) -> list[np.ndarray]:
@@ -47,7 +50,7 @@ def shingle_sets(words: np.ndarray, starts: np.ndarray, size: int) -> list[np.nd
         else:
             whole = np.uint64(b - a)
             for word in words[a:b]:
-                whole = mix(np.array([whole + word]))[0]
+                whole = mix(whole + np.array([word]))[0]
             sets.append(np.array([whole][:b - a], np.uint64))
     return sets
 
@@ -59,13 +62,15 @@ def signatures(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     shingles = np.concatenate([*sets, np.empty(0, np.uint64)])
     first = mix(shingles ^ np.uint64(0xA0761D6478BD642F))
     step, last = (first >> np.uint64(32)) | np.uint64(1), np.uint64(slots - 1)
+    active = np.unique(owner)
     for level in range(slots):
         rank = (mix(shingles + np.uint64(level)) >> np.uint64(64 - _FRACTION)).astype(np.uint32)
         slot = ((first + np.uint64(level) * step) & last).astype(np.int64)
         np.minimum.at(result.reshape(-1), owner * slots + slot, rank + np.uint32(level << _FRACTION))
-        open_sets = result.max(axis=1) >= (level + 1) << _FRACTION
-        keep = open_sets[owner]
-        if not keep.all():
+        improvable = result[active].max(axis=1) >= (level + 1) << _FRACTION
+        if not improvable.all():
+            active = active[improvable]
+            keep = np.isin(owner, active)
             owner, shingles, first, step = owner[keep], shingles[keep], first[keep], step[keep]
         if not len(owner):
             break
@@ -78,7 +83,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
+            for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 sets = shingle_sets(*word_hashes(rows.column(1)), size)
                 ranks = signatures(sets).reshape(-1, BANDS, BAND_SLOTS).astype(np.uint64)
                 bands = mix(((ranks + np.uint64(1)) * factors).sum(axis=2)).view(np.int64)
@@ -152,7 +157,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     open_rows = stored(buckets.join(shared.select("bucket"), "bucket").withColumn("component", F.col("id")), "buckets")
 
-    links, turn = [], 0
+    groups, turn, before = None, 0, 0
     while True:
         sizes = open_rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
             F.sum("n").alias("members"), F.sum(F.col("n") * F.col("n")).alias("within"), F.count("*").alias("groups"))
@@ -160,7 +165,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                           F.sum(F.col("groups") - 1)).first()
         if not total[2]:
             break
-        last = turn > 0 and (total[1] <= PAIRS_PER_ROW * total[0] or total[2] == before)
+        last = turn > 0 and (total[1] <= PAIRS_PER_ROW * total[0] or total[2] > PROGRESS * before)
         before, turn = total[2], turn + 1
         if last:
             other = open_rows.withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
@@ -174,11 +179,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         alike = f"100 * least(n_a, n_shingles) >= {percent} * greatest(n_a, n_shingles)"
         pairs = stored(pairs.filter(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                        "pairs")
-        links.append(stored(_confirmed(pairs, texts, size, percent), "links"))
-        found = links[0]
-        for more in links[1:]:
-            found = found.union(more)
-        groups = stored(connected_components(found), "groups")
+        found = _confirmed(pairs, texts, size, percent)
+        if groups is not None:
+            found = found.union(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = connected_components(found)
         if last:
             break
         renewed = open_rows.drop("component").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
@@ -187,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         open_rows = stored(renewed.join(mixed.select("bucket"), "bucket").select(open_rows.columns), "buckets")
 
     class_groups = classes.withColumn("node", F.col("first"))
-    if links:
+    if groups is not None:
         class_groups = class_groups.join(groups, "node", "left").withColumn("first", F.coalesce("component", "first"))
     found = sketches.drop("bands").join(class_groups.select(*own, "first"), own, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
