@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.llm import decontamination, exact_dedup, near_dedup, packing
+from martstar.llm import decontamination, exact_dedup, link_trust, near_dedup, packing, pseudonyms, quality, recurrent, repeated_text
 from martstar.session import workspace
 
 #: Ids of this tokenizer file close a document with ``END_ID``.
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+#: A training document is wanted if it is of good quality and not toxic.
+GOOD = (F.col("quality") == 1) & (F.col("toxic") == 0)
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,8 +32,6 @@ def tokenizer_json(folder: str | None = None) -> str:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by equal text in a new digest index; of each group the newest stays."""
-    import uuid
-
     index = exact_dedup.open_index(spark, workspace(spark, "llm", f"digest-index-{uuid.uuid4().hex}"))
     return exact_dedup.deduplicate(_table(spark, folder, "documents"), index)
 
@@ -45,3 +49,37 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose sets of four-word shingles have a Jaccard similarity of 0.8 or more."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), size=4)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents from labelled ones and their source and language; lists those that are kept."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit_classifier(docs, _table(spark, folder, "labels"), "doc_id", "text", GOOD)
+    return quality.score(docs, model, F.col("source"), F.col("lang")).filter("kept")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format.
+
+    PSEUDONYM_KEY holds the secret key that links pseudonyms between runs; without it, each run has its own.
+    """
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"),
+                                   os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by URL rules, and by trust in its host where no rule fits."""
+    return link_trust.judge(_table(spark, folder, "pages"), URL_RULES)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of all whole documents under a recurrent model trained on four fifths of them."""
+    return recurrent.score(_table(spark, folder, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 400 bytes that occur elsewhere are cut."""
+    cut = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
