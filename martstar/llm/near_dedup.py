@@ -9,16 +9,17 @@ Texts with equal sets are first reduced to one. Sets that share a band of their
 signatures are candidates. Candidates are not expanded into all pairs: every
 member of a bucket is compared with one leader, links are confirmed on the full
 sets and merged by union-find, and only members of different groups are compared
-again, until no bucket holds an untested pair of groups.
+again, if their whole signatures agree well enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.frames import hash_filter, may_contain, stored
@@ -29,6 +30,9 @@ from martstar.operators.components import connected_components
 #: any with 4e-3, so texts that only have a common passage rarely meet.
 BANDS, BAND_SLOTS = 64, 8
 SLOTS = BANDS * BAND_SLOTS
+#: Least number of slots in which the last two bits of the ranks of two texts agree, if the texts are candidates. A pair
+#: with similarity 0.8 has 435 on average, and fewer than this with a probability below 1e-6.
+AGREEING = 393
 #: Bits of a rank below the number of its round.
 _FRACTION = 23
 #: Pairs of different groups that are compared directly, per row of the open buckets.
@@ -78,24 +82,36 @@ def signatures(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, two hashes of the set and the band hashes of every text."""
+    """Set size, two hashes of the set, the band hashes and the last bits of all ranks (a row of slots per bit) of every text."""
     factors = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)).reshape(BANDS, BAND_SLOTS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 sets = shingle_sets(*word_hashes(rows.column(1)), size)
-                ranks = signatures(sets).reshape(-1, BANDS, BAND_SLOTS).astype(np.uint64)
+                ranks = signatures(sets)
+                last = np.packbits(np.stack([ranks >> np.uint32(k) & np.uint32(1) for k in range(2)], axis=1).astype(np.uint8),
+                                   axis=2).reshape(-1).view(np.int64)
+                ranks = ranks.reshape(-1, BANDS, BAND_SLOTS).astype(np.uint64)
                 bands = mix(((ranks + np.uint64(1)) * factors).sum(axis=2)).view(np.int64)
                 keys = [np.array([(s * np.uint64(m)).sum() if m > 1 else mix(s).sum() for s in sets], np.uint64)
                         for m in (1, 0x9E3779B97F4A7C15)]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      *(pa.array(k.view(np.int64)) for k in keys),
-                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands.reshape(-1))],
-                    ["id", "n_shingles", "key_a", "key_b", "bands"])
+                     *(pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (len(x) // len(sets)), x)
+                       for x in (bands.reshape(-1), last))],
+                    ["id", "n_shingles", "key_a", "key_b", "bands", "last_bits"])
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, key_a long, key_b long, bands array<long>")
+    return docs.mapInArrow(sketch, "id long, n_shingles long, key_a long, key_b long, bands array<long>, last_bits array<long>")
+
+
+def _agree() -> Column:
+    """Whether the last bits of two texts, ``x0...`` and ``y0...``, agree in enough slots to be candidates."""
+    words = SLOTS // 64
+    differ = [F.bit_count((F.col(f"x{i}").bitwiseXOR(F.col(f"y{i}"))).bitwiseOR(F.col(f"x{i + words}").bitwiseXOR(F.col(f"y{i + words}"))))
+              for i in range(words)]
+    return reduce(Column.__add__, differ) <= SLOTS - AGREEING
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -168,8 +184,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         last = turn > 0 and (total[1] <= PAIRS_PER_ROW * total[0] or total[2] > PROGRESS * before)
         before, turn = total[2], turn + 1
         if last:
-            other = open_rows.withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
-            pairs = open_rows.withColumnRenamed("id", "b").join(other, "bucket").filter("component_a < component")
+            one, two = (open_rows.join(sketches.select("id", *(F.col("last_bits")[i].alias(f"{side}{i}") for i in range(SLOTS // 32))), "id")
+                        for side in "xy")
+            two = two.withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
+            pairs = one.withColumnRenamed("id", "b").join(two, "bucket").filter("component_a < component").filter(_agree())
         else:
             leaders = open_rows.groupBy("bucket").agg(F.min_by(
                 F.struct(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")),
@@ -193,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     class_groups = classes.withColumn("node", F.col("first"))
     if groups is not None:
         class_groups = class_groups.join(groups, "node", "left").withColumn("first", F.coalesce("component", "first"))
-    found = sketches.drop("bands").join(class_groups.select(*own, "first"), own, "left")
+    found = sketches.drop("bands", "last_bits").join(class_groups.select(*own, "first"), own, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                         F.col("id").eqNullSafe(component).alias("kept"))
