@@ -50,7 +50,7 @@ def parse_sale_date(c: Column | str) -> Column:
 
 def _leading_number(c: Column, pattern: str, target: str, on_bad: str) -> Column:
     lead = F.regexp_extract(c, pattern, 1)
-    clean = c.rlike(pattern + "$")
+    clean = c.rlike(pattern + r"\z")
     value = lead.try_cast(target)
     if on_bad == "coerce":
         parsed = F.when(lead == F.lit(""), F.lit(0).cast(target)).otherwise(value)
@@ -87,7 +87,7 @@ def number_text_kind(c: Column | str, integer: bool) -> Column:
     return (
         F.when(c.isNull(), F.lit(None).cast("string"))
         .when(c == F.lit(""), F.lit("empty"))
-        .when(c.rlike(pattern + "$"), F.lit("clean"))
+        .when(c.rlike(pattern + r"\z"), F.lit("clean"))
         .when(c.rlike(pattern), F.lit("partial"))
         .otherwise(F.lit("none"))
     )

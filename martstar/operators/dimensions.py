@@ -208,7 +208,8 @@ def product_disagreements(clean: DataFrame, master: DataFrame) -> DataFrame:
     row per member; this report makes that choice visible.
     """
     sold = clean.filter(is_present("sku")).select("sales_id", "sku", "style", "category", "size")
-    listed = master.filter(F.col("sku").isNotNull()).select(F.col("raw_id").alias("sales_id"), "sku", "design_no", "stock")
+    known = sold.select(match_key("sku").alias("_g")).distinct()
+    listed = master.filter(F.col("sku").isNotNull()).withColumn("_g", match_key("sku")).join(known, "_g", "left_semi").select(F.col("raw_id").alias("sales_id"), "sku", "design_no", "stock")
     out = None
     for source, rows, attrs in (("sales", sold, ["style", "category", "size"]), ("master", listed, ["design_no", "stock"])):
         exact = rows.groupBy("sku", *attrs).agg(F.min("sales_id").alias("_first"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,9 +53,12 @@ def _comparable(df: DataFrame, name: str) -> Column:
 
 def group_ids(dim: Dimension, attributes: Sequence[str], gid: str) -> DataFrame:
     """Member key -> id of its attribute group (lowest member key in the group)."""
-    keys = [_comparable(dim.df, a) for a in attributes]
-    # a window keeps NULL attributes together as one group, as grouping does
-    return dim.df.select(dim.key, F.min(dim.key).over(Window.partitionBy(*keys)).alias(gid))
+    spellings = dim.df.groupBy(*attributes).agg(F.min(dim.key).alias("_low"))
+    # only distinct spellings meet in a window, which keeps NULL attributes together as one group
+    keys = [_comparable(spellings, a) for a in attributes]
+    ids = spellings.select(*[F.col(a).alias(f"_{a}") for a in attributes], F.min("_low").over(Window.partitionBy(*keys)).alias(gid))
+    same = reduce(Column.__and__, [F.col(a).eqNullSafe(F.col(f"_{a}")) for a in attributes])
+    return dim.df.select(dim.key, *attributes).join(ids, same).select(dim.key, gid)
 
 
 def with_group_ids(lines: DataFrame, dims: dict[str, Dimension], groupings: Sequence[Grouping]) -> DataFrame:

@@ -37,15 +37,18 @@ def _holdout(key: str, seed: int) -> F.Column:
 
 
 def risk_features(lines: DataFrame) -> DataFrame:
-    """Line features: lower-cased descriptive attributes, log amount and quantity; label is_cancelled.
+    """Line features: lower-cased descriptive attributes and the product's usual price; label is_cancelled.
+
+    The line's own quantity and amount are left out: both are often emptied when a line
+    is cancelled, so they tell the outcome. The usual price is the mean over all priced lines
+    of the product.
 
     Category values are prefixed so that the empty value is a label of its own.
     """
     cols = [F.concat(F.lit("v:"), F.lower(F.coalesce(F.col(c), F.lit("")))).alias(c) for c in RISK_CATEGORICAL]
-    return lines.select(
-        "fact_id", *cols,
-        F.log1p(F.greatest(F.coalesce(F.col("amount").cast("double"), F.lit(0.0)), F.lit(0.0))).alias("log_amount"),
-        F.coalesce(F.col("qty").cast("double"), F.lit(0.0)).alias("qty_units"),
+    prices = lines.filter("amount > 0").groupBy("product_key").agg(F.avg("amount").cast("double").alias("usual_price"))
+    return lines.join(prices, "product_key", "left").select(
+        "fact_id", *cols, F.log1p(F.coalesce("usual_price", F.lit(0.0))).alias("log_price"),
         F.col("is_cancelled").cast("double").alias("label"),
     )
 
@@ -57,7 +60,7 @@ def cancellation_risk(lines: DataFrame, seed: int = 7) -> tuple[DataFrame, float
                             handleInvalid="keep"),
               OneHotEncoder(inputCols=[f"{c}_ix" for c in RISK_CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in RISK_CATEGORICAL], handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}_oh" for c in RISK_CATEGORICAL] + ["log_amount", "qty_units"],
+              VectorAssembler(inputCols=[f"{c}_oh" for c in RISK_CATEGORICAL] + ["log_price"],
                               outputCol="features"),
               LogisticRegression(maxIter=30, regParam=0.01, labelCol="label", featuresCol="features")]
     model = Pipeline(stages=stages).fit(data.filter(~F.col("held_out")))
@@ -107,6 +110,7 @@ def buyer_features(wholesale: DataFrame, sizes: list[str]) -> DataFrame:
     total = F.greatest(F.coalesce(F.col("pieces"), F.lit(0)), F.lit(1)).cast("double")
     shares = [(F.coalesce(F.col(f"_pcs_{i}"), F.lit(0)).cast("double") / total).alias(f"share_{i}")
               for i in range(len(sizes))]
+    shares.append((1 - sum((s for s in shares), F.lit(0.0))).alias(f"share_{len(sizes)}"))  # all other sizes together
     return per.select(
         "customer", F.col("lines").cast("bigint"), F.coalesce("pieces", F.lit(0)).cast("bigint").alias("pieces"),
         F.coalesce("gross", F.lit(0)).cast("decimal(22,2)").alias("gross_amount"),
@@ -123,7 +127,7 @@ def buyer_segments(wholesale: DataFrame, k: int = 4, seed: int = 11) -> DataFram
     sizes = [r[0] for r in wholesale.select(F.upper(F.trim(F.coalesce("size", F.lit("")))).alias("s"))
              .groupBy("s").count().orderBy(F.desc("count"), "s").limit(12).collect()]
     feats = buyer_features(wholesale, sizes)
-    inputs = ["f_lines", "f_pieces", "f_line_value"] + [f"share_{i}" for i in range(len(sizes))]
+    inputs = ["f_lines", "f_pieces", "f_line_value"] + [f"share_{i}" for i in range(len(sizes) + 1)]
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw_features").transform(feats)
     scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True).fit(assembled).transform(
         assembled)
@@ -132,6 +136,9 @@ def buyer_segments(wholesale: DataFrame, k: int = 4, seed: int = 11) -> DataFram
         "customer", F.col("segment").cast("int"), "lines", "pieces", "gross_amount")
 
 
+#: No marketplace sale is older than this.
+FIRST_SALES = dt.date(2000, 1, 1)
+
 FORECAST_SCHEMA = T.StructType([
     T.StructField("group_id", T.LongType()), T.StructField("forecast_date", T.DateType()),
     T.StructField("forecast_units", T.DoubleType()),
@@ -164,13 +171,10 @@ def units_forecast(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """Forecast units per group for ``horizon`` days after the history ends.
 
     ``daily`` holds (group_id, full_date, units). The history is the span
-    between the 1st and 99th percentile of dates, so a few far-off dates
-    from unreadable texts do not stretch it; every day in it counts, zero when
-    nothing sold. Each group fits a linear trend plus day-of-week effects.
+    between the first and the last plausible date, that is from ``FIRST_SALES``
+    to the current day, so far-off dates from unreadable texts do not stretch it;
+    every day in it counts, zero when nothing sold. Each group fits a linear trend plus day-of-week effects.
     """
-    lo, hi = daily.agg(F.percentile_approx(F.col("full_date").cast("timestamp").cast("long"), [0.01, 0.99], 10000)
-                       .alias("q")).first()["q"]
-    start = dt.datetime.fromtimestamp(lo, dt.UTC).date()
-    end = dt.datetime.fromtimestamp(hi, dt.UTC).date()
-    window = daily.filter(F.col("full_date").between(F.lit(start), F.lit(end)))
-    return window.groupBy("group_id").applyInPandas(_fit_and_forecast(horizon, start, end), FORECAST_SCHEMA)
+    daily = daily.filter(F.col("full_date").between(F.lit(FIRST_SALES), F.current_date()))
+    start, end = daily.agg(F.min("full_date"), F.max("full_date")).first()
+    return daily.groupBy("group_id").applyInPandas(_fit_and_forecast(horizon, start, end), FORECAST_SCHEMA)

@@ -189,9 +189,7 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_handoffs(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    export = staging.read_export(spark, staging.export_path(folder, SALES), SALES)
-    return checks.reconcile_handoffs(export, star.staged_sales, star.clean, star.fact_lines(()))
+    return pipeline.full_refresh(spark, folder)
 
 
 # Cleaning and profiling -------------------------------------------------
@@ -323,8 +321,7 @@ def rejected_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    star = _star(spark, folder)
-    return checks.reconcile_revenue(star.clean, star.fact_lines(()), star.rejected)
+    return pipeline.revenue_handoffs(pipeline.run(spark, folder))
 
 
 # International wholesale ------------------------------------------------

@@ -200,6 +200,11 @@ def handoffs(spark: SparkSession, folder: str, wh: Warehouse) -> DataFrame:
     return checks.reconcile_handoffs(export, wh.table("raw_sales"), wh.table("sales_clean"), wh.table("fact_sales"))
 
 
+def revenue_handoffs(wh: Warehouse) -> DataFrame:
+    """Money reconciliation of the stored clean lines, fact and rejected lines."""
+    return checks.reconcile_revenue(wh.table("sales_clean"), wh.table("fact_sales"), wh.table("rejected_lines"))
+
+
 def full_refresh(spark: SparkSession, folder: str, phase: str = "all") -> DataFrame:
     """Run the pipeline (all phases by default) and return the row reconciliation."""
     return handoffs(spark, folder, run(spark, folder, phase))

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Where a local session remembers the folder made for it.
+OWN_FOLDER = "martstar.shared.folder"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "martstar") -> SparkSession:
     """A local session with adaptive execution on, for tests and single-machine runs."""
@@ -45,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     to other executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OWN_FOLDER, None)
     current = sc.getCheckpointDir()
     if configured:
         if not current:
@@ -57,6 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running martstar jobs")
     folder = tempfile.mkdtemp(prefix="martstar-")
     sc.setCheckpointDir(folder)
+    spark.conf.set(OWN_FOLDER, folder)
     return folder
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from martstar.operators.models import binned_auc
 from martstar.plans import reports
 from martstar.plans.star import Star
 
@@ -14,8 +17,12 @@ def star(spark, data_dir):
     return Star.from_exports(spark, str(data_dir / "sf0.01"))
 
 
-def test_risk_model_beats_chance_on_held_out_lines(star):
-    assert reports.cancellation_risk_auc(star) > 0.6
+def test_risk_model_beats_rate_by_fulfilment_on_held_out_lines(star):
+    """Neither the line's quantity nor its amount is a feature, as both tell the outcome."""
+    lines = star.fact.join(star.dim_channel.df, "channel_key")
+    rates = lines.groupBy("fulfilment").agg(F.avg("is_cancelled").alias("score"))
+    alone = binned_auc(lines.join(rates, "fulfilment").select("score", F.col("is_cancelled").alias("label")))
+    assert reports.cancellation_risk_auc(star) > alone
 
 
 def test_risk_model_scores_every_line(star):
@@ -37,3 +44,5 @@ def test_forecast_covers_each_category(star):
     categories = reports.return_rate_by_category(star).count()
     assert out.count() == categories * horizon
     assert out.filter(F.col("forecast_units") < 0).count() == 0
+    last = star.clean.filter("sale_date <= current_date() and sku != ''").agg(F.max("sale_date")).first()[0]
+    assert out.agg(F.min("forecast_date")).first()[0] == last + dt.timedelta(days=1)
