@@ -15,7 +15,7 @@ from martstar.session import workspace
 #: Ids of this tokenizer file close a document with ``END_ID``.
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 #: A training document is wanted if it is of good quality and not toxic.
-GOOD = (F.col("quality") == 1) & (F.col("toxic") == 0)
+GOOD = "quality = 1 and toxic = 0"
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 

@@ -27,10 +27,10 @@ FEATURES = 1 << 16
 SITE_WEIGHT = 0.25
 
 
-def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, good: Column,
+def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, good: str,
                    rows: int = TRAINING_ROWS) -> PipelineModel:
-    """A logistic regression on the words of a text; ``good`` is the label, a condition on ``labels``."""
-    known = labels.select(F.col(id_col), good.cast("double").alias("good")).dropna().dropDuplicates([id_col])
+    """A logistic regression on the words of a text; ``good`` is the label, an SQL condition on ``labels``."""
+    known = labels.select(F.col(id_col), F.expr(good).cast("double").alias("good")).dropna().dropDuplicates([id_col])
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     train = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).join(chosen, id_col)

@@ -46,7 +46,7 @@ def test_quality_on_held_out_documents(spark):
     rows += [(1000, None, None, None, "x"), (1001, "", "host1", "en", "x"), (5, rows[5][1], "host5", "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, host string")
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 600, 2)], "doc_id long, quality int")
-    model = quality.fit_classifier(docs, labels, "doc_id", "text", F.col("quality") == 1)
+    model = quality.fit_classifier(docs, labels, "doc_id", "text", "quality = 1")
     got = quality.score(docs, model, F.col("source"), F.col("lang")).collect()
     assert len(got) == len(rows)
     assert all(r.kept == (r.doc_id % 3 > 0) for r in got if r.doc_id < 600)
