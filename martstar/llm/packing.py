@@ -18,6 +18,8 @@ import os
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,15 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "`offset` long, source string")
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> tuple[Any, dict[bytes, bytes]]:
+    """The tokenizer and the ids of words met so far, kept by a Python worker from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer), {}
+
+
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, source_col: str,
               text_col: str) -> DataFrame:
     """Each document's token ids, with its start among the tokens of its source in the same task.
@@ -45,11 +56,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, source_
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        known: dict[bytes, bytes] = {}
+        model, known = _encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         part, queued = TaskContext.get().partitionId(), {}
         for batch in batches:
