@@ -8,14 +8,18 @@ phase jobs also store their tables in the warehouse kept for that folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martstar.operators import checks, profile
 from martstar.operators.clean import coerced_values
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
+from martstar.operators.incremental import merge_block
 from martstar.plans import pipeline, reports
 from martstar.plans.star import Star
+from martstar.session import source_tag, workspace
 from martstar.sources import staging
 from martstar.sources.layouts import SALES
+from martstar.sources.warehouse import Warehouse
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -385,21 +389,35 @@ def daily_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental loads ------------------------------------------------------
 
 
-def incremental_star_merge(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
-    """Build the star from lines below ``cutoff`` (default: the 80th percentile of raw_id), then merge the rest twice."""
-    from pyspark.sql import functions as F
+def _cutoff(rows: DataFrame) -> int:
+    """The 80th percentile of ``raw_id``, or 0 without rows."""
+    return int((rows.approxQuantile("raw_id", [0.8], 0.001) or [0])[0])
 
-    from martstar.operators.incremental import merge_block
-    from martstar.session import source_tag, workspace
-    from martstar.sources.warehouse import Warehouse
 
+def incremental_star_merge(spark: SparkSession, folder: str, cutoff: int | None = None) -> DataFrame:
+    """Build the star from lines below ``cutoff`` (default: the 80th percentile of raw_id), then merge the rest."""
     star = _star(spark, folder)
-    if cutoff is None:
-        cutoff = int(star.staged_sales.approxQuantile("raw_id", [0.8], 0.001)[0])
+    cutoff = _cutoff(star.staged_sales) if cutoff is None else cutoff
     wh = Warehouse(spark, workspace(spark, "incremental", source_tag(folder), f"cut-{cutoff}"))
     early = Star(star.staged_sales.filter(F.col("raw_id") < cutoff), star.staged_products)
     wh.replace(pipeline.star_tables(early), validate=pipeline.unique_keys_written)
-    block = star.clean.filter(F.col("sales_id") >= cutoff)
-    merge_block(wh, block, star.staged_products)
-    merge_block(wh, block, star.staged_products)
+    merge_block(wh, star.clean.filter(F.col("sales_id") >= cutoff), star.staged_products)
     return wh.table("fact_sales")
+
+
+def incremental_refresh(spark: SparkSession, folder: str, cutoffs: dict[str, int] | None = None) -> DataFrame:
+    """Load the exports in two blocks, the second one merged into all nine tables; their rows and filled values.
+
+    ``cutoffs`` gives the first ``raw_id`` of the second block per staging table (default: the 80th percentile).
+    """
+    staged = pipeline.staged_exports(spark, folder)
+    cutoffs = cutoffs or {name: _cutoff(rows) for name, rows in staged.items()}
+    wh = Warehouse(spark, workspace(spark, "refresh", source_tag(folder)))
+    pipeline.load_blocks(wh, staged, cutoffs)
+    return pipeline.filled_values(wh)
+
+
+def warehouse_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Set up the warehouse's tables, load them, and return its data dictionary."""
+    pipeline.set_up(pipeline.warehouse_for(spark, folder))
+    return pipeline.data_dictionary(pipeline.run(spark, folder))

@@ -20,10 +20,12 @@ from martstar.operators import checks, profile
 from martstar.operators.clean import clean_international, clean_sales, coerced_values, is_header_line
 from martstar.operators.dimensions import product_disagreements
 from martstar.operators.frames import one_row, stack
+from martstar.operators.incremental import merge_exports
 from martstar.plans.star import Star
 from martstar.session import source_tag, workspace
 from martstar.sources import staging
 from martstar.sources.layouts import INTERNATIONAL, PRODUCTS, SALES
+from martstar.sources.tables import declared_tables
 from martstar.sources.warehouse import Warehouse
 
 STAGING_TABLES = ("raw_sales", "raw_international_sales", "raw_product_master")
@@ -54,6 +56,15 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 # Extract ----------------------------------------------------------------
 
 
+def set_up(wh: Warehouse) -> None:
+    """Declare the nine tables, typed and empty, where they are missing, and make them readable by name."""
+    missing = {name: wh.spark.createDataFrame([], schema) for name, schema in declared_tables().items()
+               if not wh.exists(name)}
+    if missing:
+        wh.replace(missing)
+    wh.register()
+
+
 def staged_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {layout.table: staging.stage_export(spark, folder, layout) for layout in (SALES, INTERNATIONAL, PRODUCTS)}
 
@@ -216,6 +227,47 @@ def warehouse_row_counts(wh: Warehouse) -> DataFrame:
     ])
 
 
+def load_blocks(wh: Warehouse, staged: dict[str, DataFrame], cutoffs: dict[str, int]) -> None:
+    """Load the staged rows below each export's ``raw_id`` cutoff as a full refresh, then merge the others."""
+    wh.replace({name: rows.filter(F.col("raw_id") < cutoffs[name]) for name, rows in staged.items()})
+    transform(wh)
+    load(wh)
+    merge_exports(wh, {name: rows.filter(F.col("raw_id") >= cutoffs[name]) for name, rows in staged.items()})
+    wh.register()
+
+
+def filled_values(wh: Warehouse) -> DataFrame:
+    """Rows and non-NULL values of each of the nine tables, as users read them by name."""
+    return stack([
+        wh.spark.table(f"{wh.database}.{name}").agg(
+            F.count(F.lit(1)).alias("row_count"),
+            sum((F.count(c) for c in schema.names), F.lit(0).cast("bigint")).alias("filled_values"),
+        ).select(F.lit(name).alias("table_name"), "row_count", "filled_values")
+        for name, schema in declared_tables().items()
+    ])
+
+
+def data_dictionary(wh: Warehouse) -> DataFrame:
+    """Every declared column with its type and its filled and distinct values, one scan per table.
+
+    Each table's values are counted per column and value first, so that a common
+    value is combined before the shuffle. A table without rows has zeros.
+    """
+    columns, counted = [], []
+    for name, schema in declared_tables().items():
+        columns += [(name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, 1)]
+        values = F.array(*[F.col(f"`{c}`").cast("string") for c in schema.names])
+        per_value = wh.spark.table(f"{wh.database}.{name}").select(F.posexplode(values).alias("position", "value")).groupBy(
+            "position", "value").agg(F.count(F.lit(1)).alias("n"))
+        counted.append(per_value.groupBy((F.col("position") + 1).alias("position")).agg(
+            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_values"),
+            F.count("value").alias("distinct_values")).withColumn("table_name", F.lit(name)))
+    declared = wh.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+    figures = ("row_count", "filled_values", "distinct_values")
+    return declared.join(stack(counted), ["table_name", "position"], "left").select(
+        *declared.columns, *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in figures])
+
+
 # Single-table builds ----------------------------------------------------
 
 

@@ -8,8 +8,8 @@ leaves every table at its previous version, never half-written, and rerunning
 it is safe. Readers take, for each table, the version named by the latest
 commit. Old versions stay on disk until the operator removes them.
 
-Current tables can also be registered in the session catalog as external
-tables of a database, for SQL users.
+Current tables can also be registered in the session catalog, as views over
+all their parts in a database of the warehouse's own, for SQL users.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martstar.session import source_tag
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -32,10 +34,12 @@ COMMIT_SCHEMA = T.StructType([
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str, database: str = "martstar"):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        """``database`` names the catalog database; by default one derived from ``root``, so warehouses never mix."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self.database = database
+        self.database = database or f"martstar_{source_tag(self.root)}"
+        self._last_commit = 0
         self._known: dict[str, tuple[list[str], int]] | None = None
 
     @property
@@ -73,8 +77,9 @@ class Warehouse:
         parts = live.groupBy("table_name").agg(
             F.array_sort(F.collect_list(F.struct("commit_id", "path"))).alias("parts"),
             F.sum("row_count").alias("rows"),
-        )
-        return {r["table_name"]: ([p["path"] for p in r["parts"]], int(r["rows"])) for r in parts.collect()}
+        ).collect()
+        self._last_commit = max((int(p["commit_id"][:20]) for r in parts for p in r["parts"]), default=0)
+        return {r["table_name"]: ([p["path"] for p in r["parts"]], int(r["rows"])) for r in parts}
 
     def exists(self, name: str) -> bool:
         return name in self.current()
@@ -88,30 +93,34 @@ class Warehouse:
     def row_count(self, name: str) -> int:
         return int(self.current()[name][1])
 
-    def _write(self, tables: Mapping[str, DataFrame], mode: str,
+    def commit(self, replaced: Mapping[str, DataFrame], appended: Mapping[str, DataFrame],
                validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
-        commit_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-        written: dict[str, tuple[str, int]] = {}
-        for name, df in tables.items():
-            path = f"{self.root}/{name}/v-{commit_id}"
-            df.write.mode("errorifexists").parquet(path)
-            # the row count of a finished version comes from its Parquet footers
-            written[name] = (path, self.spark.read.parquet(path).count())
+        """Replace some tables and add rows to others, all in one commit; returns rows written per table.
+
+        ``validate`` receives what was written before it becomes current and may raise to abandon it.
+        """
+        known = self.current()
+        # later than every commit in the log, also if the clock was set back
+        commit_id = f"{max(time.time_ns(), self._last_commit + 1):020d}-{uuid.uuid4().hex[:12]}"
+        written: dict[str, tuple[str, int, str]] = {}
+        for mode, tables in (("replace", replaced), ("append", appended)):
+            for name, df in tables.items():
+                path = f"{self.root}/{name}/v-{commit_id}"
+                df.write.mode("errorifexists").parquet(path)
+                # the row count of a finished version comes from its Parquet footers
+                rows = self.spark.read.parquet(path).count()
+                written[name] = (path, rows, mode if name in known else "replace")
         if validate is not None:
-            # checks run on the written, not yet current, versions; raising leaves the tables as they were
-            validate({name: self.spark.read.parquet(path) for name, (path, _) in written.items()})
+            validate({name: self.spark.read.parquet(path) for name, (path, _, _) in written.items()})
         record = self.spark.createDataFrame(
-            [(commit_id, name, path, rows, mode) for name, (path, rows) in written.items()], COMMIT_SCHEMA
+            [(commit_id, name, path, rows, mode) for name, (path, rows, mode) in written.items()], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self.commit_log)
-        known = self.current()
-        for name, (path, rows) in written.items():
-            if mode == "replace" or name not in known:
-                known[name] = ([path], rows)
-            else:
-                known[name] = (known[name][0] + [path], known[name][1] + rows)
-        self._known = known
-        return {name: rows for name, (_, rows) in written.items()}
+        for name, (path, rows, mode) in written.items():
+            paths, before = known[name] if mode == "append" else ([], 0)
+            known[name] = (paths + [path], before + rows)
+        self._known, self._last_commit = known, int(commit_id[:20])
+        return {name: rows for name, (_, rows, _) in written.items()}
 
     def replace(self, tables: Mapping[str, DataFrame],
                 validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
@@ -120,24 +129,19 @@ class Warehouse:
         ``validate`` receives the written versions before they become current
         and may raise to abandon them.
         """
-        return self._write(tables, "replace", validate)
+        return self.commit(tables, {}, validate)
 
     def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Add rows to tables (each created empty first if new), all in one commit."""
-        missing = [name for name in tables if not self.exists(name)]
-        if missing:
-            self._write({name: tables[name].limit(0) for name in missing}, "replace")
-        return self._write(tables, "append")
+        """Add rows to tables in one commit; a table that isn't there yet begins with them."""
+        return self.commit({}, tables)
 
     def create_namespace(self) -> None:
         """Create the catalog database if missing, located below the warehouse root."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
 
     def register(self) -> None:
-        """Create the database if missing and point its tables at the current versions."""
+        """Create the database if missing and point its views at all current parts of every table."""
         self.create_namespace()
         for name, (paths, _) in self.current().items():
-            if len(paths) != 1:
-                continue
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{name}")
-            self.spark.sql(f"CREATE TABLE {self.database}.{name} USING parquet LOCATION '{paths[0]}'")
+            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {parts}")
