@@ -28,8 +28,13 @@ PATTERNS = {
             r"|[01][0-9]/[0-3][0-9]/[12][0-9]{3})\b",
     "phone": r"\+[0-9]{1,3}[ -]?\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}\b",
     "address": r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b",
-    "card": r"\b[0-9](?:[ -]?[0-9]){12,18}\b",
+    "card": r"\b(?:{cards})\b",  # the text's own valid card numbers
 }
+#: 13 to 19 digits, which may run on into a neighbouring number.
+CARD_DIGITS = r"[0-9](?:[ -]?[0-9]){12,18}\b"
+#: Cards are written unbroken, in fours, or as 4, 6 and 4 or 5 digits. No card starts with 19 or 20, but years do.
+CARD_LAYOUTS = (r"^(?:[0-9]{13,19}|(?!19|20)[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b",
+                r"^(?!19|20)[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}\b")
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
 #: Dates are permuted among the 270 x 271 days from this one on, which end in May 2100.
 FIRST_DAY, DAY_SIZES = "1900-01-01", (270, 271)
@@ -97,6 +102,19 @@ def _valid(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _card_numbers(text: Column) -> Column:
+    """All valid card numbers in ``text`` as written, without neighbouring numbers.
+
+    Digits in another layout count if they stand alone and hold no number in a usual one.
+    """
+    valid = lambda c: (c != "") & _valid(_digits(c))
+    starts = F.regexp_extract_all(text, F.lit(rf"\b(?=({CARD_DIGITS}))"), F.lit(1))
+    usual = F.filter(F.flatten(F.transform(starts, lambda s: F.array(
+        *[F.regexp_extract(s, layout, 0) for layout in CARD_LAYOUTS]))), valid)
+    alone = F.regexp_extract_all(text, F.lit(rf"(?<![0-9][ -])\b{CARD_DIGITS}(?![ -][0-9])"), F.lit(0))
+    return _let(usual, lambda u: F.concat(u, F.filter(alone, lambda a: valid(a) & ~F.exists(u, lambda c: F.contains(a, c)))))
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted; the last one makes the number valid again."""
     body = F.substr(_digits(value), F.lit(1), F.length(_digits(value)) - 1)
@@ -139,7 +157,7 @@ def pseudonym(value: Column, key: str) -> Column:
     phone = F.concat(country, _characters(F.substr(value, F.length(country) + 1, F.length(value)), f"{key}:phone"))
     return F.coalesce(F.when(kind("email"), email).when(kind("date"), _date(value, f"{key}:date"))
                       .when(kind("phone"), phone).when(kind("address"), _address(value, f"{key}:address"))
-                      .when(kind("card"), _card(value, f"{key}:card")).otherwise(_characters(value, f"{key}:key")), value)
+                      .when(value.rlike(f"^{CARD_DIGITS}$"), _card(value, f"{key}:card")).otherwise(_characters(value, f"{key}:key")), value)
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,10 +167,12 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     text stays null with no values; empty texts, repeated rows and null ids pass
     through; an empty table gives no rows.
     """
-    anything = "|".join(PATTERNS.values())
     found = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
+    cards = F.when(F.col("_text").rlike(CARD_DIGITS), F.array_join(_card_numbers(F.col("_text")), "|"))
+    found = found.withColumn("_cards", F.when(cards != "", cards).otherwise("(?!)"))  # (?!) matches nothing
+    anything = F.replace(F.lit("|".join(PATTERNS.values())), F.lit("{cards}"), F.col("_cards"))
     found = found.withColumn("_values", F.when(F.col("_text").rlike("[0-9@=]"),
-                                               F.regexp_extract_all("_text", F.lit(anything), F.lit(0))))
+                                               F.regexp_extract_all("_text", anything, F.lit(0))))
     gaps = F.split("_text", anything, -1)
     replaced = _let(gaps, lambda g: F.concat(g[0], F.array_join(F.transform(F.col("_values"), lambda v, i: F.concat(
         pseudonym(v, key), F.get(g, i + 1))), "")))

@@ -34,6 +34,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0
 
 
+def test_card_numbers_next_to_other_numbers(spark):
+    """All numbers are made up."""
+    one, two, short = "4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"
+    cases = [(f"{one} 12/26", [one]), (f"{two} 123", [two]), (f"Order 12 {two}", [two]), (f"{one} 123", [one]), (f"2024 {one} 2026", [one]),
+             (f"7 {short} 1234", [short]), (f"{one} 5500-0000-0000-0004", [one, "5500-0000-0000-0004"]), ("41 11 11 11 11 11 11 11", ["41 11 11 11 11 11 11 11"])]
+    docs = spark.createDataFrame(list(enumerate(t for t, _ in cases)), "doc_id long, text string")
+    for row in pseudonyms.pseudonymise(docs, "key").collect():
+        text, cards = cases[row.doc_id]
+        pattern = re.escape(text)
+        for card in cards:
+            pattern = pattern.replace(re.escape(card), "(" + re.sub("[0-9]", "[0-9]", re.escape(card)) + ")")
+        moved = re.fullmatch(pattern, row.text).groups()
+        assert row.n_values == len(cards) and all(m != c and luhn(re.sub("[^0-9]", "", m)) for m, c in zip(moved, cards, strict=True))
+
+
 def test_feistel_is_a_permutation(spark):
     sizes = F.array(*[F.lit(s).cast("long") for s in (7, 10, 11)])
     symbols = F.array(F.floor(F.col("id") / 110), F.floor(F.col("id") / 11) % 10, F.col("id") % 11)
