@@ -20,15 +20,32 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: What is looked for, by kind. Card numbers, dates and addresses are also validated.
+#: Length of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: The next digit of a phone number, after separators if any; a card number behind it isn't part of it.
+_NEXT = r"(?:[ ./()-]{0,3}(?!\b(?:{cards})\b)[0-9])"
+COUNTRY_CODE = (r"(?:\+|\b00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})")
+#: With a country code (ten more digits after +1), with an area code in brackets or after 0, or as 3, 3 and 4 digits.
+PHONES = (rf"(?:(?:\+|\b00)1{_NEXT}{{10}}|(?!(?:\+|00)1){COUNTRY_CODE}{_NEXT}{{5,12}}"
+          rf"|\([0-9]{{2,5}}\){_NEXT}{{5,9}}|(?<![0-9][.,:/-])\b(?:0[1-9]{_NEXT}{{7,10}}"
+          r"|[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}))(?![0-9])")
+
+#: What is looked for, by kind. Card numbers, IBANs, dates and addresses are also validated.
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "key": r"\b(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})\b|(?<=password=)[^\s\"',;]+",
     "date": r"\b(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.[12][0-9]{3}"
             r"|[01][0-9]/[0-3][0-9]/[12][0-9]{3})\b",
-    "phone": r"\+[0-9]{1,3}[ -]?\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}\b",
+    "iban": r"\b(?:" + "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                                for length, names in IBAN_LENGTHS.items()) + r")\b",
     "address": r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b",
     "card": r"\b(?:{cards})\b",  # the text's own valid card numbers
+    "phone": PHONES,
 }
 #: 13 to 19 digits, which may run on into a neighbouring number.
 CARD_DIGITS = r"[0-9](?:[ -]?[0-9]){12,18}\b"
@@ -91,11 +108,11 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _refilled(text: Column, digits: Column) -> Column:
-    """``text`` with its digits replaced in order by ``digits``."""
-    before = lambda i: F.length(_digits(F.substr(text, F.lit(1), i + 1)))
+def _refilled(text: Column, symbols: Column) -> Column:
+    """``text`` with its digits and capitals replaced in order by ``symbols``."""
+    before = lambda i: F.length(F.regexp_replace(F.substr(text, F.lit(1), i + 1), "[^0-9A-Z]", ""))
     return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(
-        c.rlike("[0-9]"), F.substr(digits, before(i), F.lit(1))).otherwise(c)), "")
+        c.rlike("[0-9A-Z]"), F.substr(symbols, before(i), F.lit(1))).otherwise(c)), "")
 
 
 def _valid(digits: Column) -> Column:
@@ -124,6 +141,22 @@ def _card(value: Column, key: str) -> Column:
     return F.when(_valid(_digits(value)), _let(moved, lambda m: _refilled(value, m)))
 
 
+def _remainder(iban: Column) -> Column:
+    """An IBAN's remainder by 97, with its first four characters at the end and letters as 10 to 35; 1 if valid."""
+    chars = F.split(F.concat(F.substr(iban, F.lit(5)), F.substr(iban, F.lit(1), F.lit(4))), "")
+    return F.aggregate(chars, F.lit(0), lambda total, c: F.when(
+        c.rlike("[0-9]"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, the account is permuted, and new check digits make the number valid again."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country = F.substr(plain, F.lit(1), F.lit(2))
+    moved = _let(_characters(F.substr(plain, F.lit(5)), key), lambda m: F.concat(
+        country, F.lpad((98 - _remainder(F.concat(country, F.lit("00"), m))).cast("string"), 2, "0"), m))
+    return F.when(_remainder(plain) == 1, _let(moved, lambda m: _refilled(value, m)))
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.split(value, r"\.").cast("array<bigint>")
     moved = feistel(octets, F.array_repeat(F.lit(256).cast("long"), 4), key)
@@ -147,17 +180,18 @@ def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one found value; one that isn't valid for its kind stays as it is."""
 
     def kind(name: str) -> Column:
-        return value.rlike(f"^(?:{PATTERNS[name]})$")
+        return value.rlike(f"^(?:{PATTERNS[name]})$".replace("{cards}", "(?!)"))
 
     host = F.substring_index(value, "@", -1)
     ending = F.regexp_extract(host, r"\.[^.]*$", 0)
-    country = F.regexp_extract(value, r"^\+[0-9]+", 0)
+    country = F.regexp_extract(value, f"^{COUNTRY_CODE}", 0)
     email = F.concat(_characters(F.substring_index(value, "@", 1), f"{key}:email"), F.lit("@"),
                      _characters(F.substr(host, F.lit(1), F.length(host) - F.length(ending)), f"{key}:host"), ending)
     phone = F.concat(country, _characters(F.substr(value, F.length(country) + 1, F.length(value)), f"{key}:phone"))
     return F.coalesce(F.when(kind("email"), email).when(kind("date"), _date(value, f"{key}:date"))
-                      .when(kind("phone"), phone).when(kind("address"), _address(value, f"{key}:address"))
-                      .when(value.rlike(f"^{CARD_DIGITS}$"), _card(value, f"{key}:card")).otherwise(_characters(value, f"{key}:key")), value)
+                      .when(kind("iban"), _iban(value, f"{key}:iban")).when(kind("address"), _address(value, f"{key}:address"))
+                      .when(value.rlike(f"^{CARD_DIGITS}$") & _valid(_digits(value)), _card(value, f"{key}:card"))
+                      .when(kind("phone"), phone).otherwise(_characters(value, f"{key}:key")), value)
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -49,6 +49,27 @@ def test_card_numbers_next_to_other_numbers(spark):
         assert row.n_values == len(cards) and all(m != c and luhn(re.sub("[^0-9]", "", m)) for m, c in zip(moved, cards, strict=True))
 
 
+def test_phone_numbers_and_ibans_in_usual_forms(spark):
+    """All numbers are made up."""
+    phones = ["+1 555-010-2030", "(555) 010-2030", "+49 30 1234567", "+15550102030", "0049 (0)30/1234567", "555-010-2030", "030 1234567",
+              "01 23 45 67 89", "+44 20 7946 0958", "+1 (555) 010-2030"]
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"]
+    untouched = ["DE88 3704 0044 0532 0130 00", "on 2023-02-31 at 10:30:00", "3.0123456789", "1,000,000 of 25 000 000", "version 1.2.10"]
+    texts = [f"Call {v}, now" for v in phones + ibans + untouched] + ["030 1234567 4111 1111 1111 1111"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in sorted(pseudonyms.pseudonymise(docs, "key").collect())]
+    shape = lambda text: re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text))
+    assert [shape(t) for t in got] == [shape(t) for t in texts]
+    moved = [t[5:-5] for t in got[:-1]]
+    assert not set(moved[:len(phones + ibans)]) & set(phones + ibans) and moved[-len(untouched):] == untouched
+    assert moved[0][:3] == moved[3][:2] + " " and moved[2][:4] == "+49 "
+    for iban in moved[len(phones):len(phones + ibans)]:
+        plain = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+    assert moved[len(phones) + 1] == moved[len(phones) + 3].replace(" ", "")
+    assert "030 1234567" not in got[-1] and "4111 1111" not in got[-1] and luhn(got[-1][12:].replace(" ", ""))
+
+
 def test_feistel_is_a_permutation(spark):
     sizes = F.array(*[F.lit(s).cast("long") for s in (7, 10, 11)])
     symbols = F.array(F.floor(F.col("id") / 110), F.floor(F.col("id") / 11) % 10, F.col("id") % 11)
