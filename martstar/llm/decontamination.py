@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from martstar.llm.frames import hash_filter, may_contain, stored
 from martstar.llm.words import mix, word_hashes
 
-#: Selected (1) and ignored (0) words of each seed.
-MASKS = ("110110101011", "101100111011", "111011001101")
-#: For benchmark items with fewer words than the masks above.
-SHORT_MASKS = ("11011", "11111")
-#: Share of aligned words that must agree.
-SIMILARITY = 0.8
+#: Selected (1) and ignored (0) words of each seed. In every passage of 12 words or more of which 80% agree, at least one
+#: of these selects only words that agree: this holds for 12, 15 and 20 words, and every such passage has one of these in it.
+MASKS = ("11110111", "111010001011", "11000110111", "110111011", "11110100101", "1111001011")
+#: For benchmark items below 12 words: of five words that agree but for one, one of these leaves out that one.
+SHORT_MASKS = ("01111", "10111", "11011", "11101", "11110")
+#: So many words that agree make up for one that doesn't, so at least 80% of a passage agree.
+AGREEING = 4
 #: A shared passage has at least this many words, or is the whole item.
 PASSAGE_WORDS = 12
 
@@ -50,7 +51,7 @@ def _seed_rows(texts: DataFrame, id_col: str, text_col: str, allowed: np.ndarray
         for batch in batches:
             for rows in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 words, starts = word_hashes(rows.column(1))
-                short = np.diff(starts) < len(MASKS[0])
+                short = np.diff(starts) < PASSAGE_WORDS
                 for mask in MASKS + SHORT_MASKS:
                     found, text, position = seeds(words, starts, mask)
                     if allowed is not None:
@@ -67,16 +68,21 @@ def _seed_rows(texts: DataFrame, id_col: str, text_col: str, allowed: np.ndarray
 def best_passage(document: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """Start in the document, length and equal words of the best passage when item word 0 lies at ``shift``.
 
-    The passage maximises equal words minus a penalty for different ones that makes
-    every passage with a positive value at least ``SIMILARITY`` alike.
+    Of all passages that are long enough and at least 80% alike, it has the most equal
+    words after ``AGREEING`` are taken off for each different one. Without any, the length is 0.
     """
     first, last = max(0, shift), min(len(document), shift + len(item))
     equal = document[first:last] == item[first - shift:last - shift]
-    value = np.concatenate([[0.0], np.cumsum(np.where(equal, 1.0, -SIMILARITY / (1 - SIMILARITY)))])
-    lowest = np.minimum.accumulate(value)
-    end = int(np.argmax(value - lowest))
+    least = min(PASSAGE_WORDS, len(item))
+    if len(equal) < least:
+        return first, 0, 0
+    value = np.concatenate([[0], np.cumsum(np.where(equal, 1, -AGREEING))])
+    gain = value[least:] - np.minimum.accumulate(value[:len(value) - least])
+    end = int(np.argmax(gain))
+    if gain[end] < 0:
+        return first, 0, 0
     start = int(np.argmin(value[:end + 1]))
-    return first + start, end - start, int(equal[start:end].sum())
+    return first + start, end + least - start, int(equal[start:end + least].sum())
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -108,7 +114,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 for hit in batch.column(2)[i].as_py():
                     item = word_hashes(pa.array([hit["item_text"]]))[0]
                     start, length, same = best_passage(doc, item, hit["shift"])
-                    if length >= min(PASSAGE_WORDS, len(item)):
+                    if length:
                         best[hit["item"]] = max(best.get(hit["item"], (0, 0, 0)), (same, -start, length))
                 if best:
                     same, start, length = (np.array(x) for x in zip(*best.values()))

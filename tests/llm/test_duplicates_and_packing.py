@@ -109,6 +109,21 @@ def test_decontamination_tolerates_changed_words(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_all_changed_items(spark):
+    """Every choice of changed words that leaves 80% of an item, for the lengths with the fewest words per change."""
+    sizes = {5: 1, 7: 1, 10: 2, 11: 2, 12: 2, 15: 3, 16: 3, 20: 4}
+    items = {n: [f"item{n}word{i}" for i in range(n)] for n in sizes}
+    docs, want = [], set()
+    for n, changes in sizes.items():
+        for places in itertools.combinations(range(n), changes):
+            want.add((len(docs), n))
+            docs.append((len(docs), " ".join(["before", *("other" if i in places else w for i, w in enumerate(items[n])), "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert all(r.similarity >= 0.8 and r.words >= min(12, r.item_id) for r in found)
+
+
 def test_packing_is_an_exact_round_trip(spark, rows):
     from tokenizers import Tokenizer
 
