@@ -7,9 +7,9 @@ words are classes of their own, the others are classed by their frequency and by
 the group of documents (a language or style) in which they occur most. Words below
 the vocabulary share one class, and their counts are joined in Spark.
 
-Training: the unit is fitted on a bounded sample first, then every task goes on from
-there with a passage of each of its own training documents, and the results are
-averaged. Scoring: all documents of a batch run side by side in lanes, and state is
+Training: the unit is first fitted on passages of a bounded sample, then every task goes
+on from there with all of its own training documents, and the results are averaged. In
+training and scoring, the documents of a batch run side by side in lanes, and state is
 carried from window to window, so each document is read whole.
 """
 
@@ -38,7 +38,9 @@ GROUPS, BANDS, OWN = 12, 4, 64
 CLASSES = OWN + GROUPS * BANDS + 2
 RARE, END = CLASSES - 2, CLASSES - 1
 HIDDEN, STEPS, LANES = 48, 24, 512
-#: Windows of a training document that each task learns from.
+#: Lanes in training; fewer make more steps.
+TRAINING_LANES = 128
+#: Windows of a sampled document that fit the first weights in one turn.
 WINDOWS = 3
 END_WORD = np.uint64(0x5851F42D4C957F2D)
 
@@ -85,7 +87,7 @@ class GatedUnit:
         slope = {k: np.zeros_like(v) for k, v in self.w.items()}
         slope["outputs"] = states.reshape(-1, HIDDEN).T @ wrong.reshape(-1, CLASSES)
         slope["bias"] = wrong.sum(axis=(0, 1))
-        back = np.zeros_like(state)
+        back, given = np.zeros_like(state), np.empty((*before.shape, 3 * HIDDEN), np.float32)
         for t in range(len(before) - 1, -1, -1):
             last, gates, reset, fresh = kept[t]
             back = back + wrong[t] @ self.w["outputs"].T
@@ -95,8 +97,9 @@ class GatedUnit:
             d_gates = np.concatenate([back * (last - fresh), d_reset * last], axis=1) * gates * (1 - gates)
             slope["memory"] += reset.T @ d_fresh
             slope["gates"] += last.T @ d_gates
-            np.add.at(slope["inputs"], before[t], np.concatenate([d_gates, d_fresh], axis=1))
+            given[t, :, :2 * HIDDEN], given[t, :, 2 * HIDDEN:] = d_gates, d_fresh
             back = (back * keep + d_reset * use + d_gates @ self.w["gates"].T) * (before[t] != END)[:, None]
+        slope["inputs"] = (np.arange(CLASSES)[:, None] == before.ravel()).astype(np.float32) @ given.reshape(-1, 3 * HIDDEN)
         self.turn += 1
         for k, v in slope.items():
             mean, square = self.moments[k]
@@ -117,21 +120,31 @@ def lanes(sizes: np.ndarray, count: int) -> list[list[int]]:
     return [own[i] for _, i in sorted(heap, key=lambda x: -x[0])]
 
 
-def class_scores(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Natural log probability of every token's class; a text is ``classes[starts[i]:starts[i + 1]]``."""
-    sizes, result = np.diff(starts), np.zeros(len(classes), np.float32)
-    before = np.concatenate([[END], classes[:-1]]).astype(np.int64)
-    before[starts[:-1]] = END
-    order = [np.concatenate([np.arange(starts[i], starts[i + 1]) for i in own]) for own in lanes(sizes, LANES)]
+def windows(starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """Places of the next ``STEPS`` tokens of each lane (step, lane), or -1 behind its end, until all texts are read."""
+    order = [np.concatenate([np.arange(starts[i], starts[i + 1]) for i in own]) for own in lanes(np.diff(starts), count)]
     lengths = np.array([len(o) for o in order])
-    state = np.zeros((len(order), HIDDEN), np.float32)
     for at in range(0, int(lengths.max(initial=0)), STEPS):
-        active = int((lengths > at).sum())
-        index = np.full((STEPS, active), -1)
-        for i in range(active):
+        index = np.full((STEPS, int((lengths > at).sum())), -1)
+        for i in range(index.shape[1]):
             part = order[i][at:at + STEPS]
             index[:len(part), i] = part
-        states, _ = unit.run(before[index], state[:active])
+        yield index
+
+
+def classes_before(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The class before each token; ``END`` before a text's first one."""
+    before = np.concatenate([[END], classes[:-1]]).astype(np.int64)
+    before[starts[:-1]] = END
+    return before
+
+
+def class_scores(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Natural log probability of every token's class; a text is ``classes[starts[i]:starts[i + 1]]``."""
+    result, before = np.zeros(len(classes), np.float32), classes_before(classes, starts)
+    state = np.zeros((LANES, HIDDEN), np.float32)
+    for index in windows(starts, LANES):
+        states, _ = unit.run(before[index], state[:index.shape[1]])
         state = states[-1]
         t, lane = np.nonzero(index >= 0)
         found = index[t, lane]
@@ -139,6 +152,22 @@ def class_scores(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray) -> np
     return result
 
 
+def learn_texts(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray, rate: float) -> int:
+    """Learn every token of all texts once; returns the tokens seen.
+
+    The rate falls with the share of a full window that is left, so the end of one
+    long text weighs no more than its tokens.
+    """
+    seen, before = 0, classes_before(classes, starts)
+    state = np.zeros((TRAINING_LANES, HIDDEN), np.float32)
+    for index in windows(starts, TRAINING_LANES):
+        real = index >= 0
+        state = unit.learn(before[index], np.where(real, classes[index], -1), state[:index.shape[1]],
+                           rate * real.sum() / (STEPS * TRAINING_LANES))
+        seen += int(real.sum())
+    return seen
+
+
 def with_ends(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's words followed by the end token."""
     return np.insert(words, starts[1:], END_WORD), starts + np.arange(len(starts))
@@ -202,11 +231,9 @@ def held_out(ids: pa.Array) -> np.ndarray:
     return np.array([zlib.crc32(str(i).encode()) % 5 == 1 for i in ids.to_pylist()], bool)
 
 
-def _learn_passages(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray, rate: float, turns: int = 1) -> int:
-    """Learn a passage of every text, at a place that changes with the turn; returns the tokens seen."""
-    seen, span = 0, WINDOWS * STEPS
-    before = np.concatenate([[END], classes[:-1]]).astype(np.int64)
-    before[starts[:-1]] = END
+def _learn_passages(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray, rate: float, turns: int) -> None:
+    """Learn a passage of every text, at a place that changes with the turn."""
+    span, before = WINDOWS * STEPS, classes_before(classes, starts)
     for turn in range(turns):
         spare = np.maximum(0, np.diff(starts) - span)
         first = starts[:-1] + (mix(starts[:-1].astype(np.uint64) + np.uint64(turn)) % (spare + 1).astype(np.uint64)).astype(np.int64)
@@ -217,8 +244,6 @@ def _learn_passages(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray, ra
             after, state = np.where(inside, classes[index], -1), np.zeros((index.shape[1], HIDDEN), np.float32)
             for t in range(0, span, STEPS):
                 state = unit.learn(before[index[t:t + STEPS]], after[t:t + STEPS], state, rate)
-            seen += int(inside.sum())
-    return seen
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
@@ -285,7 +310,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
         for _, out, found, starts in _slices(batches, 4000):
             found, starts = _training(found, starts, out)
             if len(found):
-                seen += _learn_passages(own, words.classes_of(words.find(found)), starts, 0.002)
+                seen += learn_texts(own, words.classes_of(words.find(found)), starts, 0.002)
         flat = np.concatenate([own.w[k].ravel() for k in names]).astype(np.float64) * seen
         yield pa.RecordBatch.from_arrays([pa.array([seen], pa.int64()), pa.array([flat.tobytes()], pa.binary())], ["seen", "sums"])
 
