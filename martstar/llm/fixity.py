@@ -21,7 +21,10 @@ ARCHIVE_BYTES = 1 << 28
 
 
 def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """Pages as WARC response records: (archive, offset, record), dealt to archives of about 256 MB by their id."""
+    """Pages as WARC response records: (archive, offset, record), dealt to archives of about 256 MB by their id.
+
+    Every page makes one record, also without an id or with one that other pages share.
+    """
     body = F.coalesce(F.col(body_col), F.lit(""))
     record = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce(F.col(url_col), F.lit("")),
                       F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(id_col).cast("string"), F.lit("")),
@@ -29,10 +32,11 @@ def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     size = pages.agg(F.sum(F.octet_length(body) + 200)).first()[0] or 0
     records = pages.select(F.col(id_col).alias("_id"), record.alias("record")).withColumn(
         "archive", F.format_string("crawl-%06d", F.pmod(F.xxhash64("_id"), F.lit(1 + size // ARCHIVE_BYTES))))
-    sizes = stored(records.select("archive", "_id", F.octet_length("record").alias("size")), "sizes")
-    order = Window.partitionBy("archive").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+    records = stored(records.withColumn("_row", F.monotonically_increasing_id()), "pages")
+    sizes = stored(records.select("archive", "_id", "_row", F.xxhash64("record").alias("_hash"), F.octet_length("record").alias("size")), "sizes")
+    order = Window.partitionBy("archive").orderBy("_id", "_hash", "_row").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(order), F.lit(0)))
-    return records.join(offsets.select("_id", "offset"), "_id").select("archive", "offset", "record")
+    return records.join(offsets.select("_row", "offset"), "_row").select("archive", "offset", "record")
 
 
 def record_hashes(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset",

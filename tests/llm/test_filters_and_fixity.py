@@ -126,3 +126,13 @@ def test_audit_finds_each_damaged_record(spark, monkeypatch):
     found = {(r.offset, r.problem) for r in fixity.audit(records, replica).collect()}
     assert found == {(rows[7][1], "changed"), (rows[300][1], "missing"), (rows[300][1] + 5, "extra"), (rows[-1][1], "missing")}
     assert fixity.audit(records, records).count() == 0 and fixity.audit(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_pages_without_an_own_id_make_one_record_each(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{n}", "made-up body") for n, i in enumerate([None, None, 5, 5, 5, 6])], "page_id long, url string, html string")
+    places = {}
+    for row in fixity.warc_records(pages).collect():
+        places.setdefault(row.archive, []).append((row.offset, len(row.record)))
+    assert sum(map(len, places.values())) == 6
+    for own in map(sorted, places.values()):
+        assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
