@@ -9,11 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.llm import decontamination, exact_dedup, link_trust, near_dedup, packing, pseudonyms, quality, recurrent, repeated_text
+from martstar.llm import (alignment, decontamination, exact_dedup, lexical, link_trust, near_dedup, packing, pseudonyms, quality,
+                          recurrent, repeated_text)
 from martstar.session import workspace
 
 #: Ids of this tokenizer file close a document with ``END_ID``.
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
+#: The two tokenizers whose tokens are aligned.
+BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: A training document is wanted if it is of good quality and not toxic.
 GOOD = "quality = 1 and toxic = 0"
 
@@ -83,3 +86,21 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer cut every document, and how common its token links are."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, BYTE_LEVEL_FILE), encoding="utf-8") as file:
+        byte_level = file.read()
+    with open(os.path.join(tokenizers, PIECE_FILE), "rb") as file:
+        piece_model = file.read()
+    aligned = alignment.align(_table(spark, folder, "documents"), byte_level, piece_model)
+    size = alignment.Tokenizers(byte_level, piece_model).sizes[1]
+    return alignment.link_support(aligned, alignment.linked_pairs(aligned), size).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item, to see what the corpus says about it."""
+    return lexical.rank(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
