@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martstar.llm import (alignment, decontamination, exact_dedup, lexical, link_trust, near_dedup, packing, pseudonyms, quality,
-                          recurrent, repeated_text)
+                          recurrent, repeated_text, toxicity)
 from martstar.session import workspace
 
 #: Ids of this tokenizer file close a document with ``END_ID``.
@@ -104,3 +104,11 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for every benchmark item, to see what the corpus says about it."""
     return lexical.rank(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity; labels of a fifth of the documents are held out."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    scored = toxicity.score(_table(spark, folder, "documents"), _table(spark, folder, "labels").filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         "evidence")
