@@ -31,7 +31,9 @@ from martstar.llm.terms import row_slices
 from martstar.llm.words import text_bytes
 
 #: Distinct stretches of text whose tokens a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Bytes of text aligned at once; a longer document is aligned whole.
+ALIGNED_BYTES = 1 << 20
 #: About this many bytes of a document run in one lane.
 LANE_BYTES = 512
 #: Links of a group beyond this many are counted by distinct ids, not listed.
@@ -263,7 +265,7 @@ def align(docs: DataFrame, byte_level: str, piece_model: bytes, id_col: str = "d
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _tokenizers(byte_level, piece_model)
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, ALIGNED_BYTES):
             yield _align(model, rows, with_groups)
 
     texts = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).cast("string").alias("text"))

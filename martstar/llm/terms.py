@@ -21,14 +21,14 @@ _LOWERED = np.where(_CAPITAL, _CODES + 32, _CODES).astype(np.uint8)
 _HELD = (_CODES >= 128) | _CAPITAL | ((_CODES >= 97) & (_CODES <= 122)) | ((_CODES >= 48) & (_CODES <= 57))
 
 
-def row_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches' rows in slices of about ``SLICE_BYTES`` of text; a longer text gets a slice of its own."""
+def row_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches' rows in slices of about ``size`` bytes of text; a longer text gets a slice of its own."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         ends, row = np.cumsum(sizes, dtype=np.int64), 0
         while row < batch.num_rows:
             done = int(ends[row - 1]) if row else 0
-            to = max(row + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+            to = max(row + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(row, to - row)
             row = to
 

@@ -13,6 +13,7 @@ bound until no further one can hold a nearer example.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +29,9 @@ from martstar.llm.terms import counts_of, row_slices, terms
 EXAMPLES = 16_384
 #: Bytes of a word's beginning that count as a mark; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6, 7)
-#: A term is a mark if toxic examples hold it more often, with a log-likelihood ratio of this or more (p < 0.0002).
-LEAST_RATIO = 14.0
+#: A term is a mark if holding it multiplies the odds that an example is toxic by this or more, with a log-likelihood
+#: ratio that chance reaches about once among all terms tested. Common words of long texts don't get there.
+LEAST_LIFT = 4
 MARKS = 4096
 NEIGHBOURS = 15
 #: Examples in a block of the index.
@@ -134,7 +136,7 @@ def _find_marks(labelled: DataFrame) -> pa.Table:
 
     counts = stored(labelled.mapInArrow(count, "kind int, term binary, toxic long, clean long").groupBy("kind", "term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "marks")
-    total = counts.filter("kind = -1").first()
+    total, tested = counts.filter("kind = -1").first(), counts.count()
     n_toxic, n_clean = (total.toxic, total.clean) if total else (0, 0)
 
     def part(n: Column) -> Column:
@@ -143,8 +145,8 @@ def _find_marks(labelled: DataFrame) -> pa.Table:
     toxic, clean, n = F.col("toxic"), F.col("clean"), n_toxic + n_clean
     ratio = 2 * (part(toxic) + part(clean) + part(n_toxic - toxic) + part(n_clean - clean) + part(F.lit(n))
                  - part(toxic + clean) - part(n - toxic - clean) - part(F.lit(n_toxic)) - part(F.lit(n_clean)))
-    marked = counts.filter("kind >= 0").filter(toxic * n > (toxic + clean) * n_toxic).withColumn("ratio", ratio)
-    return marked.filter(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "kind", "term").limit(MARKS).select("kind", "term").toArrow()
+    marked = counts.filter("kind >= 0").filter(toxic * n_clean >= clean * n_toxic * LEAST_LIFT).withColumn("ratio", ratio)
+    return marked.filter(F.col("ratio") >= 2 * math.log(max(1, tested))).orderBy(F.desc("ratio"), "kind", "term").limit(MARKS).select("kind", "term").toArrow()
 
 
 def _vectors(texts: DataFrame, marks: pa.Table) -> DataFrame:
