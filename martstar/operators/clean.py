@@ -6,7 +6,7 @@ it pipelines into the scan inside a single code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions import status as st
@@ -28,8 +28,11 @@ CLEAN_SALES_COLUMNS = (
 )
 
 
-def clean_sales(staged: DataFrame, on_bad: str = "coerce") -> DataFrame:
-    """Typed sales lines with flags and net line revenue, one per staged line; ``sales_id`` = ``raw_id``."""
+def clean_sales(staged: DataFrame, on_bad: str = "coerce", **carried: Column) -> DataFrame:
+    """Typed sales lines with flags and net line revenue, one per staged line; ``sales_id`` = ``raw_id``.
+
+    ``carried`` adds columns computed from the staged line.
+    """
     cancelled = st.is_cancelled("status")
     amount = to_money("amount", on_bad)
     typed = staged.select(
@@ -44,8 +47,9 @@ def clean_sales(staged: DataFrame, on_bad: str = "coerce") -> DataFrame:
         st.line_revenue(cancelled, amount).alias("line_revenue"),
         st.is_returned("status").alias("is_returned"),
         st.is_successful("status").alias("is_successful"),
+        *[column.alias(name) for name, column in carried.items()],
     )
-    return typed.select(*CLEAN_SALES_COLUMNS)
+    return typed.select(*CLEAN_SALES_COLUMNS, *carried)
 
 
 def coerced_values(staged: DataFrame) -> DataFrame:

@@ -42,6 +42,7 @@ PRODUCT = DimensionSpec("dim_product", "product_key", ("sku",), ("style", "categ
                         fold_null=False)
 LOCATION = DimensionSpec("dim_location", "location_key", ("ship_city", "ship_state", "ship_country"), ())
 CHANNEL = DimensionSpec("dim_channel", "channel_key", ("sales_channel", "fulfilment", "b2b"), ())
+CUSTOMER = DimensionSpec("dim_customer", "customer_key", ("customer",), ())
 
 DIMENSIONS = {"date": DATE, "product": PRODUCT, "location": LOCATION, "channel": CHANNEL}
 
@@ -162,6 +163,13 @@ def _build_folded(clean: DataFrame, spec: DimensionSpec) -> Dimension:
     return _numbered(spec, members, spec.natural_key, spellings)
 
 
+def build_dim_customer(international: DataFrame) -> Dimension:
+    """Every wholesale buyer, surrounding spaces aside; buyers without a name are one member."""
+    rows = international.select("raw_id", F.trim(blank_if_null("customer")).alias("customer"))
+    members, spellings = group_members(rows, "raw_id", CUSTOMER.natural_key, with_spellings=True)
+    return _numbered(CUSTOMER, members, CUSTOMER.natural_key, spellings)
+
+
 def master_attributes(master: DataFrame) -> DataFrame:
     """Design number and stock per SKU member of the staged product master.
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.operators import checks, profile
+from martstar.operators import checks, neighbours, profile, resends, wholesale
 from martstar.operators.clean import coerced_values
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.operators.incremental import merge_block
-from martstar.plans import pipeline, reports
+from martstar.plans import cancellations, pipeline, reports
 from martstar.plans.star import Star
 from martstar.session import source_tag, workspace
 from martstar.sources import staging
@@ -344,6 +344,42 @@ def combined_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.combined_monthly_revenue(_star(spark, folder))
 
 
+def shifted_international_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return wholesale.shifted_rows(staging.stage_international(spark, folder))
+
+
+def build_fact_wholesale(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the wholesale fact with its dimensions, and how many lines have no date or product member."""
+    return pipeline.build_wholesale(pipeline.warehouse_for(spark, folder), _star(spark, folder))
+
+
+# Reasons of cancellation, lines sent again ------------------------------
+
+
+def fulfilment_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.fulfilment_effect(_star(spark, folder))
+
+
+def cancellation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.cancellation_alerts(_star(spark, folder))
+
+
+def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.promotion_performance(_star(spark, folder))
+
+
+def restated_headlines(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.restated_headlines(_star(spark, folder))
+
+
+def late_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.late_orders(_star(spark, folder).clean)
+
+
+def repeated_status_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return resends.repeated_status_lines(staging.stage_sales(spark, folder))
+
+
 # Approximate answers, samples, families ---------------------------------
 
 

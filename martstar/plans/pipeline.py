@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.operators import checks, profile
+from martstar.operators import checks, profile, wholesale
 from martstar.operators.clean import clean_international, clean_sales, coerced_values, is_header_line
-from martstar.operators.dimensions import product_disagreements
+from martstar.operators.dimensions import build_dim_customer, product_disagreements
 from martstar.operators.frames import one_row, stack
 from martstar.operators.incremental import merge_exports
 from martstar.plans.star import Star
@@ -284,6 +284,32 @@ def international_tables(spark: SparkSession, folder: str) -> dict[str, DataFram
     return {"international_clean": clean_international(staged), "international_header_lines": headers}
 
 
+def build_wholesale(wh: Warehouse, star: Star) -> DataFrame:
+    """Replace the wholesale fact, its customer dimension and the shared dimensions it refers to; returns the fact.
+
+    Nothing is replaced if a key has no dimension row or the written fact lost or gained lines. Lines without a
+    date or product member are counted in ``wholesale_gaps``.
+    """
+    lines = wholesale.repaired_lines(star.staged_international)
+    customer = build_dim_customer(lines)
+    dims = [star.dim_date, star.dim_product, customer]
+
+    def validate(written: dict[str, DataFrame]) -> None:
+        fact = written["fact_wholesale"]
+        for dim in dims:
+            lost = fact.filter(F.col(dim.key).isNotNull()).join(written[dim.spec.name], dim.key, "left_anti")
+            if lost.limit(1).count():
+                raise ConstraintViolation(f"wholesale lines refer to missing members of {dim.spec.name}, nothing replaced")
+        counts = fact.count(), fact.filter(F.col("customer_key").isNotNull()).count(), lines.count()
+        if len(set(counts)) > 1:
+            raise ConstraintViolation(f"lines, lines with a customer and exported lines differ, nothing replaced: {counts}")
+
+    fact = wholesale.build_fact_wholesale(lines, *dims)
+    wh.replace({**{dim.spec.name: dim.df for dim in dims}, "fact_wholesale": fact}, validate=validate)
+    wh.replace({"wholesale_gaps": wholesale.gaps(wh.table("fact_wholesale"))})
+    return wh.table("fact_wholesale")
+
+
 def star_tables_from_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return star_tables(Star.from_exports(spark, folder))
 

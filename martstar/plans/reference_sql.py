@@ -350,6 +350,101 @@ SELECT CASE WHEN a_first THEN ca ELSE cb END AS category_a, CASE WHEN a_first TH
        CAST(orders AS BIGINT) AS orders
 FROM ordered"""
 
+# an order line: all text fields but the two statuses
+_LINE = ("order_id, date_text, fulfilment, sales_channel, ship_service_level, style, sku, category, size, asin, qty, currency, "
+         "amount, ship_city, ship_state, ship_postal_code, ship_country, promotion_ids, b2b, fulfilled_by")
+
+FULFILMENT_EFFECT_SQL = f"""
+WITH t AS (
+  SELECT f.fact_id, f.is_cancelled, ch.fulfilment,
+         avg(f.is_cancelled) OVER (PARTITION BY {_k('p.category')}, {_k('l.ship_state')}) AS rate
+  FROM fact f JOIN dim_channel ch USING (channel_key) JOIN dim_product p USING (product_key)
+  JOIN dim_location l USING (location_key)),
+g AS (
+  SELECT first(fulfilment ORDER BY fact_id) AS fulfilment, CAST(count(*) AS BIGINT) AS lines,
+         CAST(sum(is_cancelled) AS BIGINT) AS cancelled_lines, sum(rate) AS expected_cancelled
+  FROM t GROUP BY {_k('fulfilment')})
+SELECT *, cancelled_lines / nullif(expected_cancelled, 0) AS ratio,
+       cancelled_lines / nullif(expected_cancelled, 0) * 100 * (SELECT avg(is_cancelled) FROM fact) AS adjusted_rate_pct
+FROM g"""
+
+CANCELLATION_ALERTS_SQL = f"""
+WITH t AS (
+  SELECT {_k('ch.fulfilment')} AS g, d.full_date, f.fact_id, f.is_cancelled, ch.fulfilment
+  FROM fact f JOIN dim_channel ch USING (channel_key) JOIN dim_date d USING (date_key)),
+names AS (SELECT g, first(fulfilment ORDER BY fact_id) AS fulfilment FROM t GROUP BY g),
+days AS (SELECT g, full_date, CAST(count(*) AS HUGEINT) AS n, CAST(sum(is_cancelled) AS HUGEINT) AS x FROM t GROUP BY g, full_date),
+w AS (
+  SELECT a.g, a.full_date, a.n, a.x, CAST(sum(b.n) AS HUGEINT) AS bn, CAST(sum(b.x) AS HUGEINT) AS bx
+  FROM days a JOIN days b ON a.g = b.g AND b.full_date BETWEEN a.full_date - 28 AND a.full_date - 1
+  GROUP BY a.g, a.full_date, a.n, a.x)
+SELECT fulfilment, full_date, CAST(n AS BIGINT) AS lines, CAST(x AS BIGINT) AS cancelled_lines,
+       100.0::DOUBLE * x / n AS cancellation_rate_pct, 100.0::DOUBLE * bx / bn AS baseline_rate_pct,
+       CAST(x * bn - bx * n AS DOUBLE) / sqrt(CAST(n * bx * (bn - bx) AS DOUBLE)) AS score
+FROM w JOIN names USING (g)
+WHERE n >= 20 AND bx > 0 AND bx < bn AND x * bn > bx * n AND (x * bn - bx * n) * (x * bn - bx * n) > 9 * n * bx * (bn - bx)"""
+
+PROMOTION_PERFORMANCE_SQL = f"""
+WITH t AS (
+  SELECT f.*, list_distinct(list_filter(list_transform(string_split(upper(coalesce(r.promotion_ids, '')), ','),
+                                                       lambda c: trim(c)), lambda c: c <> '')) AS codes
+  FROM fact f JOIN raw_sales r ON r.raw_id = f.fact_id),
+f AS (SELECT unnest(CASE WHEN len(codes) = 0 THEN [''] ELSE codes END) AS promotion_id, order_id, is_cancelled, line_revenue FROM t)
+SELECT promotion_id, {LINES}, {ORDERS}, {CANCELLED} AS cancelled_lines, {_rate(CANCELLED, 'count(*)')} AS cancellation_rate_pct,
+       {_money('f.line_revenue')} AS net_revenue
+FROM f GROUP BY promotion_id"""
+
+RESTATED_HEADLINES_SQL = f"""
+WITH t AS (
+  SELECT f.*, {_k('ch.fulfilment')} AS g, ch.fulfilment,
+         coalesce(r.order_id, '') = '' OR f.fact_id = max(f.fact_id) OVER (
+           PARTITION BY {', '.join('r.' + c for c in _LINE.split(', '))}) AS latest
+  FROM fact f JOIN raw_sales r ON r.raw_id = f.fact_id JOIN dim_channel ch USING (channel_key)),
+names AS (SELECT g, first(fulfilment ORDER BY fact_id) AS fulfilment FROM t GROUP BY g),
+b AS (SELECT 'loaded' AS basis, * FROM t UNION ALL SELECT 'current', * FROM t WHERE latest),
+sums AS (
+  SELECT basis, g, {LINES}, {ORDERS}, {_money('f.line_revenue')} AS net_revenue, {CANCELLED} AS cancelled
+  FROM b f GROUP BY GROUPING SETS ((basis), (basis, g)))
+SELECT basis, fulfilment, lines, orders, net_revenue, CAST(net_revenue AS DOUBLE) / nullif(orders, 0) AS net_aov,
+       100.0::DOUBLE * cancelled / lines AS cancellation_rate_pct
+FROM sums LEFT JOIN names USING (g)"""
+
+LATE_ORDERS_SQL = """
+WITH o AS (
+  SELECT order_id, min(sales_id) AS first_raw_id, first(sale_date ORDER BY sales_id) AS order_date
+  FROM clean WHERE sale_date IS NOT NULL AND order_id <> '' GROUP BY order_id),
+w AS (
+  SELECT *, list_sort(list_concat(
+           list(order_date) OVER (ORDER BY first_raw_id ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING),
+           list(order_date) OVER (ORDER BY first_raw_id ROWS BETWEEN 1 FOLLOWING AND 10 FOLLOWING))) AS near
+  FROM o),
+m AS (SELECT order_id, first_raw_id, order_date, near[(len(near) + 1) // 2] AS neighbour_date FROM w)
+SELECT *, CAST(neighbour_date - order_date AS INTEGER) AS gap_days FROM m WHERE neighbour_date - order_date BETWEEN 3 AND 365"""
+
+REPEATED_STATUS_LINES_SQL = f"""
+WITH t AS (
+  SELECT raw_id, order_id, sku, status, lag(raw_id) OVER w AS previous_raw_id, lag(status) OVER w AS previous_status
+  FROM raw_sales WHERE order_id <> '' WINDOW w AS (PARTITION BY {_LINE} ORDER BY raw_id))
+SELECT raw_id, previous_raw_id, order_id, sku, previous_status, status, raw_id - previous_raw_id AS id_gap
+FROM t WHERE previous_raw_id IS NOT NULL AND {_fk('status')} <> {_fk('previous_status')}"""
+
+_SKU_FORM = "'[^-]+(-[^-]+){2,}'"
+_SHIFTED = (f"coalesce(regexp_full_match(trim(style), {_SKU_FORM}), false) "
+            f"AND NOT coalesce(regexp_full_match(trim(sku), {_SKU_FORM}), false)")
+SHIFTED_INTERNATIONAL_ROWS_SQL = f"""
+SELECT raw_id, style, sku, size, split_part(trim(style), '-', 1) AS repaired_style, trim(style) AS repaired_sku,
+       trim(sku) AS repaired_size
+FROM raw_international_sales WHERE {_SHIFTED}"""
+
+BUILD_FACT_WHOLESALE_SQL = f"""
+WITH i AS (
+  SELECT raw_id, sale_date, CASE WHEN {_SHIFTED} THEN trim(style) ELSE sku END AS sku, pcs, rate, gross_amount,
+         {_k("trim(coalesce(customer, ''))")} AS ck
+  FROM intl),
+customers AS (SELECT ck, CAST(row_number() OVER (ORDER BY min(raw_id)) AS BIGINT) AS customer_key FROM i GROUP BY ck)
+SELECT raw_id AS wholesale_id, date_key, product_key, customer_key, i.sku, pcs, rate, gross_amount
+FROM i JOIN customers USING (ck) LEFT JOIN dim_date d ON d.full_date = i.sale_date LEFT JOIN dim_product p ON p.k = {_k('i.sku')}"""
+
 _STAGED_SALES_COLUMNS = ("raw_id, index_no, order_id, date_text, status, fulfilment, sales_channel, ship_service_level, "
                          "style, sku, category, size, asin, courier_status, qty, currency, amount, ship_city, "
                          "ship_state, ship_postal_code, ship_country, promotion_ids, b2b, fulfilled_by")
@@ -661,6 +756,14 @@ REFERENCE_SQL = {
     "order_summary": ORDER_SUMMARY_SQL,
     "partially_cancelled_orders": PARTIALLY_CANCELLED_ORDERS_SQL,
     "category_pair_co_orders": CATEGORY_PAIR_CO_ORDERS_SQL,
+    "fulfilment_effect": FULFILMENT_EFFECT_SQL,
+    "cancellation_alerts": CANCELLATION_ALERTS_SQL,
+    "promotion_performance": PROMOTION_PERFORMANCE_SQL,
+    "restated_headlines": RESTATED_HEADLINES_SQL,
+    "late_orders": LATE_ORDERS_SQL,
+    "repeated_status_lines": REPEATED_STATUS_LINES_SQL,
+    "shifted_international_rows": SHIFTED_INTERNATIONAL_ROWS_SQL,
+    "build_fact_wholesale": BUILD_FACT_WHOLESALE_SQL,
     "stage_sales_export": STAGE_SALES_EXPORT_SQL,
     "stage_international_export": STAGE_INTERNATIONAL_EXPORT_SQL,
     "stage_product_master": STAGE_PRODUCT_MASTER_SQL,

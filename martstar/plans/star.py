@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martstar.operators import dimensions as dm
 from martstar.operators import facts as fx
@@ -83,6 +83,11 @@ class Star:
         lines = fx.fact_lines(self.clean, [self.dimension(d) for d in dims])
         return fx.with_order_state(lines).withColumnRenamed("sales_id", "fact_id")
 
+    def lines_carrying(self, dims: tuple[str, ...] = ALL_DIMENSIONS, **columns: Column) -> DataFrame:
+        """Fact-bound lines as in ``fact_lines``, with ``columns`` computed from their staged sales lines."""
+        lines = fx.fact_lines(clean_sales(self.staged_sales, **columns), [self.dimension(d) for d in dims])
+        return fx.with_order_state(lines).withColumnRenamed("sales_id", "fact_id")
+
     @cached_property
     def fact(self) -> DataFrame:
         if self._stored_fact is not None:

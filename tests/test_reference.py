@@ -18,6 +18,8 @@ BATCH = sorted(n for n in STATEMENTS if n not in STREAM_FORMS)
 ODD_SUBSET = ["clean_sales", "build_fact_sales", "cancellation_by_fulfilment", "sales_performance",
               "top_cities_per_state", "category_pair_co_orders", "status_distribution", "duplicate_profile",
               "location_spelling_variants", "product_master_conflicts", "international_revenue_by_customer",
+              "fulfilment_effect", "cancellation_alerts", "promotion_performance", "restated_headlines", "late_orders",
+              "repeated_status_lines", "shifted_international_rows", "build_fact_wholesale",
               "product_reference_components", "exact_duplicate_lines", "order_summary", "coerced_values_report"]
 
 
