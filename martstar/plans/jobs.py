@@ -7,10 +7,13 @@ phase jobs also store their tables in the warehouse kept for that folder
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.operators import checks, neighbours, profile, resends, wholesale
+from martstar.operators import checks, dashboard, neighbours, profile, resends, wholesale
 from martstar.operators.clean import coerced_values
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.operators.incremental import merge_block
@@ -441,6 +444,20 @@ def incremental_star_merge(spark: SparkSession, folder: str, cutoff: int | None
     return wh.table("fact_sales")
 
 
+def maintained_dashboard(spark: SparkSession, folder: str, cutoffs: Sequence[int] | None = None) -> DataFrame:
+    """The monthly board from daily aggregates that grow with each block of sales lines.
+
+    ``cutoffs`` are the first ``raw_id`` of every block but the first (default: the median and the 80th percentile).
+    """
+    star = _star(spark, folder)
+    cutoffs = star.staged_sales.approxQuantile("raw_id", [0.5, 0.8], 0.001) if cutoffs is None else cutoffs
+    wh = Warehouse(spark, workspace(spark, "dashboard", source_tag(folder), uuid.uuid4().hex))
+    for low, high in zip([None, *cutoffs], [*cutoffs, None]):
+        block = star.clean if low is None else star.clean.filter(F.col("sales_id") >= int(low))
+        dashboard.merge_block(wh, block if high is None else block.filter(F.col("sales_id") < int(high)), star.staged_products)
+    return dashboard.board(wh)
+
+
 def incremental_refresh(spark: SparkSession, folder: str, cutoffs: dict[str, int] | None = None) -> DataFrame:
     """Load the exports in two blocks, the second one merged into all nine tables; their rows and filled values.
 
