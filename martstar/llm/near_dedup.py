@@ -167,9 +167,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = ["key_a", "key_b", "n_shingles"]
     classes = stored(sketches.filter("n_shingles > 0 and id is not null").groupBy(own).agg(F.min("id").alias("first")),
                      "classes")
+    # a pair meets once, in the first band that both share
+    first_shared = F.array_position(F.zip_with("bands_a", "bands_b", lambda a, b: a == b), True) == F.col("band") + 1
     buckets = (sketches.join(classes.select(*own, F.col("first").alias("id")), [*own, "id"], "left_semi")
                .select("id", "n_shingles", F.posexplode("bands").alias("band", "hash"))
-               .select("id", "n_shingles", F.xxhash64("band", "hash").alias("bucket")))
+               .select("id", "n_shingles", "band", F.xxhash64("band", "hash").alias("bucket")))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     open_rows = stored(buckets.join(shared.select("bucket"), "bucket").withColumn("component", F.col("id")), "buckets")
 
@@ -184,10 +186,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         last = turn > 0 and (total[1] <= PAIRS_PER_ROW * total[0] or total[2] > PROGRESS * before)
         before, turn = total[2], turn + 1
         if last:
-            one, two = (open_rows.join(sketches.select("id", *(F.col("last_bits")[i].alias(f"{side}{i}") for i in range(SLOTS // 32))), "id")
-                        for side in "xy")
-            two = two.withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
-            pairs = one.withColumnRenamed("id", "b").join(two, "bucket").filter("component_a < component").filter(_agree())
+            one, two = (open_rows.join(sketches.select("id", F.col("bands").alias(bands), *(
+                F.col("last_bits")[i].alias(f"{side}{i}") for i in range(SLOTS // 32))), "id") for side, bands in (("x", "bands_b"), ("y", "bands_a")))
+            two = two.drop("band").withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
+            pairs = one.withColumnRenamed("id", "b").join(two, "bucket").filter("component_a < component").filter(_agree()).filter(first_shared)
         else:
             leaders = open_rows.groupBy("bucket").agg(F.min_by(
                 F.struct(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")),

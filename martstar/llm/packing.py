@@ -19,18 +19,19 @@ import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martstar.llm.frames import stored
+from martstar.llm.terms import row_slices, words
 
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 400_000
 #: Shares are rounded to this many parts, which keeps the schedule in 64-bit integers.
 PARTS = 1 << 16
 
@@ -38,48 +39,72 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "`offset` long, source string")
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> tuple[Any, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words met so far, kept by a Python worker from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordIds:
+    """A tokenizer's ids of the words met so far, in flat arrays that a Python worker keeps from task to task."""
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_str(tokenizer)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.starts = pa.array([], pa.binary()), np.empty(0, "<u4"), np.zeros(1, np.int64)
 
-    return Tokenizer.from_str(tokenizer), {}
+    def of(self, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order, and each word's start among them."""
+        distinct = found.dictionary_encode()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.forget()
+        places = pc.index_in(distinct.dictionary, value_set=self.known)
+        new = distinct.dictionary.filter(pc.is_null(places))
+        ids = [e.ids for e in self.model.encode_batch_fast([w.decode() for w in new.to_pylist()], add_special_tokens=False)]
+        places = pc.fill_null(places, -1).to_numpy(zero_copy_only=False).copy()
+        places[places < 0] = np.arange(len(self.known), len(self.known) + len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = np.concatenate([self.ids, np.fromiter((i for own in ids for i in own), "<u4")])
+        self.starts = np.concatenate([self.starts, np.cumsum([len(own) for own in ids], dtype=np.int64) + self.starts[-1]])
+        places = places[distinct.indices.to_numpy()]
+        begin, counts = self.starts[places], self.starts[places + 1] - self.starts[places]
+        starts = np.concatenate([[0], np.cumsum(counts)])
+        return self.ids[np.repeat(begin - starts[:-1], counts) + np.arange(starts[-1])], starts
+
+
+@lru_cache(maxsize=1)
+def _word_ids(tokenizer: str) -> WordIds:
+    return WordIds(tokenizer)
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, source_col: str,
               text_col: str) -> DataFrame:
     """Each document's token ids, with its start among the tokens of its source in the same task.
 
-    The tokenizer never joins text across white space, so each distinct word is
-    encoded once per worker.
+    The tokenizer lower-cases text and never joins it across white space, so each
+    distinct word is encoded once per worker.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = _encoder(tokenizer)
-        end = np.array([end_id], "<u4").tobytes()
+        model = _word_ids(tokenizer)
         part, queued = TaskContext.get().partitionId(), {}
-        for batch in batches:
-            for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-                texts = [(t or b"").split() for t in rows.column(2).cast(pa.binary()).to_pylist()]
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                unseen = list({w for words in texts for w in words if w not in known})
-                for word, got in zip(unseen, model.encode_batch_fast([w.decode() for w in unseen],
-                                                                     add_special_tokens=False)):
-                    known[word] = np.array(got.ids, "<u4").tobytes()
-                ids = [b"".join(map(known.__getitem__, words)) + end for words in texts]
-                starts, sources = [], [s or "" for s in rows.column(1).to_pylist()]
-                for source, own in zip(sources, ids):
-                    starts.append(queued.get(source, 0))
-                    queued[source] = starts[-1] + len(own) // 4
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(sources), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(ids, pa.binary())],
-                    ["doc_id", "source", "part", "start", "ids"])
-
-    columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string"),
-                          F.col(text_col).cast("string"))
+        for rows in row_slices(batches):
+            found, texts = words(rows.column("text"))
+            ids, begin = model.of(found)
+            ends = begin[texts[1:]]  # each document is followed by the end token
+            ids = np.insert(ids, ends, end_id)
+            ends = ends + np.arange(1, len(ends) + 1)
+            starts, sources = [], [s or "" for s in rows.column("source").to_pylist()]
+            for source, size in zip(sources, np.diff(ends, prepend=0).tolist()):
+                starts.append(queued.get(source, 0))
+                queued[source] = starts[-1] + size
+            offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(sources), pa.array(np.full(len(ends), part, np.int32)), pa.array(starts, pa.int64()),
+                 pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(ids))])],
+                ["doc_id", "source", "part", "start", "ids"])
+
+    columns = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
+                          F.col(text_col).cast("string").alias("text"))
     return columns.mapInArrow(encode, "doc_id long, source string, part int, start long, ids binary")
 
 

@@ -1,8 +1,9 @@
-"""Terms of whole text columns as Arrow arrays, found with numpy on the column's buffer.
+"""Terms and words of whole text columns as Arrow arrays, found with numpy on the column's buffer.
 
 A term is a maximal run of ASCII letters, ASCII digits and characters beyond
-ASCII, with A-Z lower-cased. Terms stay in one contiguous buffer, so Arrow can
-look them up without a Python object for each.
+ASCII; a word is one of bytes other than ASCII white space. A-Z is lower-cased.
+They stay in one contiguous buffer, so Arrow can look them up without a Python
+object for each.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from martstar.llm.words import SLICE_BYTES, text_bytes
 _CODES = np.arange(256, dtype=np.uint8)
 _CAPITAL = (_CODES >= 65) & (_CODES <= 90)
 _LOWERED = np.where(_CAPITAL, _CODES + 32, _CODES).astype(np.uint8)
-_HELD = (_CODES >= 128) | _CAPITAL | ((_CODES >= 97) & (_CODES <= 122)) | ((_CODES >= 48) & (_CODES <= 57))
+_TERM = (_CODES >= 128) | _CAPITAL | ((_CODES >= 97) & (_CODES <= 122)) | ((_CODES >= 48) & (_CODES <= 57))
+_WORD = (_CODES != 32) & ((_CODES < 9) | (_CODES > 13))
 
 
 def row_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, text: str = "text") -> Iterator[pa.RecordBatch]:
@@ -33,10 +35,10 @@ def row_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES, text:
             row = to
 
 
-def terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def terms(column: pa.Array, held: np.ndarray = _TERM) -> tuple[pa.Array, np.ndarray]:
     """All terms of all texts, and each text's start among them (one more than texts); null is empty."""
     data, starts = text_bytes(column)
-    held = _HELD[data]
+    held = held[data]
     first = held.copy()
     first[1:] &= ~held[:-1]
     inner = starts[starts < len(data)]
@@ -47,6 +49,11 @@ def terms(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return found, np.searchsorted(begin, starts)
 
 
+def words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, and each text's start among them."""
+    return terms(column, _WORD)
+
+
 def counts_of(found: pa.Array, starts: np.ndarray, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How often each text holds each term of a vocabulary: text, term's place in it and count, in order of text and term."""
     places = pc.index_in(found, value_set=vocabulary)
