@@ -20,23 +20,33 @@ LEAF_BYTES, CHILDREN = 1 << 20, 16
 ARCHIVE_BYTES = 1 << 28
 
 
-def warc_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """Pages as WARC response records: (archive, offset, record), dealt to archives of about 256 MB by their id.
+def archived(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
+    """Pages as WARC response records: (archive, id, record), dealt to archives of about 256 MB by their content.
 
-    Every page makes one record, also without an id or with one that other pages share.
+    Every page makes one record, also without an id or with one that other pages share; a null url or body counts
+    as empty. An empty table gives no rows.
     """
     body = F.coalesce(F.col(body_col), F.lit(""))
     record = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce(F.col(url_col), F.lit("")),
                       F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col(id_col).cast("string"), F.lit("")),
                       F.lit(">\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
     size = pages.agg(F.sum(F.octet_length(body) + 200)).first()[0] or 0
-    records = pages.select(F.col(id_col).alias("_id"), record.alias("record")).withColumn(
-        "archive", F.format_string("crawl-%06d", F.pmod(F.xxhash64("_id"), F.lit(1 + size // ARCHIVE_BYTES))))
-    records = stored(records.withColumn("_row", F.monotonically_increasing_id()), "pages")
-    sizes = stored(records.select("archive", "_id", "_row", F.xxhash64("record").alias("_hash"), F.octet_length("record").alias("size")), "sizes")
-    order = Window.partitionBy("archive").orderBy("_id", "_hash", "_row").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("offset", F.coalesce(F.sum("size").over(order), F.lit(0)))
-    return records.join(offsets.select("_row", "offset"), "_row").select("archive", "offset", "record")
+    records = pages.select(F.col(id_col).alias("id"), record.alias("record"))
+    return records.select(F.format_string("crawl-%06d", F.pmod(F.xxhash64("id", "record"), F.lit(1 + size // ARCHIVE_BYTES))).alias("archive"),
+                          "id", "record")
+
+
+def indexed(records: DataFrame, *copies: str) -> DataFrame:
+    """The place of every record in its archive, in order of id, and its hash: (archive, offset, hash).
+
+    ``copies`` names columns with the same record as other replicas hold it; each adds its hash under its own name.
+    Records are hashed where they are read, so only hashes and sizes are stored, sorted and shuffled.
+    """
+    hashes = [F.sha2(F.col(c).cast("binary"), 256).alias(name) for c, name in [("record", "hash"), *((c, c) for c in copies)]]
+    sizes = stored(records.select("archive", "id", F.monotonically_increasing_id().alias("_row"),
+                                  F.octet_length("record").alias("size"), *hashes), "index")
+    order = Window.partitionBy("archive").orderBy("id", "hash", "_row").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("archive", F.coalesce(F.sum("size").over(order), F.lit(0)).alias("offset"), "hash", *copies)
 
 
 def record_hashes(records: DataFrame, archive_col: str = "archive", offset_col: str = "offset",
@@ -72,13 +82,18 @@ def _differing(one: DataFrame, two: DataFrame, place: str) -> DataFrame:
 
 
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
+    """``audit_index`` for replicas given as records: (archive, offset, record)."""
+    return audit_index(record_hashes(original), record_hashes(replica))
+
+
+def audit_index(original: DataFrame, replica: DataFrame) -> DataFrame:
     """The records in which two replicas differ: archive, offset, ``problem`` and both hashes.
 
-    Both sides are (archive, offset, record). The problem is ``changed``, ``missing`` (from
+    Both sides are (archive, offset, hash), in stored tables. The problem is ``changed``, ``missing`` (from
     the replica) or ``extra``. Records repeated at one offset are compared as a whole.
     Equal replicas, empty ones too, give no rows.
     """
-    sides = [record_hashes(side) for side in (original, replica)]
+    sides = [original, replica]
     highest = max(side.agg(F.max("offset")).first()[0] or 0 for side in sides)
     levels = 1
     while highest // LEAF_BYTES >= CHILDREN ** levels:

@@ -31,7 +31,9 @@ from martstar.llm.frames import stored
 from martstar.llm.terms import row_slices, words
 
 #: Distinct words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Bytes of text tokenised at once. Each time the known words are indexed anew, so this is more than other operators take.
+TOKENISED_BYTES = 4 << 20
 #: Shares are rounded to this many parts, which keeps the schedule in 64-bit integers.
 PARTS = 1 << 16
 
@@ -87,7 +89,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, source_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _word_ids(tokenizer)
         part, queued = TaskContext.get().partitionId(), {}
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, TOKENISED_BYTES):
             found, texts = words(rows.column("text"))
             ids, begin = model.of(found)
             ends = begin[texts[1:]]  # each document is followed by the end token

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
@@ -116,8 +117,9 @@ def test_url_rules_and_trust(spark):
 def test_audit_finds_each_damaged_record(spark, monkeypatch):
     monkeypatch.setattr(fixity, "LEAF_BYTES", 1000)
     pages = spark.createDataFrame([(i, f"http://a/{i}", "made-up body " * (i % 40)) for i in range(400)] + [(400, None, None)], "page_id long, url string, html string")
-    records = fixity.warc_records(pages)
-    rows = sorted((r.archive, r.offset, r.record) for r in records.collect())
+    texts = {hashlib.sha256(r.record.encode()).hexdigest(): r.record for r in fixity.archived(pages).collect()}
+    rows = sorted((r.archive, r.offset, texts[r.hash]) for r in fixity.indexed(fixity.archived(pages)).collect())
+    records = spark.createDataFrame(rows, "archive string, offset long, record string")
     assert [r[1] for r in rows] == [sum(len(x[2]) for x in rows[:i]) for i in range(len(rows))]
     damaged = list(rows)
     damaged[7] = (*rows[7][:2], "deliberately corrupted")
@@ -131,8 +133,9 @@ def test_audit_finds_each_damaged_record(spark, monkeypatch):
 def test_pages_without_an_own_id_make_one_record_each(spark):
     pages = spark.createDataFrame([(i, f"http://a/{n}", "made-up body") for n, i in enumerate([None, None, 5, 5, 5, 6])], "page_id long, url string, html string")
     places = {}
-    for row in fixity.warc_records(pages).collect():
-        places.setdefault(row.archive, []).append((row.offset, len(row.record)))
+    sizes = {hashlib.sha256(r.record.encode()).hexdigest(): len(r.record) for r in fixity.archived(pages).collect()}
+    for row in fixity.indexed(fixity.archived(pages)).collect():
+        places.setdefault(row.archive, []).append((row.offset, sizes[row.hash]))
     assert sum(map(len, places.values())) == 6
     for own in map(sorted, places.values()):
         assert [o for o, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
