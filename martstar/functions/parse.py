@@ -48,6 +48,20 @@ def parse_sale_date(c: Column | str) -> Column:
     return F.when(text.rlike(SALE_DATE_PATTERN), dated)
 
 
+def repair_date(c: Column | str) -> Column:
+    """The date of a text in another layout than the export's own, or NULL.
+
+    Read are year-month-day, month/day/year and month-day-year with four-digit years, and month/day/year with a
+    two-digit year by the rule of ``parse_sale_date``. Surrounding spaces don't matter.
+    """
+    text = F.trim(_col(c))
+    layouts = {r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z": "yyyy-M-d", r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z": "M/d/yyyy",
+               r"\A[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z": "M-d-yyyy"}
+    found = [F.when(text.rlike(pattern), F.try_to_date(text, layout)) for pattern, layout in layouts.items()]
+    short = F.when(text.rlike(r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"), parse_sale_date(F.translate(text, "/", "-")))
+    return F.coalesce(*found, short)
+
+
 def _leading_number(c: Column, pattern: str, target: str, on_bad: str) -> Column:
     lead = F.regexp_extract(c, pattern, 1)
     clean = c.rlike(pattern + r"\z")

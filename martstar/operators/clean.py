@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions import status as st
-from martstar.functions.parse import number_text_kind, parse_sale_date, to_money, to_quantity
+from martstar.functions.parse import number_text_kind, parse_sale_date, repair_date, to_money, to_quantity
 
 # text columns of the staged sales table carried unchanged into the clean table
 CARRIED_SALES_COLUMNS = (
@@ -91,3 +91,12 @@ def clean_international(staged: DataFrame, on_bad: str = "coerce") -> DataFrame:
 def is_header_line():
     """A staged wholesale row that repeats the export's header line; never NULL."""
     return F.coalesce(F.upper(F.trim(F.col("pcs"))) == F.lit("PCS"), F.lit(False))
+
+
+def repaired_dates(sales: DataFrame, international: DataFrame) -> DataFrame:
+    """Lines of both staged sales exports whose date text breaks the date rule, with the date it means, if any."""
+    exports = {"sales": sales, "international": international.filter(~is_header_line())}
+    found = [rows.filter(parse_sale_date("date_text").isNull()).select(
+        F.lit(source).alias("source"), "raw_id", "date_text", repair_date("date_text").alias("repaired_date"))
+        for source, rows in exports.items()]
+    return found[0].unionByName(found[1])

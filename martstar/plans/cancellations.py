@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martstar.functions.text import is_present
 from martstar.operators.facts import sized_broadcast
-from martstar.operators.grouping import by, distinct_orders, money_sum, rate_pct, with_group_ids
+from martstar.operators.grouping import by, distinct_orders, group_ids, money_sum, rate_pct, with_group_ids
 from martstar.operators.resends import line_digest
+from martstar.plans.reports import LIFT_ATTRIBUTES
 from martstar.plans.star import Star
 
 FULFILMENT = by("channel", "fulfilment")
@@ -53,11 +56,27 @@ def fulfilment_effect(star: Star) -> DataFrame:
     return _spelled(compared, star).select("fulfilment", "lines", "cancelled_lines", "expected_cancelled", "ratio", "adjusted_rate_pct")
 
 
+def _clearly_above(rows: DataFrame, base_lines: str, base_cancelled: str, least_lines: int, limit: int) -> DataFrame:
+    """Rows whose cancellation rate exceeds a base rate by more than ``limit`` standard errors, with that ``score``.
+
+    A base rate of 0 or 1 allows no statement. The comparison is made on whole numbers, so a score of exactly
+    ``limit`` never passes.
+    """
+    n, x, base_n, base_x = (F.col(c).cast("decimal(18,0)") for c in ("lines", "cancelled_lines", base_lines, base_cancelled))
+    # score = excess / sqrt(spread), both whole numbers
+    scored = rows.withColumn("_excess", x * base_n - base_x * n).withColumn(
+        "_spread", F.try_multiply(n, base_x * (base_n - base_x))).withColumn(
+        "score", F.col("_excess").cast("double") / F.sqrt(F.nullif(F.col("_spread"), F.lit(0)).cast("double")))
+    # a square beyond 38 digits lies so far from the limit that the rounded score decides
+    exact = F.try_multiply("_excess", "_excess") > F.try_multiply(F.col("_spread"), F.lit(limit * limit).cast("decimal(9,0)"))
+    return scored.filter((F.col("lines") >= least_lines) & (F.col("_excess") > 0) & F.coalesce(exact, F.col("score") > limit)
+                         & F.col("score").isNotNull())
+
+
 def cancellation_alerts(star: Star, days: int = 28, least_lines: int = 20, limit: int = 3) -> DataFrame:
     """Days on which a fulfilment type had clearly more cancellations than in the ``days`` before.
 
-    The score is the day's rate over the earlier rate, in standard errors of a day with as many lines. Whether it
-    exceeds ``limit`` is decided on whole numbers, so a score of exactly ``limit`` never raises an alert.
+    The score is the day's excess over the earlier rate, in standard errors of a day with as many lines.
     """
     date = star.dim_date
     lines = with_group_ids(star.fact_lines(("date", "channel")), {"channel": star.dim_channel}, [FULFILMENT])
@@ -69,15 +88,7 @@ def cancellation_alerts(star: Star, days: int = 28, least_lines: int = 20, limit
     scored = daily.select(
         "*", F.min_by("_channel", "_first").over(group).alias("channel_key"),
         F.sum("lines").over(before).alias("_lines"), F.sum("cancelled_lines").over(before).alias("_cancelled"))
-    n, x, lines_before, cancelled_before = (F.col(c).cast("decimal(18,0)") for c in ("lines", "cancelled_lines", "_lines", "_cancelled"))
-    # score = excess / sqrt(spread), both whole numbers
-    scored = scored.withColumn("_excess", x * lines_before - cancelled_before * n).withColumn(
-        "_spread", F.try_multiply(n, cancelled_before * (lines_before - cancelled_before))).withColumn(
-        "score", F.col("_excess").cast("double") / F.sqrt(F.nullif(F.col("_spread"), F.lit(0)).cast("double")))
-    # a square beyond 38 digits lies so far from the limit that the rounded score decides
-    exact = F.try_multiply("_excess", "_excess") > F.try_multiply(F.col("_spread"), F.lit(limit * limit).cast("decimal(9,0)"))
-    alerts = scored.filter((F.col("lines") >= least_lines) & (F.col("_excess") > 0) & F.coalesce(exact, F.col("score") > limit)
-                           & F.col("score").isNotNull())
+    alerts = _clearly_above(scored, "_lines", "_cancelled", least_lines, limit)
     return _spelled(alerts, star).select(
         "fulfilment", "full_date", "lines", "cancelled_lines", rate_pct("cancelled_lines", "lines").alias("cancellation_rate_pct"),
         rate_pct("_cancelled", "_lines").alias("baseline_rate_pct"), "score")
@@ -125,3 +136,48 @@ def restated_headlines(star: Star) -> DataFrame:
     return rows.select("basis", "fulfilment", "lines", "orders", "net_revenue",
                        F.try_divide(F.col("net_revenue").cast("double"), F.col("orders").cast("double")).alias("net_aov"),
                        rate_pct("cancelled", "lines").alias("cancellation_rate_pct"))
+
+
+def cancellation_hotspots(star: Star, depth: int = 3, least_lines: int = 20, limit: int = 3) -> DataFrame:
+    """Combinations of up to ``depth`` attributes that cancel clearly more than any simpler combination explains.
+
+    A combination fixes the values of some attributes; its simpler ones leave one of them out. Its rate is compared
+    with the highest rate among those. Fact lines are reduced once to cells, one per set of attribute values that
+    occurs; all combinations are sums of cells.
+    """
+    names = [attribute for attribute, _ in LIFT_ATTRIBUTES]
+    lines = star.fact_lines(tuple(dict.fromkeys(dim for _, dim in LIFT_ATTRIBUTES)))
+    for name, where in LIFT_ATTRIBUTES:
+        dim = star.dimension(where)
+        lines = lines.join(sized_broadcast(group_ids(dim, [name], f"g_{name}"), dim.rows), dim.key)
+    keys = {star.dimension(where).key for _, where in LIFT_ATTRIBUTES}
+    cells = lines.groupBy(*(f"g_{name}" for name in names)).agg(
+        _lines(), _cancelled(), F.min("fact_id").alias("_first"), *(F.min_by(key, "fact_id").alias(key) for key in keys)).checkpoint()
+
+    chosen = [F.struct(F.lit(",".join(c)).alias("attributes"), *(
+        (F.col(f"g_{name}") if name in c else F.lit(None).cast("bigint")).alias(f"g_{name}") for name in names))
+        for size in range(depth + 1) for c in combinations(names, size)]
+    groups = [f"g_{name}" for name in names]
+    sums = cells.select(F.inline(F.array(*chosen)), "lines", "cancelled_lines").groupBy("attributes", *groups).agg(
+        F.sum("lines").alias("lines"), F.sum("cancelled_lines").alias("cancelled_lines")).checkpoint()
+
+    # each combination meets its simpler ones by their names and values
+    fixed = F.split("attributes", ",")
+    simpler = F.transform(F.filter(fixed, lambda name: name != ""), lambda out: F.struct(
+        F.array_join(F.array_remove(fixed, out), ",").alias("attributes"),
+        *(F.when(out != name, F.col(f"g_{name}")).alias(f"g_{name}") for name in names)))
+    place = F.xxhash64("attributes", *(F.coalesce(g, F.lit(0)) for g in groups))
+    base = sums.select(place.alias("_simpler"), F.col("lines").alias("_lines"), F.col("cancelled_lines").alias("_cancelled"))
+    asked = sums.select("*", F.explode(simpler).alias("_s")).withColumn(
+        "_simpler", F.xxhash64("_s.attributes", *(F.coalesce(F.col(f"_s.{g}"), F.lit(0)) for g in groups))).drop("_s")
+    highest = F.max_by(F.struct("_lines", "_cancelled"), F.col("_cancelled") / F.col("_lines")).alias("_base")
+    compared = asked.join(base, "_simpler").groupBy("attributes", *groups, "lines", "cancelled_lines").agg(highest).select("*", "_base.*")
+    found = _clearly_above(compared, "_lines", "_cancelled", least_lines, limit)
+
+    for name, where in LIFT_ATTRIBUTES:  # spelled as on the first fact line of the value
+        dim = star.dimension(where)
+        first = cells.groupBy(f"g_{name}").agg(F.min_by(dim.key, "_first").alias(dim.key))
+        shown = first.join(sized_broadcast(dim.df.select(dim.key, name), dim.rows), dim.key).drop(dim.key)
+        found = found.join(shown, f"g_{name}", "left")
+    return found.select("attributes", *names, "lines", "cancelled_lines", rate_pct("cancelled_lines", "lines").alias("cancellation_rate_pct"),
+                        rate_pct("_cancelled", "_lines").alias("simpler_rate_pct"), "score")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martstar.operators import checks, dashboard, neighbours, profile, resends, wholesale
 from martstar.operators.clean import coerced_values
+from martstar.operators.clean import repaired_dates as repaired_dates_of
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.operators.incremental import merge_block
 from martstar.plans import cancellations, pipeline, reports
@@ -300,8 +301,7 @@ def build_dim_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and store the four dimensions and the fact in one commit."""
-    return pipeline.build_table(spark, folder, pipeline.star_tables_from_exports(spark, folder), "fact_sales",
-                                validate=pipeline.unique_keys_written)
+    return pipeline.build_star(pipeline.warehouse_for(spark, folder), _star(spark, folder))
 
 
 def _all_dims(star: Star) -> dict:
@@ -375,6 +375,14 @@ def restated_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations.restated_headlines(_star(spark, folder))
 
 
+def cancellation_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return cancellations.cancellation_hotspots(_star(spark, folder))
+
+
+def repaired_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return repaired_dates_of(staging.stage_sales(spark, folder), staging.stage_international(spark, folder))
+
+
 def late_orders(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.late_orders(_star(spark, folder).clean)
 

@@ -310,8 +310,15 @@ def build_wholesale(wh: Warehouse, star: Star) -> DataFrame:
     return wh.table("fact_wholesale")
 
 
-def star_tables_from_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return star_tables(Star.from_exports(spark, folder))
+def build_star(wh: Warehouse, exports: Star) -> DataFrame:
+    """Clean the exports once, then build, check and store the dimensions and the fact in one commit; returns the fact.
+
+    Dimensions, fact and reports all read the stored clean lines, so the wide text export is scanned once.
+    """
+    wh.replace({"sales_clean": exports.clean})
+    star = Star(exports.staged_sales, exports.staged_products, clean=wh.table("sales_clean"))
+    wh.replace(star_tables(star), validate=unique_keys_written)
+    return wh.table("fact_sales")
 
 
 def staged_width_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -384,6 +384,44 @@ SELECT fulfilment, full_date, CAST(n AS BIGINT) AS lines, CAST(x AS BIGINT) AS c
 FROM w JOIN names USING (g)
 WHERE n >= 20 AND bx > 0 AND bx < bn AND x * bn > bx * n AND (x * bn - bx * n) * (x * bn - bx * n) > 9 * n * bx * (bn - bx)"""
 
+_HOTSPOT_ATTRIBUTES = {"fulfilment": "ch", "sales_channel": "ch", "b2b": "ch", "category": "p", "size": "p", "ship_state": "l"}
+_KEYS = ", ".join(f"k_{a}" for a in _HOTSPOT_ATTRIBUTES)
+# k_ columns hold '=' and the match key of a fixed value, '=' alone for NULL, and '' where the attribute isn't fixed
+CANCELLATION_HOTSPOTS_SQL = f"""
+WITH t AS (
+  SELECT f.fact_id, f.is_cancelled, {", ".join(f"{d}.{a}" for a, d in _HOTSPOT_ATTRIBUTES.items())},
+         {", ".join(f"concat('=', {_k(f'{d}.{a}')}) AS k_{a}" for a, d in _HOTSPOT_ATTRIBUTES.items())}
+  FROM fact f JOIN dim_channel ch USING (channel_key) JOIN dim_product p USING (product_key) JOIN dim_location l USING (location_key)),
+masks AS (SELECT range AS m FROM range(64) WHERE bit_count(range) <= 3),
+combos AS (
+  SELECT m, {", ".join(f"CASE WHEN m & {1 << i} > 0 THEN k_{a} ELSE '' END AS k_{a}" for i, a in enumerate(_HOTSPOT_ATTRIBUTES))},
+         CAST(count(*) AS HUGEINT) AS n, CAST(sum(is_cancelled) AS HUGEINT) AS x
+  FROM t, masks GROUP BY ALL),
+tops AS (
+  SELECT a.*, first(b.n ORDER BY b.x / b.n DESC) AS bn, first(b.x ORDER BY b.x / b.n DESC) AS bx
+  FROM combos a JOIN combos b ON a.m & b.m = b.m AND bit_count(a.m) = bit_count(b.m) + 1
+   AND {" AND ".join(f"b.k_{a} = CASE WHEN b.m & {1 << i} > 0 THEN a.k_{a} ELSE '' END" for i, a in enumerate(_HOTSPOT_ATTRIBUTES))}
+  GROUP BY ALL)
+SELECT concat_ws(',', {", ".join(f"CASE WHEN m & {1 << i} > 0 THEN '{a}' END" for i, a in enumerate(_HOTSPOT_ATTRIBUTES))}) AS attributes,
+       {", ".join(f"(SELECT first({a} ORDER BY fact_id) FROM t WHERE t.k_{a} = tops.k_{a}) AS {a}" for a in _HOTSPOT_ATTRIBUTES)},
+       CAST(n AS BIGINT) AS lines, CAST(x AS BIGINT) AS cancelled_lines, 100.0::DOUBLE * x / n AS cancellation_rate_pct,
+       100.0::DOUBLE * bx / bn AS simpler_rate_pct, CAST(x * bn - bx * n AS DOUBLE) / sqrt(CAST(n * bx * (bn - bx) AS DOUBLE)) AS score
+FROM tops WHERE n >= 20 AND bx > 0 AND bx < bn AND x * bn > bx * n
+  AND (x * bn - bx * n) * (x * bn - bx * n) > 9 * n * bx * (bn - bx)"""
+
+_REPAIRED = """coalesce(
+  CASE WHEN regexp_full_match(trim(date_text), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN try_strptime(trim(date_text), '%Y-%m-%d') END,
+  CASE WHEN regexp_full_match(trim(date_text), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(trim(date_text), '%m/%d/%Y') END,
+  CASE WHEN regexp_full_match(trim(date_text), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN try_strptime(trim(date_text), '%m-%d-%Y') END,
+  CASE WHEN regexp_full_match(trim(date_text), '[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}') THEN try_strptime(
+    regexp_replace(trim(date_text), '/([0-9]{2})$', CASE WHEN right(trim(date_text), 2) >= '70' THEN '/19\\1' ELSE '/20\\1' END), '%m/%d/%Y') END)"""
+REPAIRED_DATES_SQL = f"""
+SELECT 'sales' AS source, raw_id, date_text, CAST({_REPAIRED} AS DATE) AS repaired_date
+FROM raw_sales JOIN (SELECT sales_id AS raw_id FROM clean WHERE sale_date IS NULL) USING (raw_id)
+UNION ALL
+SELECT 'international', raw_id, date_text, CAST({_REPAIRED} AS DATE)
+FROM raw_international_sales JOIN (SELECT raw_id FROM intl WHERE sale_date IS NULL) USING (raw_id)"""
+
 PROMOTION_PERFORMANCE_SQL = f"""
 WITH t AS (
   SELECT f.*, list_distinct(list_filter(list_transform(string_split(upper(coalesce(r.promotion_ids, '')), ','),
@@ -764,6 +802,8 @@ REFERENCE_SQL = {
     "repeated_status_lines": REPEATED_STATUS_LINES_SQL,
     "shifted_international_rows": SHIFTED_INTERNATIONAL_ROWS_SQL,
     "build_fact_wholesale": BUILD_FACT_WHOLESALE_SQL,
+    "cancellation_hotspots": CANCELLATION_HOTSPOTS_SQL,
+    "repaired_dates": REPAIRED_DATES_SQL,
     "stage_sales_export": STAGE_SALES_EXPORT_SQL,
     "stage_international_export": STAGE_INTERNATIONAL_EXPORT_SQL,
     "stage_product_master": STAGE_PRODUCT_MASTER_SQL,
