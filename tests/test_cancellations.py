@@ -10,6 +10,7 @@ import pytest
 
 from fixture_rows import CONSTANTS, staged_master
 from martstar.operators import neighbours, resends, wholesale
+from martstar.operators.clean import repaired_dates
 from martstar.plans import cancellations, pipeline
 from martstar.plans.star import Star
 from martstar.sources.layouts import INTERNATIONAL, SALES
@@ -102,6 +103,16 @@ def test_headlines_with_each_line_at_its_latest_status(spark):
                    ("loaded", "Platform"): (1, 1, Decimal(10)), ("current", "Platform"): (1, 1, Decimal(10))}
 
 
+def test_dates_in_other_layouts_are_recovered(spark):
+    texts = {" 2023-06-30 ": dt.date(2023, 6, 30), "6/30/23": dt.date(2023, 6, 30), "06/30/2023": dt.date(2023, 6, 30), "1/1/70": dt.date(1970, 1, 1),
+             "06-30-2023": dt.date(2023, 6, 30), "2/29/23": None, "13-45-2023": None, "2023-06-30x": None, "soon": None, "": None, None: None,
+             "6/30/1969": dt.date(1969, 6, 30), "2023/06/30": None, "06-30-23": "kept"}
+    sales_rows = sales(spark, [{"date_text": t} for t in texts])
+    empty = spark.createDataFrame([], INTERNATIONAL.staged_schema())
+    got = {r.date_text: r.repaired_date for r in repaired_dates(sales_rows, empty).collect()}
+    assert got == {t: d for t, d in texts.items() if d != "kept"}
+
+
 def test_wholesale_lines_keep_their_money_and_find_their_members(spark, scratch):
     #       date, customer, sku, style, size, pcs, rate, gross
     rows = [("01-01-24", "Firm ", "k1-r-m", "K1", "M", "1", "5", "5.00"), ("01-01-24", "FIRM", "M", " K1-R-M ", "1", "1", "5", "7.00"),
