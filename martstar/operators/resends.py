@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martstar.functions.text import blank_if_null, folded_match_key, is_present
 from martstar.operators.neighbours import BLOCK_ROWS, block_window, in_blocks
+from martstar.session import shared_folder
 from martstar.sources.layouts import SALES
 
 STATUS_COLUMNS = ("status", "courier_status")
@@ -30,10 +31,13 @@ def line_digest() -> Column:
 def repeated_status_lines(staged: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Reports of an order line whose status differs from the line's report before it.
 
-    Lines with one status only, such as verbatim repeats, are left out by an aggregation first, however many
-    they are. The few others are sorted by line and id in overlapping blocks.
+    Digests are computed once and kept with the few columns needed. Lines with one status only, such as verbatim
+    repeats, are left out by an aggregation, however many they are; the others are sorted by line and id in
+    overlapping blocks.
     """
-    lines = staged.filter(is_present("order_id")).select("raw_id", "order_id", "sku", "status", line_digest().alias("_line"))
+    shared_folder(staged.sparkSession)
+    lines = staged.filter(is_present("order_id")).select(
+        "raw_id", "order_id", "sku", "status", line_digest().alias("_line")).checkpoint(eager=True)
     status = F.xxhash64(blank_if_null("status"))
     changing = lines.groupBy("_line").agg(F.min(status).alias("_low"), F.max(status).alias("_high")).filter("_low < _high")
     placed = in_blocks(lines.join(changing.select("_line"), "_line", "left_semi"), ["_line", "raw_id"], 1, block_rows)
