@@ -89,6 +89,16 @@ def to_money(c: Column | str, on_bad: str = "coerce") -> Column:
     return _leading_number(_col(c), DECIMAL_PREFIX, MONEY_TYPE, on_bad)
 
 
+#: A whole amount with an optional rupee sign, its digits plain or grouped by commas in thousands or lakhs.
+WRITTEN_AMOUNT = r"\A₹?(?:[0-9]+|[0-9]{1,3}(?:,[0-9]{2,3})*,[0-9]{3})(?:\.[0-9]+)?\z"
+
+
+def plain_amount(c: Column | str) -> Column:
+    """An amount text without rupee sign and grouping commas, if it is a whole amount written with them; else the text."""
+    c = _col(c)
+    return F.when(c.rlike(WRITTEN_AMOUNT), F.translate(c, "₹,", "")).otherwise(c)
+
+
 def number_text_kind(c: Column | str, integer: bool) -> Column:
     """How a number text relates to the cleaning rule.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions import status as st
-from martstar.functions.parse import number_text_kind, parse_sale_date, repair_date, to_money, to_quantity
+from martstar.functions.parse import number_text_kind, parse_sale_date, plain_amount, repair_date, to_money, to_quantity
 
 # text columns of the staged sales table carried unchanged into the clean table
 CARRIED_SALES_COLUMNS = (
@@ -52,6 +52,29 @@ def clean_sales(staged: DataFrame, on_bad: str = "coerce", **carried: Column) ->
     return typed.select(*CLEAN_SALES_COLUMNS, *carried)
 
 
+def trimmed(staged: DataFrame) -> DataFrame:
+    """Staged rows without spaces around their texts."""
+    return staged.select(*[F.trim(name).alias(name) if kind == "string" else F.col(name) for name, kind in staged.dtypes])
+
+
+def repaired_sales(staged: DataFrame) -> DataFrame:
+    """Clean lines as in ``clean_sales``, from texts without surrounding spaces, dates in other layouts and whole amounts."""
+    texts = trimmed(staged).withColumn("amount", plain_amount("amount"))
+    lines = clean_sales(texts, _repaired=repair_date("date_text"))
+    return lines.withColumn("sale_date", F.coalesce("sale_date", "_repaired")).drop("_repaired")
+
+
+def repaired_values(staged: DataFrame) -> DataFrame:
+    """Every date and amount that ``repaired_sales`` reads differently, with its former text and its value now."""
+    date, amount = repair_date("date_text"), to_money(plain_amount(F.trim("amount")))
+    changed = F.array(
+        F.when(parse_sale_date("date_text").isNull() & date.isNotNull(), F.struct(
+            F.lit("sale_date").alias("column_name"), F.col("date_text").alias("former_text"), date.cast("string").alias("value"))),
+        F.when(~to_money("amount").eqNullSafe(amount), F.struct(
+            F.lit("amount").alias("column_name"), F.col("amount").alias("former_text"), amount.cast("string").alias("value"))))
+    return staged.select(F.col("raw_id").alias("sales_id"), F.inline(F.filter(changed, lambda value: value.isNotNull())))
+
+
 def coerced_values(staged: DataFrame) -> DataFrame:
     """Quantity and amount texts the number rule had to repair, counted by kind.
 

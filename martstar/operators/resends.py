@@ -28,6 +28,12 @@ def line_digest() -> Column:
     return F.unhex(F.md5(F.concat(*written)))
 
 
+def order_line() -> Column:
+    """What tells order lines apart: ``line_digest``, or the staged line's own id if it has no order."""
+    alone = F.encode(F.concat(F.lit("without an order "), F.col("raw_id").cast("string")), "UTF-8")
+    return F.when(is_present("order_id"), line_digest()).otherwise(alone)
+
+
 def repeated_status_lines(staged: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Reports of an order line whose status differs from the line's report before it.
 

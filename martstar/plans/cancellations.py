@@ -7,10 +7,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martstar.functions.text import is_present
 from martstar.operators.facts import sized_broadcast
 from martstar.operators.grouping import by, distinct_orders, group_ids, money_sum, rate_pct, with_group_ids
-from martstar.operators.resends import line_digest
+from martstar.operators.resends import order_line
 from martstar.plans.reports import LIFT_ATTRIBUTES
 from martstar.plans.star import Star
 
@@ -119,8 +118,7 @@ def restated_headlines(star: Star) -> DataFrame:
     ``basis`` is 'loaded' or 'current'; a NULL fulfilment holds the total. Lines are first reduced to one row per
     order line, which carries the sums of all its reports and the values of the latest; both bases follow from it.
     """
-    alone = F.encode(F.concat(F.lit("without an order "), F.col("raw_id").cast("string")), "UTF-8")
-    lines = star.lines_carrying(("channel",), _line=F.when(is_present("order_id"), line_digest()).otherwise(alone))
+    lines = star.lines_carrying(("channel",), _line=order_line())
     tagged = with_group_ids(lines, {"channel": star.dim_channel}, [FULFILMENT])
     order_lines = tagged.groupBy("_line", "order_id", "channel_key", FULFILMENT.gid).agg(
         _lines(), _cancelled(), F.sum("line_revenue").alias("_revenue"), F.min("fact_id").alias("_first"),

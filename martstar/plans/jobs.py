@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.operators import checks, dashboard, neighbours, profile, resends, wholesale
+from martstar.operators import checks, dashboard, landings, neighbours, profile, resends, wholesale
 from martstar.operators.clean import coerced_values
 from martstar.operators.clean import repaired_dates as repaired_dates_of
 from martstar.operators.dimensions import product_disagreements as product_disagreements_of
 from martstar.operators.incremental import merge_block
-from martstar.plans import cancellations, pipeline, reports
+from martstar.plans import cancellations, pipeline, reports, revisions
 from martstar.plans.star import Star
 from martstar.session import source_tag, workspace
 from martstar.sources import staging
@@ -130,6 +130,11 @@ def category_pair_co_orders(spark: SparkSession, folder: str) -> DataFrame:
     return reports.category_pair_co_orders(_star(spark, folder))
 
 
+def _landings(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed sales files: landing_id, first_raw_id, last_raw_id and landed_at."""
+    return spark.read.parquet(f"{folder}/sales_landings.parquet")
+
+
 # Staging ----------------------------------------------------------------
 
 
@@ -304,6 +309,11 @@ def build_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.build_star(pipeline.warehouse_for(spark, folder), _star(spark, folder))
 
 
+def repaired_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store a star from repaired sales lines beside the other one; returns its fact."""
+    return pipeline.build_repaired_star(pipeline.warehouse_for(spark, folder), _star(spark, folder))
+
+
 def _all_dims(star: Star) -> dict:
     return {n: star.dimension(n) for n in ("date", "product", "location", "channel")}
 
@@ -375,6 +385,10 @@ def restated_headlines(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations.restated_headlines(_star(spark, folder))
 
 
+def sales_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    return revisions.sales_as_reported(_star(spark, folder), _landings(spark, folder))
+
+
 def cancellation_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return cancellations.cancellation_hotspots(_star(spark, folder))
 
@@ -478,6 +492,17 @@ def incremental_refresh(spark: SparkSession, folder: str, cutoffs: dict[str, int
     return pipeline.filled_values(wh)
 
 
+def withdraw_landing(spark: SparkSession, folder: str, landing_id: int | None = None) -> DataFrame:
+    """Load the warehouse, then take one landed file out of it (default: the one that arrived first); the members left."""
+    files = _landings(spark, folder)
+    if landing_id is not None:
+        files = files.filter(F.col("landing_id") == landing_id)
+    file = files.orderBy(F.asc_nulls_last("landed_at"), "landing_id").first()
+    wh = Warehouse(spark, workspace(spark, "withdrawal", source_tag(folder)))
+    pipeline.load_all(wh, pipeline.staged_exports(spark, folder))
+    return landings.withdraw_lines(wh, *((file.first_raw_id, file.last_raw_id) if file else (None, None)))
+
+
 def warehouse_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Set up the warehouse's tables, load them, and return its data dictionary."""
     pipeline.set_up(pipeline.warehouse_for(spark, folder))

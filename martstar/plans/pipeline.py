@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martstar.operators import checks, profile, wholesale
-from martstar.operators.clean import clean_international, clean_sales, coerced_values, is_header_line
-from martstar.operators.dimensions import build_dim_customer, product_disagreements
+from martstar.operators.clean import (clean_international, clean_sales, coerced_values, is_header_line, repaired_sales,
+                                      repaired_values, trimmed)
+from martstar.operators.dimensions import DIMENSIONS, Dimension, build_dim_customer, product_disagreements
 from martstar.operators.frames import one_row, stack
 from martstar.operators.incremental import merge_exports
 from martstar.plans.star import Star
@@ -227,11 +228,16 @@ def warehouse_row_counts(wh: Warehouse) -> DataFrame:
     ])
 
 
-def load_blocks(wh: Warehouse, staged: dict[str, DataFrame], cutoffs: dict[str, int]) -> None:
-    """Load the staged rows below each export's ``raw_id`` cutoff as a full refresh, then merge the others."""
-    wh.replace({name: rows.filter(F.col("raw_id") < cutoffs[name]) for name, rows in staged.items()})
+def load_all(wh: Warehouse, staged: dict[str, DataFrame]) -> None:
+    """Load staged rows as a full refresh."""
+    wh.replace(staged)
     transform(wh)
     load(wh)
+
+
+def load_blocks(wh: Warehouse, staged: dict[str, DataFrame], cutoffs: dict[str, int]) -> None:
+    """Load the staged rows below each export's ``raw_id`` cutoff as a full refresh, then merge the others."""
+    load_all(wh, {name: rows.filter(F.col("raw_id") < cutoffs[name]) for name, rows in staged.items()})
     merge_exports(wh, {name: rows.filter(F.col("raw_id") >= cutoffs[name]) for name, rows in staged.items()})
     wh.register()
 
@@ -321,6 +327,28 @@ def build_star(wh: Warehouse, exports: Star) -> DataFrame:
     return wh.table("fact_sales")
 
 
+def build_repaired_star(wh: Warehouse, exports: Star) -> DataFrame:
+    """Store a second star, built from repaired lines, in tables led by ``repaired_``; returns its fact.
+
+    ``repaired_values`` lists every date and amount that was repaired, ``repaired_rejected_lines`` the lines that
+    still don't enter the fact. The star must keep its keys, or nothing is replaced.
+    """
+    mark = "repaired_"
+    wh.replace({f"{mark}sales_clean": repaired_sales(exports.staged_sales), f"{mark}values": repaired_values(exports.staged_sales)})
+    star = Star(exports.staged_sales, trimmed(exports.staged_products), clean=wh.table(f"{mark}sales_clean"))
+
+    def validate(written: dict[str, DataFrame]) -> None:
+        tables = {name.removeprefix(mark): rows for name, rows in written.items()}
+        unique_keys_written(tables)
+        dims = [Dimension(spec, tables[spec.name], tables[spec.name].count()) for spec in DIMENSIONS.values()]
+        found = checks.foreign_key_violations(tables["fact_sales"], dims).limit(20).collect()
+        if found:
+            raise ConstraintViolation(f"repaired fact lines refer to missing members, nothing replaced: {found}")
+
+    wh.replace({mark + name: rows for name, rows in star_tables(star).items()}, validate=validate)
+    return wh.table(f"{mark}fact_sales")
+
+
 def staged_width_violations(spark: SparkSession, folder: str) -> DataFrame:
     return stack([
         checks.width_violations(staging.stage_export(spark, folder, layout), layout)

@@ -22,13 +22,14 @@ def _fk(c: str) -> str:
     return _k(f"coalesce({c}, '')")
 
 
-# clean sales lines, dimensions and fact, shared by all statements below
-STAR_CTES = f"""
+def star_ctes(sales: str = "raw_sales", master: str = "raw_product_master", other_date: str = "NULL") -> str:
+    """Clean sales lines, dimensions and fact; ``other_date`` is the date of lines whose date text breaks the rule."""
+    return f"""
 s AS (
   SELECT raw_id, index_no, order_id, date_text, status, fulfilment, sales_channel, ship_service_level, style, sku,
          category, size, asin, courier_status, qty, currency, amount, ship_city, ship_state, ship_postal_code,
          ship_country, promotion_ids, b2b, fulfilled_by
-  FROM raw_sales),
+  FROM {sales}),
 c0 AS (
   SELECT s.*, trim(date_text) AS _dt,
          regexp_extract(qty, '^ *([+-]?[0-9]+)', 1) AS _q,
@@ -37,12 +38,12 @@ c0 AS (
   FROM s),
 c1 AS (
   SELECT c0.*,
-    CASE WHEN regexp_full_match(_dt, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}') THEN
+    coalesce(CASE WHEN regexp_full_match(_dt, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}') THEN
       try_cast(printf('%04d-%02d-%02d',
         CAST(split_part(_dt, '-', 3) AS INTEGER)
           + CASE WHEN CAST(split_part(_dt, '-', 3) AS INTEGER) >= 70 THEN 1900 ELSE 2000 END,
         CAST(split_part(_dt, '-', 1) AS INTEGER), CAST(split_part(_dt, '-', 2) AS INTEGER)) AS DATE)
-    END AS sale_date,
+    END, CAST({other_date} AS DATE)) AS sale_date,
     CASE WHEN qty IS NULL THEN NULL WHEN _q = '' THEN 0 ELSE try_cast(_q AS INTEGER) END AS qty_n,
     CASE WHEN amount IS NULL THEN NULL WHEN _a = '' THEN CAST(0 AS DECIMAL(12,2))
          ELSE try_cast(_a AS DECIMAL(12,2)) END AS amount_n,
@@ -70,7 +71,7 @@ prod_m AS (
   FROM clean WHERE sku IS NOT NULL AND sku <> '' GROUP BY 1),
 master_m AS (
   SELECT {_k('sku')} AS k, first(design_no ORDER BY raw_id) AS design_no, first(stock ORDER BY raw_id) AS stock
-  FROM raw_product_master WHERE sku IS NOT NULL GROUP BY 1),
+  FROM {master} WHERE sku IS NOT NULL GROUP BY 1),
 dim_product AS (
   SELECT CAST(row_number() OVER (ORDER BY p.first_id) AS BIGINT) AS product_key, p.sku, p.style, p.category, p.size,
          m.design_no, m.stock, p.k
@@ -132,6 +133,9 @@ intl AS (
 """
 
 
+STAR_CTES = star_ctes()
+
+
 def _rate(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} = 0 THEN NULL ELSE 100.0::DOUBLE * ({part}) / ({whole}) END"
 
@@ -447,6 +451,48 @@ SELECT basis, fulfilment, lines, orders, net_revenue, CAST(net_revenue AS DOUBLE
        100.0::DOUBLE * cancelled / lines AS cancellation_rate_pct
 FROM sums LEFT JOIN names USING (g)"""
 
+SALES_AS_REPORTED_SQL = f"""
+WITH names AS (SELECT raw_id, min(raw_id) OVER (PARTITION BY {_LINE}) AS line FROM raw_sales),
+t AS (
+  SELECT f.*, d.year_num, d.month_num, CASE WHEN f.order_id <> '' THEN names.line ELSE f.fact_id END AS line,
+         (SELECT min(landed_at) FROM sales_landings WHERE f.fact_id BETWEEN first_raw_id AND last_raw_id) AS arrival
+  FROM fact f JOIN names ON names.raw_id = f.fact_id JOIN dim_date d USING (date_key)),
+months AS (SELECT DISTINCT CAST(date_trunc('month', arrival) AS DATE) AS report_month FROM t WHERE arrival IS NOT NULL),
+known AS (
+  SELECT * FROM months JOIN t ON arrival IS NULL OR arrival < report_month + INTERVAL 1 MONTH
+  QUALIFY fact_id = max(fact_id) OVER (PARTITION BY report_month, line)),
+sums AS (
+  SELECT report_month, year_num, month_num, {LINES}, {ORDERS}, {_money('f.line_revenue')} AS net_revenue,
+         {_rate(CANCELLED, 'count(*)')} AS cancellation_rate_pct
+  FROM known f GROUP BY ALL)
+SELECT *, CAST(net_revenue - lag(net_revenue) OVER (PARTITION BY year_num, month_num ORDER BY report_month) AS DECIMAL(22,2)) AS net_revision
+FROM sums"""
+
+_MEMBERS_LEFT = "min(sales_id) AS first_sales_id, CAST(count(*) FILTER (WHERE in_fact) AS BIGINT) AS fact_lines FROM rest"
+WITHDRAW_LANDING_SQL = f"""
+WITH file AS (SELECT * FROM sales_landings ORDER BY landed_at NULLS LAST, landing_id LIMIT 1),
+rest AS (
+  SELECT *, sale_date IS NOT NULL AND coalesce(sku, '') <> '' AS in_fact FROM clean
+  WHERE NOT EXISTS (SELECT 1 FROM file WHERE sales_id BETWEEN first_raw_id AND last_raw_id))
+SELECT 'dim_date' AS table_name, date_key AS member_key, {_MEMBERS_LEFT} JOIN dim_date ON sale_date = full_date GROUP BY ALL
+UNION ALL
+SELECT 'dim_product', product_key, {_MEMBERS_LEFT} JOIN dim_product p ON {_k('rest.sku')} = p.k GROUP BY ALL
+UNION ALL
+SELECT 'dim_location', location_key, {_MEMBERS_LEFT} JOIN dim_location l
+  ON {_fk('rest.ship_city')} = l.k1 AND {_fk('rest.ship_state')} = l.k2 AND {_fk('rest.ship_country')} = l.k3 GROUP BY ALL
+UNION ALL
+SELECT 'dim_channel', channel_key, {_MEMBERS_LEFT} JOIN dim_channel c
+  ON {_fk('rest.sales_channel')} = c.k1 AND {_fk('rest.fulfilment')} = c.k2 AND {_fk('rest.b2b')} = c.k3 GROUP BY ALL"""
+
+_AMOUNT_FORM = "'₹?([0-9]+|[0-9]{1,3}(,[0-9]{2,3})*,[0-9]{3})(\\.[0-9]+)?'"
+#: A complete statement, as its star differs from the shared one.
+REPAIRED_STAR_SQL = "WITH " + star_ctes(
+    sales=f"""(SELECT * REPLACE (CASE WHEN regexp_full_match(amount, {_AMOUNT_FORM}) THEN replace(replace(amount, '₹', ''), ',', '')
+                                      ELSE amount END AS amount)
+               FROM (SELECT raw_id, index_no, trim(COLUMNS(* EXCLUDE (raw_id, index_no))) FROM raw_sales))""",
+    master="(SELECT raw_id, row_no, trim(COLUMNS(* EXCLUDE (raw_id, row_no))) FROM raw_product_master)",
+    other_date=_REPAIRED) + " SELECT * FROM fact"
+
 LATE_ORDERS_SQL = """
 WITH o AS (
   SELECT order_id, min(sales_id) AS first_raw_id, first(sale_date ORDER BY sales_id) AS order_date
@@ -798,6 +844,8 @@ REFERENCE_SQL = {
     "cancellation_alerts": CANCELLATION_ALERTS_SQL,
     "promotion_performance": PROMOTION_PERFORMANCE_SQL,
     "restated_headlines": RESTATED_HEADLINES_SQL,
+    "sales_as_reported": SALES_AS_REPORTED_SQL,
+    "withdraw_landing": WITHDRAW_LANDING_SQL,
     "late_orders": LATE_ORDERS_SQL,
     "repeated_status_lines": REPEATED_STATUS_LINES_SQL,
     "shifted_international_rows": SHIFTED_INTERNATIONAL_ROWS_SQL,
@@ -853,4 +901,4 @@ REFERENCE_SQL = {
 
 def reference_statements() -> dict[str, str]:
     """Every reference statement, complete and ready for DuckDB."""
-    return {name: with_star(sql) for name, sql in REFERENCE_SQL.items()}
+    return {name: with_star(sql) for name, sql in REFERENCE_SQL.items()} | {"repaired_star": REPAIRED_STAR_SQL}

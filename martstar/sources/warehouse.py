@@ -1,15 +1,13 @@
-"""The warehouse: named tables stored as Parquet under one shared root.
-
-Replacing a table never overwrites or deletes files. Each write goes to a new
-version folder, and the new versions become current only when a commit record
-naming them is appended to the root's commit log. A commit may name several
-tables, so a phase replaces all of its tables at once: a job stopped halfway
-leaves every table at its previous version, never half-written, and rerunning
-it is safe. Readers take, for each table, the version named by the latest
-commit. Old versions stay on disk until the operator removes them.
-
-Current tables can also be registered in the session catalog, as views over
-all their parts in a database of the warehouse's own, for SQL users.
+"""The warehouse: catalog tables whose rows come in loads.
+
+Every write adds a load, a partition of the table ``<name>_loads``. The small
+table ``loads`` says which loads count: a commit appends one file to it, which
+adds new loads and drops old ones, for any number of tables at once. A job
+stopped halfway has therefore changed nothing, and rerunning it is safe. One
+job at a time may write to a warehouse.
+
+Users read the view ``<name>``, which always shows the loads that count.
+Dropped loads stay on disk until the operator removes their partitions.
 """
 
 from __future__ import annotations
@@ -18,19 +16,14 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martstar.session import source_tag
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("mode", T.StringType()),
-])
+LOADS = "table_name string, load_id string, row_count bigint, dropped boolean"
+#: Loads that were added and not dropped since.
+CURRENT_LOADS = "SELECT table_name, load_id, max(row_count) AS row_count FROM {loads} GROUP BY table_name, load_id HAVING NOT bool_or(dropped)"
 
 
 class Warehouse:
@@ -39,109 +32,109 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database or f"martstar_{source_tag(self.root)}"
-        self._last_commit = 0
-        self._known: dict[str, tuple[list[str], int]] | None = None
-
-    @property
-    def commit_log(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return None
-            raise
-
-    def current(self) -> dict[str, tuple[list[str], int]]:
-        """Current parts of every table: name -> (paths, row count).
-
-        A table is the part written by its latest replace plus every part
-        appended after it. The log holds one small row per table write. The
-        log is read once per object and then kept up to date by its own
-        writes; use a new object to see commits made elsewhere since.
+        self._known: dict[str, dict[str, int]] | None = None
+        self._opened: set[str] = set()
+
+    def create_namespace(self) -> None:
+        """Create the catalog database and its table of loads where they are missing."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.loads ({LOADS}) USING parquet LOCATION '{self.root}/_loads'")
+
+    def current(self) -> dict[str, dict[str, int]]:
+        """The loads of every table with their rows.
+
+        They are read once per object and after that only by its own commits; use a new object to see other
+        jobs' commits.
         """
         if self._known is None:
-            self._known = self._read_log()
-        return {name: (list(paths), rows) for name, (paths, rows) in self._known.items()}
-
-    def _read_log(self) -> dict[str, tuple[list[str], int]]:
-        commits = self._commits()
-        if commits is None:
-            return {}
-        commits = commits.withColumn("mode", F.coalesce(F.col("mode"), F.lit("replace")))
-        base = commits.filter(F.col("mode") == "replace").groupBy("table_name").agg(
-            F.max("commit_id").alias("_base"))
-        live = commits.join(base, "table_name").filter(F.col("commit_id") >= F.col("_base"))
-        parts = live.groupBy("table_name").agg(
-            F.array_sort(F.collect_list(F.struct("commit_id", "path"))).alias("parts"),
-            F.sum("row_count").alias("rows"),
-        ).collect()
-        self._last_commit = max((int(p["commit_id"][:20]) for r in parts for p in r["parts"]), default=0)
-        return {r["table_name"]: ([p["path"] for p in r["parts"]], int(r["rows"])) for r in parts}
+            self.create_namespace()
+            self.spark.catalog.refreshTable(f"{self.database}.loads")
+            self._known = {}
+            for table, load, rows in self.spark.sql(CURRENT_LOADS.format(loads=f"{self.database}.loads")).collect():
+                self._known.setdefault(table, {})[load] = rows
+        return self._known
 
     def exists(self, name: str) -> bool:
         return name in self.current()
 
+    def row_count(self, name: str) -> int:
+        return sum(self.current()[name].values())
+
+    def _loads_of(self, name: str) -> DataFrame:
+        """All loads of a table; a catalog that doesn't outlive its session learns of them from the files."""
+        table = f"{self.database}.{name}_loads"
+        if name not in self._opened:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.root}/{name}'")
+            listed = {r.partition for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+            if not listed.issuperset(f"load_id={load}" for load in self.current().get(name, ())):
+                self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+            self._opened.add(name)
+        return self.spark.table(table)
+
     def table(self, name: str) -> DataFrame:
-        versions = self.current()
-        if name not in versions:
+        """The table as it is now; later commits don't change what this DataFrame reads."""
+        if not self.exists(name):
             raise KeyError(f"table {name} has not been written to {self.root}")
-        return self.spark.read.parquet(*versions[name][0])
-
-    def row_count(self, name: str) -> int:
-        return int(self.current()[name][1])
+        return self._loads_of(name).filter(F.col("load_id").isin(*self.current()[name])).drop("load_id")
+
+    def _write(self, name: str, rows: DataFrame, load: str) -> DataFrame:
+        table = f"{self.database}.{name}_loads"
+        if self.exists(name):
+            self._loads_of(name)
+        else:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id string) USING parquet "
+                           f"PARTITIONED BY (load_id) LOCATION '{self.root}/{name}'")
+        # a stream's batch has a session of its own, which shares the catalog
+        rows.sparkSession.sql(f"INSERT INTO {table} PARTITION (load_id = '{load}') BY NAME SELECT * FROM {{rows}}", rows=rows)
+        return self.spark.table(table).filter(F.col("load_id") == load).drop("load_id")
 
     def commit(self, replaced: Mapping[str, DataFrame], appended: Mapping[str, DataFrame],
-               validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
-        """Replace some tables and add rows to others, all in one commit; returns rows written per table.
+               validate: Callable[[dict[str, DataFrame]], None] | None = None,
+               deleted: Mapping[str, Column] | None = None) -> dict[str, int]:
+        """Replace some tables, add rows to others and delete rows from others, all at once; returns rows written per table.
 
+        ``deleted`` holds a condition per table; only loads with rows that fulfil it are written anew, without them.
         ``validate`` receives what was written before it becomes current and may raise to abandon it.
         """
+        self._known = None
         known = self.current()
-        # later than every commit in the log, also if the clock was set back
-        commit_id = f"{max(time.time_ns(), self._last_commit + 1):020d}-{uuid.uuid4().hex[:12]}"
-        written: dict[str, tuple[str, int, str]] = {}
-        for mode, tables in (("replace", replaced), ("append", appended)):
-            for name, df in tables.items():
-                path = f"{self.root}/{name}/v-{commit_id}"
-                df.write.mode("errorifexists").parquet(path)
-                # the row count of a finished version comes from its Parquet footers
-                rows = self.spark.read.parquet(path).count()
-                written[name] = (path, rows, mode if name in known else "replace")
+        load = f"load-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        dropped = {name: list(known.get(name, ())) for name in replaced}
+        tables = {**replaced, **appended}
+        for name, gone in (deleted or {}).items():
+            rows = self._loads_of(name).filter(F.col("load_id").isin(*known[name]))
+            dropped[name] = [r.load_id for r in rows.filter(gone).select("load_id").distinct().collect()]
+            if dropped[name]:
+                kept = rows.filter(F.col("load_id").isin(*dropped[name])).filter(~F.coalesce(gone, F.lit(False)))
+                tables[name] = kept.drop("load_id")
+        written = {name: self._write(name, rows, load) for name, rows in tables.items()}
+        counts = {name: rows.count() for name, rows in written.items()}  # from the files' footers
         if validate is not None:
-            validate({name: self.spark.read.parquet(path) for name, (path, _, _) in written.items()})
-        record = self.spark.createDataFrame(
-            [(commit_id, name, path, rows, mode) for name, (path, rows, mode) in written.items()], COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").json(self.commit_log)
-        for name, (path, rows, mode) in written.items():
-            paths, before = known[name] if mode == "append" else ([], 0)
-            known[name] = (paths + [path], before + rows)
-        self._known, self._last_commit = known, int(commit_id[:20])
-        return {name: rows for name, (_, rows, _) in written.items()}
+            validate(written)
+        changes = [(name, load, rows, False) for name, rows in counts.items()]
+        changes += [(name, old, 0, True) for name, loads in dropped.items() for old in loads]
+        if changes:
+            self.spark.createDataFrame(changes, LOADS).coalesce(1).write.insertInto(f"{self.database}.loads")
+        for name, loads in dropped.items():
+            known[name] = {old: rows for old, rows in known.get(name, {}).items() if old not in loads}
+        for name, rows in counts.items():
+            known.setdefault(name, {})[load] = rows
+        return counts
 
     def replace(self, tables: Mapping[str, DataFrame],
                 validate: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
-        """Write new versions of ``tables`` and make them current together; returns rows written.
-
-        ``validate`` receives the written versions before they become current
-        and may raise to abandon them.
-        """
+        """Give ``tables`` new contents, all at once; returns rows written."""
         return self.commit(tables, {}, validate)
 
     def append(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Add rows to tables in one commit; a table that isn't there yet begins with them."""
         return self.commit({}, tables)
 
-    def create_namespace(self) -> None:
-        """Create the catalog database if missing, located below the warehouse root."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
-
     def register(self) -> None:
-        """Create the database if missing and point its views at all current parts of every table."""
-        self.create_namespace()
-        for name, (paths, _) in self.current().items():
-            parts = " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {parts}")
+        """Create the views by which users read the tables, where they are missing."""
+        current = CURRENT_LOADS.format(loads=f"{self.database}.loads")
+        for name in self.current():
+            columns = ", ".join(f"`{c}`" for c in self._loads_of(name).columns if c != "load_id")
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.database}.{name} AS SELECT {columns} FROM {self.database}.{name}_loads "
+                           f"WHERE load_id IN (SELECT load_id FROM ({current}) WHERE table_name = '{name}')")

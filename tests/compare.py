@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("raw_sales", "raw_international_sales", "raw_product_master")
+TABLES = ("raw_sales", "raw_international_sales", "raw_product_master", "sales_landings")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

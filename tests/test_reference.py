@@ -19,7 +19,7 @@ ODD_SUBSET = ["clean_sales", "build_fact_sales", "cancellation_by_fulfilment", "
               "top_cities_per_state", "category_pair_co_orders", "status_distribution", "duplicate_profile",
               "location_spelling_variants", "product_master_conflicts", "international_revenue_by_customer",
               "fulfilment_effect", "cancellation_alerts", "promotion_performance", "restated_headlines", "late_orders",
-              "cancellation_hotspots", "repaired_dates",
+              "cancellation_hotspots", "repaired_dates", "repaired_star", "sales_as_reported", "withdraw_landing",
               "repeated_status_lines", "shifted_international_rows", "build_fact_wholesale",
               "product_reference_components", "exact_duplicate_lines", "order_summary", "coerced_values_report"]
 
