@@ -38,7 +38,7 @@ class Warehouse:
     def create_namespace(self) -> None:
         """Create the catalog database and its table of loads where they are missing."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.loads ({LOADS}) USING parquet LOCATION '{self.root}/_loads'")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.database}.loads ({LOADS}) USING parquet LOCATION '{self.root}/tables/loads'")
 
     def current(self) -> dict[str, dict[str, int]]:
         """The loads of every table with their rows.
@@ -64,7 +64,7 @@ class Warehouse:
         """All loads of a table; a catalog that doesn't outlive its session learns of them from the files."""
         table = f"{self.database}.{name}_loads"
         if name not in self._opened:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.root}/{name}'")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{self.root}/tables/{name}'")
             listed = {r.partition for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
             if not listed.issuperset(f"load_id={load}" for load in self.current().get(name, ())):
                 self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
@@ -84,7 +84,7 @@ class Warehouse:
         else:
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, load_id string) USING parquet "
-                           f"PARTITIONED BY (load_id) LOCATION '{self.root}/{name}'")
+                           f"PARTITIONED BY (load_id) LOCATION '{self.root}/tables/{name}'")
         # a stream's batch has a session of its own, which shares the catalog
         rows.sparkSession.sql(f"INSERT INTO {table} PARTITION (load_id = '{load}') BY NAME SELECT * FROM {{rows}}", rows=rows)
         return self.spark.table(table).filter(F.col("load_id") == load).drop("load_id")
