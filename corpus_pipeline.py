@@ -1,10 +1,15 @@
-"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack."""
+"""From raw documents to packed training sequences: filter, deduplicate, decontaminate, pack.
+
+Null texts count as empty. Of rows that repeat an id and a text, one is left after exact deduplication. Tables
+without rows pass through all stages and give no sequences.
+"""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martstar.llm import decontamination, exact_dedup, jobs, near_dedup, packing, quality
@@ -12,34 +17,47 @@ from martstar.llm.frames import stored
 from martstar.session import workspace
 
 
-def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """``docs`` without the documents of which ``judged`` (doc_id, kept) keeps no row."""
-    dropped = judged.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _id() -> Column:
+    """A document's id, or a negative number made from its text if it has none."""
+    return F.coalesce("doc_id", -1 - F.shiftrightunsigned(F.xxhash64("text"), 2))
+
+
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the documents of which ``judge``'s result (doc_id, kept) keeps no row.
+
+    Documents without an id are judged like all others, by an id made from their text.
+    """
+    judged = judge(docs.withColumn("doc_id", _id())).groupBy(F.col("doc_id").alias("_dropped")).agg(F.max("kept").alias("_kept"))
+    return docs.join(judged.filter("not _kept"), _id() == F.col("_dropped"), "left_anti").select(docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier and their source's record speak against."""
+    """Drop documents that the quality classifier and their source's record speak against; without labels, none."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = quality.fit_classifier(docs, labels, "doc_id", "text", jobs.GOOD)
-    return _without(docs, quality.score(docs, model, F.col("source"), F.col("lang")))
+    return _kept(docs, lambda known: quality.score(known, model, F.col("source"), F.col("lang")))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the newest of equal documents."""
+    """Keep the newest of equal documents, and one row of each."""
     index = exact_dedup.open_index(spark, workspace(spark, "llm", f"digest-index-{uuid.uuid4().hex}"))
-    return _without(docs, exact_dedup.deduplicate(docs, index))
+    kept = _kept(docs, lambda known: exact_dedup.deduplicate(known, index))
+    # few rows repeat an id, so only those are compared with their texts
+    repeated = kept.groupBy(_id().alias("_repeated")).count().filter("count > 1")
+    same = _id() == F.col("_repeated")
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs))
+    return _kept(docs, near_dedup.near_duplicates)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.select("doc_id", F.lit(False).alias("kept")))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _kept(docs, lambda known: decontamination.find_passages(known, items).select("doc_id", F.lit(False).alias("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -28,17 +28,21 @@ SITE_WEIGHT = 0.25
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, good: str,
-                   rows: int = TRAINING_ROWS) -> PipelineModel:
-    """A logistic regression on the words of a text; ``good`` is the label, an SQL condition on ``labels``."""
+                   rows: int = TRAINING_ROWS) -> PipelineModel | None:
+    """A logistic regression on the words of a text; ``good`` is the label, an SQL condition on ``labels``.
+
+    Without labelled documents there is no model.
+    """
     known = labels.select(F.col(id_col), F.expr(good).cast("double").alias("good")).dropna().dropDuplicates([id_col])
     share = min(1.0, rows / max(1, known.count()))
     chosen = known.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) < int(share * (1 << 20)))
     train = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text")).join(chosen, id_col)
-    return Pipeline(stages=[
+    train = stored(train, "labelled")
+    return None if train.isEmpty() else Pipeline(stages=[
         RegexTokenizer(inputCol="_text", outputCol="_words", gaps=False, pattern=r"\p{L}+|[^\p{L}\s]+"),
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="good", regParam=0.002, maxIter=40),
-    ]).fit(stored(train, "labelled"))
+    ]).fit(train)
 
 
 def _shrunk(groups: DataFrame, keys: list[str], prior: Column) -> DataFrame:
@@ -57,18 +61,18 @@ def _log_odds(rate: Column) -> Column:
     return F.log(rate / (1 - rate))
 
 
-def score(docs: DataFrame, model: PipelineModel, host: Column, path: Column, id_col: str = "doc_id",
+def score(docs: DataFrame, model: PipelineModel | None, host: Column, path: Column, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
     """Every row's id, ``text_score``, ``site_score`` and ``quality``, all probabilities of being good, and ``kept``.
 
     Null and empty texts are scored by the classifier's intercept and their site. A
     null host or path is a site of its own. Repeated rows count as often as they
-    occur; an empty table gives no rows.
+    occur; an empty table gives no rows. Without a model every text scores 0.5 and is kept.
     """
     texts = docs.select(F.col(id_col), host.cast("string").alias("host"), path.cast("string").alias("path"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    own = vector_to_array("probability")[1]
-    scored = stored(model.transform(texts).select(
+    own = vector_to_array("probability")[1] if model else F.lit(0.5)
+    scored = stored((model.transform(texts) if model else texts).select(
         id_col, "host", "path", F.least(F.greatest(own, F.lit(1e-6)), F.lit(1 - 1e-6)).alias("text_score")), "scores")
     paths = stored(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_score").alias("total")), "paths")
     overall = paths.agg(F.sum("total") / F.sum("n")).first()[0] or 0.5
