@@ -35,12 +35,27 @@ PHONES = (rf"(?:(?:\+|\b00)1{_NEXT}{{10}}|(?!(?:\+|00)1){COUNTRY_CODE}{_NEXT}{{5
           rf"|\([0-9]{{2,5}}\){_NEXT}{{5,9}}|(?<![0-9][.,:/-])\b(?:0[1-9]{_NEXT}{{7,10}}"
           r"|[2-9][0-9]{2}[ .-][0-9]{3}[ .-][0-9]{4}))(?![0-9])")
 
-#: What is looked for, by kind. Card numbers, IBANs, dates and addresses are also validated.
+YEAR, MONTHS = "[12][0-9]{3}", "January February March April May June July August September October November December".split()
+MONTH, SHORT_MONTH = f"(?:{'|'.join(MONTHS)})", f"(?:{'|'.join(m[:3] for m in MONTHS)})"
+#: Notations of dates. With slashes the month comes first, unless that number is above 12.
+DATES = {
+    "yyyy-MM-dd": f"{YEAR}-[01][0-9]-[0-3][0-9]", "yyyy/MM/dd": f"{YEAR}/[01][0-9]/[0-3][0-9]",
+    "dd.MM.yyyy": rf"[0-3][0-9]\.[01][0-9]\.{YEAR}", "d.M.yyyy": rf"[0-3]?[0-9]\.[01]?[0-9]\.{YEAR}",
+    "MM/dd/yyyy": f"(?:0[1-9]|1[0-2])/[0-3][0-9]/{YEAR}", "dd/MM/yyyy": f"(?:1[3-9]|[23][0-9])/[01][0-9]/{YEAR}",
+    "M/d/yyyy": f"(?:0?[1-9]|1[0-2])/[0-3]?[0-9]/{YEAR}", "d/M/yyyy": f"(?:1[3-9]|[23][0-9])/[1-9]/{YEAR}",
+    "d MMMM yyyy": f"[0-3]?[0-9] {MONTH} {YEAR}", "d MMM yyyy": f"[0-3]?[0-9] {SHORT_MONTH} {YEAR}",
+    "MMMM d, yyyy": f"{MONTH} [0-3]?[0-9], {YEAR}", "MMM d, yyyy": f"{SHORT_MONTH} [0-3]?[0-9], {YEAR}",
+}
+#: What stands before a secret, as in ``password=``, ``token: `` or ``"api_key": "``.
+SECRET = r"(?<=[=:][ \"]{0,2})(?<=\b(?i:password|passwd|token|secret|api[_-]?key)\"?[ ]?[=:][ \"]{0,2})"
+
+#: What is looked for, by kind. Card numbers, IBANs, dates and IPv4 addresses are also validated.
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "key": r"\b(?:AKIA[0-9A-Z]{16}|[0-9a-f]{32,64})\b|(?<=password=)[^\s\"',;]+",
-    "date": r"\b(?:[12][0-9]{3}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.[12][0-9]{3}"
-            r"|[01][0-9]/[0-3][0-9]/[12][0-9]{3})\b",
+    "email": r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}.'_%+-]*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.[A-Za-z]{2,}",
+    "key": rf"\b(?:AKIA[0-9A-Z]{{16}}|[0-9a-f]{{32,64}})\b|{SECRET}[^\s\"',;]+",
+    "date": rf"\b(?:{'|'.join(DATES.values())})(?:\b|(?=T[0-9]))",
+    "insurance": r"(?<![0-9]-)\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b(?!-[0-9])",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "iban": r"\b(?:" + "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
                                 for length, names in IBAN_LENGTHS.items()) + r")\b",
     "address": r"\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b",
@@ -52,9 +67,10 @@ CARD_DIGITS = r"[0-9](?:[ -]?[0-9]){12,18}\b"
 #: Cards are written unbroken, in fours, or as 4, 6 and 4 or 5 digits. No card starts with 19 or 20, but years do.
 CARD_LAYOUTS = (r"^(?:[0-9]{13,19}|(?!19|20)[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})\b",
                 r"^(?!19|20)[0-9]{4}(?:[ -][0-9]{4}){3}[ -][0-9]{1,3}\b")
-DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")
-#: Dates are permuted among the 270 x 271 days from this one on, which end in May 2100.
-FIRST_DAY, DAY_SIZES = "1900-01-01", (270, 271)
+#: Dates are permuted among the 184 x 397 days from 1700 to 1899, or among the 270 x 271 days after, which end in May 2100.
+FIRST_DAY, OLD_SIZES, DAY_SIZES = "1900-01-01", (184, 397), (270, 271)
+#: United States social security numbers: areas 001 to 899 without 666, groups from 01 and serial numbers from 0001.
+INSURANCE_SIZES = (898, 99, 9999)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -88,15 +104,17 @@ def feistel(symbols: Column, sizes: Column, key: str) -> Column:
 
 
 def _characters(text: Column, key: str) -> Column:
-    """Permute digits, small letters and capitals A-Z, each among its kind; other characters stay."""
+    """Permute digits, letters A-Z and letters À-Ö, each among its kind and case; other characters stay."""
 
     def first(c: Column) -> Column:
-        return F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).when(c.rlike("[A-Z]"), 65)
+        return (F.when(c.rlike("[0-9]"), 48).when(c.rlike("[a-z]"), 97).when(c.rlike("[A-Z]"), 65)
+                .when(c.rlike("[à-ö]"), 224).when(c.rlike("[À-Ö]"), 192))
 
-    letters = F.when(text.rlike("^[0-9a-f]{32,64}$"), 6).otherwise(26)  # a hexadecimal digest stays one
+    # a hexadecimal digest or address stays one
+    letters = F.when(text.rlike("^(?:[0-9a-f]{32,64}|[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]+)$"), 6).otherwise(26)
 
     def size(c: Column) -> Column:
-        return F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Za-z]"), letters).otherwise(1).cast("long")
+        return F.when(c.rlike("[0-9]"), 10).when(c.rlike("[A-Za-z]"), letters).when(c.rlike("[À-Öà-ö]"), 23).otherwise(1).cast("long")
 
     chars = F.split(text, "")
     symbols = F.transform(chars, lambda c: F.coalesce(F.ascii(c) - first(c), F.lit(0)).cast("long"))
@@ -163,17 +181,32 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o < 256), F.array_join(moved.cast("array<string>"), "."))
 
 
+def _sizes(*sizes: int) -> Column:
+    return F.array(*[F.lit(s).cast("long") for s in sizes])
+
+
+def _insurance(value: Column, key: str) -> Column:
+    area, group, serial = (F.get(F.split(value, "-"), F.lit(i)).cast("long") for i in range(3))
+    moved = feistel(F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1), _sizes(*INSURANCE_SIZES), key)
+    return _let(moved, lambda m: F.format_string(
+        "%03d-%02d-%04d", m[0] + F.when(m[0] >= 665, 2).otherwise(1), m[1] + 1, m[2] + 1))
+
+
 def _date(value: Column, key: str) -> Column:
-    """A real date within the permuted days becomes another one in the same notation."""
-    start, (rows, columns) = F.lit(FIRST_DAY).cast("date"), DAY_SIZES
-    found = []
-    for form in DATE_FORMATS:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), start).cast("long")
-        symbols = F.array(F.floor(day / columns), day % columns)
-        moved = _let(feistel(symbols, F.array(*[F.lit(s).cast("long") for s in DAY_SIZES]), key),
-                     lambda m: F.date_format(F.date_add(start, (m[0] * columns + m[1]).cast("int")), form))
-        found.append(F.when(day.between(0, rows * columns - 1), moved))
-    return F.coalesce(*found)
+    """A real date within the permuted days becomes another one in the same notation, the same for all notations."""
+    form = F.coalesce(*[F.when(value.rlike(f"^{pattern}$"), F.lit(form)) for form, pattern in DATES.items()])
+    start, old_days = F.lit(FIRST_DAY).cast("date"), OLD_SIZES[0] * OLD_SIZES[1]
+    day = F.datediff(F.try_to_timestamp(value, form).cast("date"), start).cast("long")
+
+    def moved(day: Column) -> Column:
+        old = day < 0
+        place, sizes = F.when(old, day + old_days).otherwise(day), F.when(old, _sizes(*OLD_SIZES)).otherwise(_sizes(*DAY_SIZES))
+        symbols = F.array(F.floor(place / sizes[1]), place % sizes[1])
+        return _let(feistel(symbols, sizes, key), lambda m: F.date_add(
+            start, (m[0] * sizes[1] + m[1] - F.when(old, old_days).otherwise(0)).cast("int")))
+
+    return _let(day, lambda d: F.when(d.between(-old_days, DAY_SIZES[0] * DAY_SIZES[1] - 1),
+                                      F.call_function("date_format", moved(d), form)))
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -189,6 +222,7 @@ def pseudonym(value: Column, key: str) -> Column:
                      _characters(F.substr(host, F.lit(1), F.length(host) - F.length(ending)), f"{key}:host"), ending)
     phone = F.concat(country, _characters(F.substr(value, F.length(country) + 1, F.length(value)), f"{key}:phone"))
     return F.coalesce(F.when(kind("email"), email).when(kind("date"), _date(value, f"{key}:date"))
+                      .when(kind("insurance"), _insurance(value, f"{key}:insurance")).when(kind("ipv6"), _characters(value, f"{key}:ipv6"))
                       .when(kind("iban"), _iban(value, f"{key}:iban")).when(kind("address"), _address(value, f"{key}:address"))
                       .when(value.rlike(f"^{CARD_DIGITS}$") & _valid(_digits(value)), _card(value, f"{key}:card"))
                       .when(kind("phone"), phone).otherwise(_characters(value, f"{key}:key")), value)
@@ -205,7 +239,7 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     cards = F.when(F.col("_text").rlike(CARD_DIGITS), F.array_join(_card_numbers(F.col("_text")), "|"))
     found = found.withColumn("_cards", F.when(cards != "", cards).otherwise("(?!)"))  # (?!) matches nothing
     anything = F.replace(F.lit("|".join(PATTERNS.values())), F.lit("{cards}"), F.col("_cards"))
-    found = found.withColumn("_values", F.when(F.col("_text").rlike("[0-9@=]"),
+    found = found.withColumn("_values", F.when(F.col("_text").rlike("[0-9@=:]"),
                                                F.regexp_extract_all("_text", anything, F.lit(0))))
     gaps = F.split("_text", anything, -1)
     replaced = _let(gaps, lambda g: F.concat(g[0], F.array_join(F.transform(F.col("_values"), lambda v, i: F.concat(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import ipaddress
 import re
 
 from pyspark.sql import functions as F
@@ -71,6 +73,26 @@ def test_phone_numbers_and_ibans_in_usual_forms(spark):
     assert "030 1234567" not in got[-1] and "4111 1111" not in got[-1] and luhn(got[-1][12:].replace(" ", ""))
 
 
+def test_dates_secrets_and_addresses_in_usual_forms(spark):
+    """All values are made up. One date in several notations stays one date."""
+    dates = {"%Y-%m-%d": "1985-03-04", "%Y/%m/%d": "1985/03/04", "%d.%m.%Y": "04.03.1985", "%m/%d/%Y": "3/4/1985", "%d %B %Y": "4 March 1985",
+             "%B %d, %Y": "March 4, 1985", "%d %b %Y": "4 Mar 1985", "%Y-%m-%dT10:00:00": "1985-03-04T10:00:00"}
+    others = ["123-45-6789", "1899-12-31", "28/02/1985", "2001:db8::8a2e:370:7334", "fe80:0:0:0:1:2:3:4", "o'neil@example.com", "jörg@example.com"]
+    secrets = ["password: hunter2", "Token: Xy12ab", "password=a1b2c3", '"api_key": "zz99yy"']
+    untouched = ["171-9198151-1101146", "10:30:00", "12 of 1985", "std::cout", "tokens in 3/4 of 123-45-67890", "000-12-3456", "31/02/1985", "5 men", "ratio: 3"]
+    texts = [f"See {v}, now" for v in [*dates.values(), *others, *secrets, *untouched]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text[4:-5] for r in sorted(pseudonyms.pseudonymise(docs, "key").collect())]
+    days = {dt.datetime.strptime(text, form).date() for text, form in zip(got, dates)}
+    assert len(days) == 1 and days != {dt.date(1985, 3, 4)}
+    moved = dict(zip(others + secrets, got[len(dates):]))
+    assert re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", moved[others[0]]) and re.fullmatch(r"1[78]\d\d-\d\d-\d\d", moved[others[1]])
+    assert all(new != old for old, new in moved.items()) and all(ipaddress.ip_address(moved[a]) for a in others[3:5])
+    assert re.fullmatch(r"[a-z]'[a-z]{4}@[a-z]{7}\.com", moved[others[5]]) and re.fullmatch(r"[a-z][à-ö][a-z]{2}@[a-z]{7}\.com", moved[others[6]])
+    assert all(moved[s].startswith(s[:9 if "word" in s else 5]) for s in secrets)
+    assert got[-len(untouched):] == untouched
+
+
 def test_feistel_is_a_permutation(spark):
     sizes = F.array(*[F.lit(s).cast("long") for s in (7, 10, 11)])
     symbols = F.array(F.floor(F.col("id") / 110), F.floor(F.col("id") / 11) % 10, F.col("id") % 11)
