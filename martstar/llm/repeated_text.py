@@ -30,10 +30,11 @@ SAMPLE = 64
 WINDOW = LENGTH - SAMPLE + 1
 #: Strings whose sample lies up to this many bytes further on share a core.
 CELL = 113
-#: Bytes of text that are searched for samples, or transformed, at once.
-BLOCK_BYTES, TRANSFORM_BYTES = 1 << 18, 4 << 20
-#: Different segments around one core that one task takes; beyond it they are compared string by string.
-CORE_SEGMENTS = 50_000
+#: Bytes of text that are searched for samples at once.
+BLOCK_BYTES = 1 << 18
+#: Bytes that are transformed at once, which takes about a hundred times as much memory. If the different segments around
+#: one core are longer, their strings are counted instead.
+TRANSFORM_BYTES = 3 << 20
 
 
 def _blocks(starts: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -189,44 +190,44 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = stored(texts.mapInArrow(find, "id long, row long, start long, n long, core long, whole long"), "segments")
     equal = parts.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("id", "row", "start", "n")).alias("one"))
     equal = stored(equal, "equal")
-    cores = equal.groupBy("core").agg(F.count("*").alias("kinds"), F.max("copies").alias("most")).filter("kinds > 1 or most > 1")
+    cores = equal.groupBy("core").agg(F.count("*").alias("kinds"), (F.sum("one.n") + F.count("*") * LENGTH).alias("size")).filter("kinds > 1")
     whole = parts.join(equal.filter("copies > 1").select("core", "whole"), ["core", "whole"], "left_semi").select(
         "id", "row", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("end"))
 
-    different = equal.join(cores.filter("kinds > 1").select("core", "kinds"), "core").select("core", "kinds", "copies", "one.*")
-    wanted = different.groupBy("id", "row").agg(F.collect_list(F.struct("core", "kinds", "copies", "start", "n")).alias("parts"))
+    different = equal.join(cores.select("core", "size"), "core").select("core", "size", "copies", "one.*")
+    wanted = different.groupBy("id", "row").agg(F.collect_list(F.struct("core", "size", "copies", "start", "n")).alias("parts"))
     cut = texts.join(wanted, ["row"]).where(texts["id"].eqNullSafe(wanted["id"])).select(
         texts["id"], "row", F.encode("text", "UTF-8").alias("bytes"), F.explode("parts").alias("part")).select(
         "id", "row", "part.*", F.expr(f"substring(bytes, cast(part.start + 1 as int), cast(part.n + {LENGTH - 1} as int))").alias("content"))
     cut = stored(cut.dropDuplicates(["id", "row", "start"]).repartition("core").sortWithinPartitions("core"), "different")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size, core = [], 0, None
+        waiting, total, core = [], 0, None
 
         def compared() -> pa.RecordBatch:
             rows = []
-            for (_, id_, row, start, copies, _), flags in zip(waiting, repeated_starts([w[5] for w in waiting])):
+            for (_, _, id_, row, start, copies, _), flags in zip(waiting, repeated_starts([w[6] for w in waiting])):
                 if copies == 1:
                     rows += [(id_, row, start + a, start + b + LENGTH - 1) for a, b in zip(*(x.tolist() for x in _runs(flags)))]
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)], ["id", "row", "start", "end"])
 
         for batch in batches:
             for part in zip(*(c.to_pylist() for c in batch.columns)):
-                if size > TRANSFORM_BYTES and part[0] != core:
-                    yield compared()
-                    waiting, size = [], 0
-                core = part[0]
+                if part[0] != core:
+                    if waiting and total + part[1] > TRANSFORM_BYTES:
+                        yield compared()
+                        waiting, total = [], 0
+                    core, total = part[0], total + part[1]
                 waiting.append(part)
-                size += len(part[5])
         if waiting:
             yield compared()
 
-    columns = ["core", "id", "row", "start", "copies", "content"]
-    ordered = cut.filter(F.col("kinds") <= CORE_SEGMENTS).select(columns).repartition("core").sortWithinPartitions("core")
+    columns = ["core", "size", "id", "row", "start", "copies", "content"]
+    ordered = cut.filter(F.col("size") <= TRANSFORM_BYTES).select(columns).repartition("core").sortWithinPartitions("core")
     found = ordered.mapInArrow(compare, "id long, row long, start long, end long")
 
-    # A core with more segments than one task should hold: its strings are counted by their digest.
-    strings = cut.filter(F.col("kinds") > CORE_SEGMENTS).select("id", "row", "start", "copies", F.explode(
+    # A core with longer segments than one task should hold: its strings are counted by their digest.
+    strings = cut.filter(F.col("size") > TRANSFORM_BYTES).select("id", "row", "start", "copies", F.explode(
         F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"), "content").select(
         "id", "row", (F.col("start") + F.col("i")).alias("start"), "copies",
         F.sha2(F.expr(f"substring(content, cast(i + 1 as int), {LENGTH})"), 256).alias("string"))
