@@ -70,36 +70,40 @@ class GatedUnit:
             state = states[t] = fresh + gates[:, :HIDDEN] * (state - fresh)
         return states, kept
 
-    def log_odds(self, states: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each next class."""
-        scores = states @ self.w["outputs"] + self.w["bias"]
-        scores -= scores.max(axis=-1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=-1, keepdims=True))
+    def scores(self, states: np.ndarray) -> np.ndarray:
+        """Score of each next class after each of ``states`` (row, unit); the best is 0, and the softmax gives probabilities."""
+        scores = states @ self.w["outputs"]
+        scores += self.w["bias"]
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores
 
     def learn(self, before: np.ndarray, after: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
         """One step of truncated backpropagation through a window; targets below 0 don't count. Returns the last state."""
         states, kept = self.run(before, state)
-        wrong = np.exp(self.log_odds(states))
-        real = after >= 0
-        t, lane = np.nonzero(real)
-        wrong[t, lane, after[t, lane]] -= 1
-        wrong *= real[:, :, None] / max(1, real.sum())
-        slope = {k: np.zeros_like(v) for k, v in self.w.items()}
-        slope["outputs"] = states.reshape(-1, HIDDEN).T @ wrong.reshape(-1, CLASSES)
-        slope["bias"] = wrong.sum(axis=(0, 1))
+        flat, targets = states.reshape(-1, HIDDEN), after.ravel()
+        real = np.flatnonzero(targets >= 0)
+        wrong = self.scores(flat)
+        np.exp(wrong, out=wrong)
+        wrong *= ((targets >= 0) / max(1, len(real)) / wrong.sum(axis=1)).astype(np.float32)[:, None]
+        wrong[real, targets[real]] -= np.float32(1 / max(1, len(real)))
+        slope = {"outputs": flat.T @ wrong, "bias": wrong.sum(axis=0), "inputs": np.zeros_like(self.w["inputs"])}
+        blame = (wrong @ self.w["outputs"].T).reshape(states.shape)
         back, given = np.zeros_like(state), np.empty((*before.shape, 3 * HIDDEN), np.float32)
         for t in range(len(before) - 1, -1, -1):
             last, gates, reset, fresh = kept[t]
-            back = back + wrong[t] @ self.w["outputs"].T
+            back = back + blame[t]
             keep, use = gates[:, :HIDDEN], gates[:, HIDDEN:]
             d_fresh = back * (1 - keep) * (1 - fresh ** 2)
             d_reset = d_fresh @ self.w["memory"].T
             d_gates = np.concatenate([back * (last - fresh), d_reset * last], axis=1) * gates * (1 - gates)
-            slope["memory"] += reset.T @ d_fresh
-            slope["gates"] += last.T @ d_gates
             given[t, :, :2 * HIDDEN], given[t, :, 2 * HIDDEN:] = d_gates, d_fresh
             back = (back * keep + d_reset * use + d_gates @ self.w["gates"].T) * (before[t] != END)[:, None]
-        slope["inputs"] = (np.arange(CLASSES)[:, None] == before.ravel()).astype(np.float32) @ given.reshape(-1, 3 * HIDDEN)
+        given = given.reshape(-1, 3 * HIDDEN)
+        slope["gates"] = np.concatenate([k[0] for k in kept]).T @ given[:, :2 * HIDDEN]
+        slope["memory"] = np.concatenate([k[2] for k in kept]).T @ given[:, 2 * HIDDEN:]
+        by_class = np.argsort(before.ravel(), kind="stable")
+        classes, first = np.unique(before.ravel()[by_class], return_index=True)
+        slope["inputs"][classes] = np.add.reduceat(given[by_class], first)
         self.turn += 1
         for k, v in slope.items():
             mean, square = self.moments[k]
@@ -146,9 +150,10 @@ def class_scores(unit: GatedUnit, classes: np.ndarray, starts: np.ndarray) -> np
     for index in windows(starts, LANES):
         states, _ = unit.run(before[index], state[:index.shape[1]])
         state = states[-1]
-        t, lane = np.nonzero(index >= 0)
-        found = index[t, lane]
-        result[found] = unit.log_odds(states)[t, lane, classes[found]]
+        real = index >= 0
+        scores, found = unit.scores(states[real]), index[real]
+        own = scores[np.arange(len(found)), classes[found]]
+        result[found] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
     return result
 
 
