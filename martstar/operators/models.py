@@ -40,14 +40,12 @@ def risk_features(lines: DataFrame) -> DataFrame:
     """Line features: lower-cased descriptive attributes and the product's usual price; label is_cancelled.
 
     The line's own quantity and amount are left out: both are often emptied when a line
-    is cancelled, so they tell the outcome. The usual price is the mean over all priced lines
-    of the product.
+    is cancelled, so they tell the outcome.
 
     Category values are prefixed so that the empty value is a label of its own.
     """
     cols = [F.concat(F.lit("v:"), F.lower(F.coalesce(F.col(c), F.lit("")))).alias(c) for c in RISK_CATEGORICAL]
-    prices = lines.filter("amount > 0").groupBy("product_key").agg(F.avg("amount").cast("double").alias("usual_price"))
-    return lines.join(prices, "product_key", "left").select(
+    return lines.select(
         "fact_id", *cols, F.log1p(F.coalesce("usual_price", F.lit(0.0))).alias("log_price"),
         F.col("is_cancelled").cast("double").alias("label"),
     )
