@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions.text import match_key
-from martstar.operators.dimensions import Dimension
+from martstar.operators.dimensions import SOURCE_COLUMN, Dimension
 from martstar.operators.facts import orphans, sized_broadcast
 from martstar.operators.frames import one_row, stack
 from martstar.sources.layouts import Layout
@@ -89,9 +89,15 @@ def width_violations(staged: DataFrame, layout: Layout) -> DataFrame:
 
 
 def dimension_mismatches(clean: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
-    """Clean lines with no member in each dimension, by that dimension's match rule."""
+    """Clean lines with no member in each dimension, by that dimension's match rule.
+
+    Lines are counted per exact spelling first, so only spellings meet the dimension.
+    """
+    def spelled(dim: Dimension) -> DataFrame:
+        return clean.groupBy(*[SOURCE_COLUMN.get(part, part) for part in dim.spec.natural_key]).agg(F.count(F.lit(1)).alias("_lines"))
+
     parts = [
-        orphans(clean, dims[name]).agg(F.count(F.lit(1)).cast("bigint").alias("mismatched_lines"))
+        orphans(spelled(dims[name]), dims[name]).agg(F.coalesce(F.sum("_lines"), F.lit(0).cast("bigint")).alias("mismatched_lines"))
         .select(F.lit(name).alias("dimension"), "mismatched_lines")
         for name in ("date", "product", "location", "channel")
     ]

@@ -63,3 +63,12 @@ def test_shuffled_lookups_find_the_same_rows(spark, request):
     broadcast = answers()
     request.getfixturevalue("large")
     assert answers() == broadcast
+
+
+def test_mismatches_count_lines_though_spellings_are_compared(spark):
+    star = Star(staged_sales(spark), staged_master(spark))
+    dims = {n: star.dimension(n) for n in ("date", "product", "location", "channel")}
+    dims["location"].df = dims["location"].df.limit(0)
+    from martstar.operators.checks import dimension_mismatches
+
+    assert {r[0]: r[1] for r in dimension_mismatches(star.clean, dims).collect()} == {"date": 1, "product": 2, "location": 14, "channel": 0}
