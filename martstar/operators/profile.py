@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martstar.functions.text import blank_if_null, is_missing, match_key
 from martstar.operators.frames import one_row
-from martstar.sources.layouts import SALES
+from martstar.operators.resends import line_digest
 
 
 def status_distribution(staged: DataFrame) -> DataFrame:
@@ -69,9 +69,11 @@ def master_coverage(staged: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_lines(staged: DataFrame) -> DataFrame:
-    """Groups of staged lines repeated verbatim in all text fields (ids ignored)."""
-    fields = list(SALES.text_columns)
-    groups = staged.groupBy(*fields).agg(
+    """Groups of staged lines repeated verbatim in all text fields (ids ignored).
+
+    Lines meet by a digest of those fields, so only it and the texts shown are shuffled.
+    """
+    groups = staged.groupBy(line_digest(without=()).alias("_line"), "order_id", "sku").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"), F.min("raw_id").alias("first_raw_id")
     )
     return groups.filter(F.col("copies") >= 2).select("first_raw_id", "copies", "order_id", "sku")

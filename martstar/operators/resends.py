@@ -6,6 +6,8 @@ are linked by a digest of those fields, so wide rows are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,13 @@ from martstar.sources.layouts import SALES
 STATUS_COLUMNS = ("status", "courier_status")
 
 
-def line_digest() -> Column:
-    """128 bits that two staged sales lines share if all text fields but the statuses are exactly equal.
+def line_digest(without: Sequence[str] = STATUS_COLUMNS) -> Column:
+    """128 bits that two staged sales lines share if all text fields but those of ``without`` are exactly equal.
 
     Every text is led by its length, and NULL is written without one, so neither NULL and empty nor texts that
     meet at another place can be mistaken for each other.
     """
-    fields = [F.col(c) for c in SALES.text_columns if c not in STATUS_COLUMNS]
+    fields = [F.col(c) for c in SALES.text_columns if c not in without]
     written = [F.coalesce(F.concat(F.char_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in fields]
     return F.unhex(F.md5(F.concat(*written)))
 

@@ -72,3 +72,9 @@ def test_mismatches_count_lines_though_spellings_are_compared(spark):
     from martstar.operators.checks import dimension_mismatches
 
     assert {r[0]: r[1] for r in dimension_mismatches(star.clean, dims).collect()} == {"date": 1, "product": 2, "location": 14, "channel": 0}
+
+
+def test_verbatim_repeats_meet_by_a_digest(spark, capsys):
+    found = profile.exact_duplicate_lines(staged_sales(spark))
+    assert [tuple(r) for r in found.collect()] == [(1, 2, "A1", "K1")]
+    assert "promotion_ids" not in "".join(re.findall(r"hashpartitioning\(.*", plan(found, capsys)))
