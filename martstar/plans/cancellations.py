@@ -103,11 +103,16 @@ def promotion_codes(text: str) -> Column:
 def promotion_performance(star: Star) -> DataFrame:
     """Cancellation rate, orders and net revenue per promotion; lines without one are under the empty code.
 
-    A line counts in full under each of its codes, so promotions don't add up to the totals.
+    A line counts in full under each of its codes, so promotions don't add up to the totals. The lines of an order
+    meet before they are listed per code, so each line is shuffled once; those without an order are spread.
     """
-    lines = star.lines_carrying((), promotion_ids=F.col("promotion_ids"))
-    coded = lines.select(F.explode(promotion_codes("promotion_ids")).alias("promotion_id"), "order_id", "is_cancelled", "line_revenue")
-    totals = coded.groupBy("promotion_id").agg(_lines(), distinct_orders(), _cancelled(), money_sum("line_revenue", "net_revenue"))
+    lines = star.lines_carrying((), promotion_ids=F.col("promotion_ids")).select(
+        "order_id", F.when(F.col("order_id").isNull(), F.pmod("fact_id", F.lit(1024))).alias("_place"), "promotion_ids", "is_cancelled", "line_revenue")
+    coded = lines.repartition("order_id", "_place").withColumn("promotion_id", F.explode(promotion_codes("promotion_ids")))
+    orders = coded.groupBy("promotion_id", "order_id", "_place").agg(_lines(), _cancelled(), F.sum("line_revenue").alias("_revenue"))
+    totals = orders.groupBy("promotion_id").agg(
+        F.sum("lines").alias("lines"), F.count("order_id").alias("orders"), F.sum("cancelled_lines").alias("cancelled_lines"),
+        money_sum("_revenue", "net_revenue"))
     return totals.select("promotion_id", "lines", "orders", "cancelled_lines",
                          rate_pct("cancelled_lines", "lines").alias("cancellation_rate_pct"), "net_revenue")
 

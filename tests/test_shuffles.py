@@ -78,3 +78,9 @@ def test_verbatim_repeats_meet_by_a_digest(spark, capsys):
     found = profile.exact_duplicate_lines(staged_sales(spark))
     assert [tuple(r) for r in found.collect()] == [(1, 2, "A1", "K1")]
     assert "promotion_ids" not in "".join(re.findall(r"hashpartitioning\(.*", plan(found, capsys)))
+
+
+def test_lines_are_shuffled_once_for_promotions(spark, capsys):
+    found = cancellations.promotion_performance(Star(staged_sales(spark), staged_master(spark)))
+    assert {(r.promotion_id, r.lines, r.orders) for r in found.collect()} == {("P1", 11, 10), ("P2", 11, 10)}
+    assert not re.search(r"hashpartitioning\(promotion_id#\d+, order_id", plan(found, capsys))
