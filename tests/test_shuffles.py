@@ -84,3 +84,10 @@ def test_lines_are_shuffled_once_for_promotions(spark, capsys):
     found = cancellations.promotion_performance(Star(staged_sales(spark), staged_master(spark)))
     assert {(r.promotion_id, r.lines, r.orders) for r in found.collect()} == {("P1", 11, 10), ("P2", 11, 10)}
     assert not re.search(r"hashpartitioning\(promotion_id#\d+, order_id", plan(found, capsys))
+
+
+def test_new_lines_are_stored_without_a_shuffle(spark, scratch, capsys):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    staged = staged_sales(spark)
+    assert "Exchange" not in plan(streams._unseen(staged, wh, "raw_sales", "raw_id"), capsys)
+    assert streams._unseen(staged.union(staged), wh, "raw_sales", "raw_id").count() == 14
