@@ -91,3 +91,8 @@ def test_new_lines_are_stored_without_a_shuffle(spark, scratch, capsys):
     staged = staged_sales(spark)
     assert "Exchange" not in plan(streams._unseen(staged, wh, "raw_sales", "raw_id"), capsys)
     assert streams._unseen(staged.union(staged), wh, "raw_sales", "raw_id").count() == 14
+
+
+def test_foreign_keys_are_looked_up_once(spark, small, capsys):
+    found = jobs.foreign_key_violations(spark, small)
+    assert found.isEmpty() and "raw_sales.parquet" not in plan(found, capsys)
