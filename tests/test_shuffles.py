@@ -93,6 +93,15 @@ def test_new_lines_are_stored_without_a_shuffle(spark, scratch, capsys):
     assert streams._unseen(staged.union(staged), wh, "raw_sales", "raw_id").count() == 14
 
 
+def test_merged_lines_find_keys_by_exact_spelling(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    star = Star(staged_sales(spark), staged_master(spark))
+    for low, high in ((1, 3), (4, 14)):
+        merge_block(wh, star.clean.filter(F.col("sales_id").between(low, high)), star.staged_products)
+    assert rows(wh.table("fact_sales")) == rows(star.fact)
+    assert {r[0] for r in wh.table("dim_product_spellings").select("_s0").collect()} == {"K1", "k1", "K2", "K3"}
+
+
 def test_foreign_keys_are_looked_up_once(spark, small, capsys):
     found = jobs.foreign_key_violations(spark, small)
     assert found.isEmpty() and "raw_sales.parquet" not in plan(found, capsys)
