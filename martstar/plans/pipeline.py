@@ -254,20 +254,21 @@ def filled_values(wh: Warehouse) -> DataFrame:
 
 
 def data_dictionary(wh: Warehouse) -> DataFrame:
-    """Every declared column with its type and its filled and distinct values, one scan per table.
+    """Every declared column with its type and its filled and distinct values.
 
-    Each table's values are counted per column and value first, so that a common
+    Each column is read alone and counted per value first, so that a common
     value is combined before the shuffle. A table without rows has zeros.
     """
     columns, counted = [], []
     for name, schema in declared_tables().items():
         columns += [(name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields, 1)]
-        values = F.array(*[F.col(f"`{c}`").cast("string") for c in schema.names])
-        per_value = wh.spark.table(f"{wh.database}.{name}").select(F.posexplode(values).alias("position", "value")).groupBy(
-            "position", "value").agg(F.count(F.lit(1)).alias("n"))
-        counted.append(per_value.groupBy((F.col("position") + 1).alias("position")).agg(
-            F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_values"),
-            F.count("value").alias("distinct_values")).withColumn("table_name", F.lit(name)))
+        table = wh.spark.table(f"{wh.database}.{name}")
+        for position, column in enumerate(schema.names, 1):
+            per_value = table.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            counted.append(per_value.agg(
+                F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled_values"),
+                F.count("value").alias("distinct_values")).select(
+                F.lit(name).alias("table_name"), F.lit(position).alias("position"), "row_count", "filled_values", "distinct_values"))
     declared = wh.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
     figures = ("row_count", "filled_values", "distinct_values")
     return declared.join(stack(counted), ["table_name", "position"], "left").select(

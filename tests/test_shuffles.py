@@ -105,3 +105,9 @@ def test_merged_lines_find_keys_by_exact_spelling(spark, scratch):
 def test_foreign_keys_are_looked_up_once(spark, small, capsys):
     found = jobs.foreign_key_violations(spark, small)
     assert found.isEmpty() and "raw_sales.parquet" not in plan(found, capsys)
+
+
+def test_dictionary_reads_columns_alone(spark, scratch, capsys):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    pipeline.set_up(wh)
+    assert "Generate" not in plan(pipeline.data_dictionary(wh), capsys)
