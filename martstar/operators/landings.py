@@ -41,9 +41,11 @@ def _members(wh: Warehouse, lines: DataFrame, spec: dm.DimensionSpec) -> tuple[D
     parts = [F.col(dm.SOURCE_COLUMN.get(part, part)) for part in spec.natural_key]
     if not spec.fold_null:
         lines = lines.filter(is_present("sku") if spec.collated else parts[0].isNotNull())
-    exact = lines.groupBy(*[(blank_if_null(p) if spec.fold_null else p).alias(n) for p, n in zip(parts, names)]).agg(
-        F.min("sales_id").alias("_first"), F.count_if(fact_line_filter()).alias("_facts"),
-        F.min_by(F.struct("sales_id", *LINE_TEXTS.get(spec.name, ())), "sales_id").alias("_texts")).checkpoint()
+    texts = LINE_TEXTS.get(spec.name, ())
+    variants = lines.groupBy(*[(blank_if_null(p) if spec.fold_null else p).alias(n) for p, n in zip(parts, names)], *texts).agg(
+        F.min("sales_id").alias("sales_id"), F.count_if(fact_line_filter()).alias("_facts"))
+    exact = variants.groupBy(*names).agg(F.min("sales_id").alias("_first"), F.sum("_facts").alias("_facts"),
+                                         F.min_by(F.struct("sales_id", *texts), "sales_id").alias("_texts")).checkpoint()
     if spec.collated:
         known = sized_broadcast(wh.table(f"{spec.name}_spellings"), wh.row_count(f"{spec.name}_spellings"))
     else:
