@@ -105,3 +105,8 @@ def test_merged_lines_find_keys_by_exact_spelling(spark, scratch):
 def test_foreign_keys_are_looked_up_once(spark, small, capsys):
     found = jobs.foreign_key_violations(spark, small)
     assert found.isEmpty() and "raw_sales.parquet" not in plan(found, capsys)
+
+
+def test_shuffled_lookups_are_dealt_by_the_number_of_lines(spark, large, monkeypatch):
+    monkeypatch.setattr(fx, "LINES_PER_TASK", 10)
+    assert Star(one_product(spark), staged_master(spark)).fact.rdd.getNumPartitions() == 40
