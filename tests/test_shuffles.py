@@ -110,3 +110,11 @@ def test_foreign_keys_are_looked_up_once(spark, small, capsys):
 def test_shuffled_lookups_are_dealt_by_the_number_of_lines(spark, large, monkeypatch):
     monkeypatch.setattr(fx, "LINES_PER_TASK", 10)
     assert Star(one_product(spark), staged_master(spark)).fact.rdd.getNumPartitions() == 40
+
+
+def test_risk_features_shuffle_lines_once(spark, large, monkeypatch):
+    joined = []
+    monkeypatch.setattr(fx, "spread_join", lambda *given, join=fx.spread_join: joined.append(given[3]) or join(*given))
+    monkeypatch.setattr(reports, "spread_join", fx.spread_join, raising=False)
+    reports._attribute_lines(Star(staged_sales(spark), staged_master(spark)))
+    assert ["product_key"] not in joined and joined.count(["_s0"]) == 1
