@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martstar.functions.text import blank_if_null, is_missing, match_key
-from martstar.operators.frames import one_row
+from martstar.functions.text import PRINTABLE_ASCII, blank_if_null, is_missing, match_key
+from martstar.operators.frames import exact_values, one_row, stack
 from martstar.operators.resends import line_digest
 
 
@@ -28,11 +28,15 @@ def status_distribution(staged: DataFrame) -> DataFrame:
 def duplicate_profile(staged: DataFrame) -> DataFrame:
     """total_rows, distinct order-and-SKU lines (order_id || '-' || sku by the match rule), and the difference.
 
-    A NULL order or SKU gives no joined value, so such rows count as duplicates.
+    A NULL order or SKU gives no joined value, so such rows count as duplicates. Nearly all lines are printable ASCII,
+    for which lower-case texts tell the same and are counted by hash; only the others are grouped by collation.
     """
-    joined = F.concat(F.col("order_id"), F.lit("-"), F.col("sku"))
-    exact = staged.select(joined.alias("_line")).filter(F.col("_line").isNotNull()).distinct()
-    unique = exact.agg(F.count_distinct(match_key("_line")).cast("bigint").alias("unique_order_lines"))
+    lines = staged.select(F.concat(F.col("order_id"), F.lit("-"), F.col("sku")).alias("_line")).filter(F.col("_line").isNotNull())
+    plain = exact_values(lines.filter(F.col("_line").rlike(PRINTABLE_ASCII)).select(F.lower("_line").alias("_line")), "_line")
+    other = exact_values(lines.filter(~F.col("_line").rlike(PRINTABLE_ASCII)), "_line").select(match_key("_line").alias("_g")).distinct()
+    both = plain.select(match_key("_line").alias("_g")).join(other, "_g", "left_semi")
+    counts = [part.agg((F.count(F.lit(1)) * sign).alias("_n")) for part, sign in ((plain, 1), (other, 1), (both, -1))]
+    unique = stack(counts).agg(F.sum("_n").cast("bigint").alias("unique_order_lines"))
     total = staged.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows"))
     return one_row(total, unique).select(
         "total_rows", "unique_order_lines", (F.col("total_rows") - F.col("unique_order_lines")).alias("duplicate_rows")
@@ -49,7 +53,7 @@ def missing_values(staged: DataFrame) -> DataFrame:
 
 
 def _sku_members(df: DataFrame) -> DataFrame:
-    exact = df.select("sku").filter(F.col("sku").isNotNull()).distinct()
+    exact = exact_values(df.filter(F.col("sku").isNotNull()), "sku")
     return exact.select(match_key("sku").alias("_g")).distinct()
 
 

@@ -118,3 +118,13 @@ def test_risk_features_shuffle_lines_once(spark, large, monkeypatch):
     monkeypatch.setattr(reports, "spread_join", fx.spread_join, raising=False)
     reports._attribute_lines(Star(staged_sales(spark), staged_master(spark)))
     assert ["product_key"] not in joined and joined.count(["_s0"]) == 1
+
+
+def test_lines_are_not_sorted_by_collated_text(spark, capsys):
+    made_up = [(i, f"A{i % 3}", "04-30-22", "Shipped", "Platform", sku, "1", "10.00", "Pune")
+               for i, sku in enumerate(["K1", "k1", "Kā", "ka", "KA", "kā", None, "k2", "K1"], 1)]
+    found = profile.duplicate_profile(staged_sales(spark, made_up))
+    keys = {(f"A{row[0] % 3}", row[5].lower().replace("ā", "a")) for row in made_up if row[5] is not None}
+    assert tuple(found.first()) == (9, len(keys), 9 - len(keys))
+    for report in (profile.distinct_skus(staged_sales(spark)), dm.product_disagreements(Star(staged_sales(spark)).clean, staged_master(spark))):
+        assert re.search(r"HashAggregate\(keys=\[sku#\d+\], functions=\[partial_count", plan(report, capsys))
