@@ -128,3 +128,12 @@ def test_lines_are_not_sorted_by_collated_text(spark, capsys):
     assert tuple(found.first()) == (9, len(keys), 9 - len(keys))
     for report in (profile.distinct_skus(staged_sales(spark)), dm.product_disagreements(Star(staged_sales(spark)).clean, staged_master(spark))):
         assert re.search(r"HashAggregate\(keys=\[sku#\d+\], functions=\[partial_count", plan(report, capsys))
+
+
+def test_orders_of_a_board_are_dealt_by_the_number_of_lines(spark, large, monkeypatch, capsys):
+    star = Star(staged_sales(spark), staged_master(spark))
+    few = rows(reports.sales_performance(star))
+    monkeypatch.setattr(fx, "LINES_PER_TASK", 1)
+    board = reports.sales_performance(star)
+    assert rows(board) == few
+    assert re.search(r"hashpartitioning\(_gid_date#\d+L, _gid_product#\d+L, order_id#\d+, \d\d\), REPARTITION_BY_NUM", plan(board, capsys))
