@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.functions.text import PRINTABLE_ASCII, blank_if_null, is_missing, match_key
+from martstar.operators.facts import dealt
 from martstar.operators.frames import exact_values, one_row, stack
 from martstar.operators.resends import line_digest
 
@@ -30,9 +31,11 @@ def duplicate_profile(staged: DataFrame) -> DataFrame:
 
     A NULL order or SKU gives no joined value, so such rows count as duplicates. Nearly all lines are printable ASCII,
     for which lower-case texts tell the same and are counted by hash; only the others are grouped by collation.
+    As they are nearly all distinct, no task could combine them before the shuffle: they are dealt by their number.
     """
     lines = staged.select(F.concat(F.col("order_id"), F.lit("-"), F.col("sku")).alias("_line")).filter(F.col("_line").isNotNull())
-    plain = exact_values(lines.filter(F.col("_line").rlike(PRINTABLE_ASCII)).select(F.lower("_line").alias("_line")), "_line")
+    ascii_lines = lines.filter(F.col("_line").rlike(PRINTABLE_ASCII)).select(F.lower("_line").alias("_line"))
+    plain = exact_values(dealt(ascii_lines, ["_line"], staged.count()), "_line")
     other = exact_values(lines.filter(~F.col("_line").rlike(PRINTABLE_ASCII)), "_line").select(match_key("_line").alias("_g")).distinct()
     both = plain.select(match_key("_line").alias("_g")).join(other, "_g", "left_semi")
     counts = [part.agg((F.count(F.lit(1)) * sign).alias("_n")) for part, sign in ((plain, 1), (other, 1), (both, -1))]

@@ -130,6 +130,14 @@ def test_lines_are_not_sorted_by_collated_text(spark, capsys):
         assert re.search(r"HashAggregate\(keys=\[sku#\d+\], functions=\[partial_count", plan(report, capsys))
 
 
+def test_order_lines_are_profiled_by_tasks_for_their_number(spark, monkeypatch, capsys):
+    few = profile.duplicate_profile(staged_sales(spark))
+    monkeypatch.setattr(fx, "LINES_PER_TASK", 1)
+    many = profile.duplicate_profile(staged_sales(spark))
+    assert rows(many) == rows(few)
+    assert re.search(r"hashpartitioning\(_line#\d+, 14\), REPARTITION_BY_NUM", plan(many, capsys))
+
+
 def test_orders_of_a_board_are_dealt_by_the_number_of_lines(spark, large, monkeypatch, capsys):
     star = Star(staged_sales(spark), staged_master(spark))
     few = rows(reports.sales_performance(star))
