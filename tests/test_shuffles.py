@@ -138,6 +138,16 @@ def test_order_lines_are_profiled_by_tasks_for_their_number(spark, monkeypatch,
     assert re.search(r"hashpartitioning\(_line#\d+, 14\), REPARTITION_BY_NUM", plan(many, capsys))
 
 
+def test_line_statuses_are_merged_by_tasks_for_their_number(spark, scratch, monkeypatch, capsys):
+    wh = Warehouse(spark, f"file://{scratch}/wh")
+    streams.upsert_latest(wh, staged_sales(spark))
+    few = rows(streams.latest_line_status(wh))
+    monkeypatch.setattr(fx, "LINES_PER_TASK", 1)
+    merged = streams.latest_line_status(wh)
+    assert rows(merged) == few
+    assert re.search(r"hashpartitioning\(order_id#\d+, sku#\d+, \d\d\), REPARTITION_BY_NUM", plan(merged, capsys))
+
+
 def test_orders_of_a_board_are_dealt_by_the_number_of_lines(spark, large, monkeypatch, capsys):
     star = Star(staged_sales(spark), staged_master(spark))
     few = rows(reports.sales_performance(star))
