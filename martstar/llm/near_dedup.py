@@ -9,7 +9,8 @@ Texts with equal sets are first reduced to one. Sets that share a band of their
 signatures are candidates. Candidates are not expanded into all pairs: every
 member of a bucket is compared with one leader, links are confirmed on the full
 sets and merged by union-find, and only members of different groups are compared
-again, if their whole signatures agree well enough.
+again, if their whole signatures agree well enough and the parities of their sets
+don't rule a link out.
 """
 
 from __future__ import annotations
@@ -30,9 +31,12 @@ from martstar.operators.components import connected_components
 #: any with 4e-3, so texts that only have a common passage rarely meet.
 BANDS, BAND_SLOTS = 64, 8
 SLOTS = BANDS * BAND_SLOTS
-#: Least number of slots in which the last two bits of the ranks of two texts agree, if the texts are candidates. A pair
-#: with similarity 0.8 has 435 on average, and fewer than this with a probability below 1e-6.
-AGREEING = 393
+#: Least number of slots in which the last bits of the ranks of two texts agree, if the texts are candidates. A pair
+#: with similarity 0.8 has 461 on average, and fewer than this with a probability below 1e-6.
+AGREEING = 424
+#: Bits of a text's parities. A shingle that only one of two sets holds flips one bit, so parities never differ in more
+#: bits than the sets do in shingles. For sets of a few hundred shingles both numbers are nearly the same.
+PARITIES = 512
 #: Bits of a rank below the number of its round.
 _FRACTION = 23
 #: Pairs of different groups that are compared directly, per row of the open buckets.
@@ -81,8 +85,16 @@ def signatures(sets: list[np.ndarray], slots: int = SLOTS) -> np.ndarray:
     return result
 
 
+def parities(sets: list[np.ndarray], bits: int = PARITIES) -> np.ndarray:
+    """One row of ``bits`` bits (a power of two, packed) per set; each tells if an odd number of its shingles falls on it."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate([*sets, np.empty(0, np.uint64)]) & np.uint64(bits - 1)).astype(np.int64)
+    odd = np.bincount(owner * bits + place, minlength=len(sets) * bits).astype(np.uint8) & np.uint8(1)
+    return np.packbits(odd.reshape(len(sets), bits), axis=1)
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """Set size, two hashes of the set, the band hashes and the last bits of all ranks (a row of slots per bit) of every text."""
+    """Set size, two hashes of the set, the band hashes, the last bits of all ranks and the parities of every text."""
     factors = mix(np.arange(1, SLOTS + 1, dtype=np.uint64)).reshape(BANDS, BAND_SLOTS)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +102,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
             for rows in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
                 sets = shingle_sets(*word_hashes(rows.column(1)), size)
                 ranks = signatures(sets)
-                last = np.packbits(np.stack([ranks >> np.uint32(k) & np.uint32(1) for k in range(2)], axis=1).astype(np.uint8),
-                                   axis=2).reshape(-1).view(np.int64)
+                last = np.packbits((ranks & np.uint32(1)).astype(np.uint8), axis=1).reshape(-1).view(np.int64)
                 ranks = ranks.reshape(-1, BANDS, BAND_SLOTS).astype(np.uint64)
                 bands = mix(((ranks + np.uint64(1)) * factors).sum(axis=2)).view(np.int64)
                 keys = [np.array([(s * np.uint64(m)).sum() if m > 1 else mix(s).sum() for s in sets], np.uint64)
@@ -100,18 +111,21 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                     [rows.column(0), pa.array([len(s) for s in sets], pa.int64()),
                      *(pa.array(k.view(np.int64)) for k in keys),
                      *(pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * (len(x) // len(sets)), x)
-                       for x in (bands.reshape(-1), last))],
-                    ["id", "n_shingles", "key_a", "key_b", "bands", "last_bits"])
+                       for x in (bands.reshape(-1), last, parities(sets).reshape(-1).view(np.int64)))],
+                    ["id", "n_shingles", "key_a", "key_b", "bands", "last_bits", "parities"])
+
+    return docs.mapInArrow(sketch, "id long, n_shingles long, key_a long, key_b long, bands array<long>, last_bits array<long>, "
+                                   "parities array<long>")
+
 
-    return docs.mapInArrow(sketch, "id long, n_shingles long, key_a long, key_b long, bands array<long>, last_bits array<long>")
+def _differing(one: str, two: str, bits: int) -> Column:
+    """Number of bits in which the columns ``one`` and ``two``, each followed by 0, 1, ..., differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{one}{i}").bitwiseXOR(F.col(f"{two}{i}"))) for i in range(bits // 64)])
 
 
-def _agree() -> Column:
-    """Whether the last bits of two texts, ``x0...`` and ``y0...``, agree in enough slots to be candidates."""
-    words = SLOTS // 64
-    differ = [F.bit_count((F.col(f"x{i}").bitwiseXOR(F.col(f"y{i}"))).bitwiseOR(F.col(f"x{i + words}").bitwiseXOR(F.col(f"y{i + words}"))))
-              for i in range(words)]
-    return reduce(Column.__add__, differ) <= SLOTS - AGREEING
+def _may_be_alike(percent: int) -> Column:
+    """False if the parities show that two sets differ in too many shingles to be alike; never for alike sets."""
+    return (100 + percent) * _differing("p", "q", PARITIES) <= (100 - percent) * (F.col("n_a") + F.col("n_shingles"))
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -186,10 +200,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         last = turn > 0 and (total[1] <= PAIRS_PER_ROW * total[0] or total[2] > PROGRESS * before)
         before, turn = total[2], turn + 1
         if last:
-            one, two = (open_rows.join(sketches.select("id", F.col("bands").alias(bands), *(
-                F.col("last_bits")[i].alias(f"{side}{i}") for i in range(SLOTS // 32))), "id") for side, bands in (("x", "bands_b"), ("y", "bands_a")))
+            one, two = (open_rows.join(sketches.select(
+                "id", F.col("bands").alias(bands), *(F.col("last_bits")[i].alias(f"{side}{i}") for i in range(SLOTS // 64)),
+                *(F.col("parities")[i].alias(f"{parity}{i}") for i in range(PARITIES // 64))), "id")
+                for side, parity, bands in (("x", "p", "bands_b"), ("y", "q", "bands_a")))
             two = two.drop("band").withColumnsRenamed({"id": "a", "n_shingles": "n_a", "component": "component_a"})
-            pairs = one.withColumnRenamed("id", "b").join(two, "bucket").filter("component_a < component").filter(_agree()).filter(first_shared)
+            pairs = (one.withColumnRenamed("id", "b").join(two, "bucket").filter("component_a < component")
+                     .filter(_may_be_alike(percent)).filter(_differing("x", "y", SLOTS) <= SLOTS - AGREEING).filter(first_shared))
         else:
             leaders = open_rows.groupBy("bucket").agg(F.min_by(
                 F.struct(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("component_a")),
@@ -213,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     class_groups = classes.withColumn("node", F.col("first"))
     if groups is not None:
         class_groups = class_groups.join(groups, "node", "left").withColumn("first", F.coalesce("component", "first"))
-    found = sketches.drop("bands", "last_bits").join(class_groups.select(*own, "first"), own, "left")
+    found = sketches.drop("bands", "last_bits", "parities").join(class_groups.select(*own, "first"), own, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                         F.col("id").eqNullSafe(component).alias("kept"))

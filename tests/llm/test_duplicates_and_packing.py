@@ -85,6 +85,37 @@ def test_near_duplicates_match_all_pairs(spark, rows, size):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_just_below_the_threshold_are_not_paired(spark, monkeypatch):
+    # made up for the test: versions of one text, each with three words of its own, so that no two are quite alike
+    text, versions = prose(7, 150), []
+    for i in range(100):
+        words, places = list(text), random.Random(i)
+        for part in range(3):
+            words[50 * part + places.randrange(5, 45)] = f"own{i}x{part}"
+        versions.append((i, " ".join(words)))
+    versions.append((100, versions[60][1] + " more"))
+    counts, store = [], near_dedup.stored
+
+    def counted(df, label):
+        result = store(df, label)
+        if label == "pairs":
+            counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    got = near_dedup.near_duplicates(spark.createDataFrame(versions, "doc_id long, text string"), size=4).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == brute_groups(versions, 4, 80)
+    assert counts[-1] < 500  # after the comparisons with leaders
+
+
+def test_parities_never_differ_more_than_the_sets():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 3000, n).astype(np.uint64)) for n in (0, 1, 40, 400, 400, 2500)]
+    bits = np.unpackbits(near_dedup.parities(sets), axis=1)
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        assert (bits[a] != bits[b]).sum() <= len(np.setxor1d(sets[a], sets[b]))
+
+
 def test_signatures_estimate_similarity():
     """The mean error over many pairs is below that of independent slots."""
     errors = []
