@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martstar.session import workspace
+from martstar.session import shuffles_released, workspace
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -26,7 +26,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs a reread and not a rerun.
     """
     path = workspace(df.sparkSession, "llm", f"{label}-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_released(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
